@@ -29,6 +29,23 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
+def rows_at_most(dfs: Sequence[DataFrame], max_rows: int = BROADCAST_ROW_LIMIT) -> list[bool]:
+    """For each frame, whether it holds at most ``max_rows`` rows; one Spark job for all.
+
+    Each frame contributes ``count`` over at most ``max_rows + 1`` rows, so the
+    check stops early on a large input.
+    """
+    if not dfs:
+        return []
+    parts = [df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
+             for i, df in enumerate(dfs)]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.union(p)
+    counts = {r["i"]: r["n"] for r in union.collect()}
+    return [counts.get(i, 0) <= max_rows for i in range(len(dfs))]
+
+
 def join_inner(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Inner join of two keyed results."""
     return left.join(right, list(on), "inner")
@@ -53,8 +70,7 @@ def join_key_lookup(df: DataFrame, lookups: Sequence[tuple[DataFrame, str, str,
         pairs = dim.select(F.col(dim_name).alias("__lk_name"), F.col(key).alias(key)).distinct()
         if broadcast:
             pairs = F.broadcast(pairs)
-        out = (out.join(pairs, out[fact_name].eqNullSafe(pairs["__lk_name"]) & pairs["__lk_name"].isNotNull(), "left")
-               .drop("__lk_name"))
+        out = out.join(pairs, out[fact_name] == pairs["__lk_name"], "left").drop("__lk_name")
     return out
 
 

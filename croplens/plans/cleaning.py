@@ -317,3 +317,33 @@ def indicator_metadata_clean(meta: DataFrame) -> DataFrame:
 
 
 INDICATOR_METADATA_CLEAN_SQL = "SELECT * FROM indicator_meta"
+
+
+def rainfall_source_comparison(export_long: DataFrame, climate: DataFrame) -> DataFrame:
+    """National rainfall of the development-indicator export against climate-file precipitation.
+
+    ``export_long`` is :func:`world_bank_long` of the rainfall series (all
+    countries); ``climate`` is the climate staging table, of which national
+    precipitation rows are used. Pairs are matched on exact country text and
+    year; only pairs with both values present are returned.
+    """
+    export = export_long.where(F.col("measure_value").isNotNull()).select(
+        F.col("location").alias("country"), "year", F.col("measure_value").alias("export_mm"))
+    nat = climate.where((F.col("measure_name") == "Precipitation") & (F.col("country") == F.col("location"))
+                        & F.col("measure_value").isNotNull()).select(
+        "country", F.col("year").try_cast("int").alias("year"), F.col("measure_value").alias("climate_mm"))
+    joined = export.join(nat, ["country", "year"], "inner")
+    return joined.select("country", "year", "export_mm", "climate_mm",
+                         (F.col("export_mm") - F.col("climate_mm")).cast("decimal(25,6)").alias("difference"))
+
+
+RAINFALL_SOURCE_COMPARISON_SQL = f"""
+WITH export AS ({world_bank_long_sql(WB_YEAR_COLUMNS, None, WB_RAIN_SERIES, 'rainfall_mm')}),
+climate AS ({CLEAN_CLIMATE_INDICATOR_SQL})
+SELECT e.location AS country, e."year", e.measure_value AS export_mm, c.measure_value AS climate_mm,
+       CAST(e.measure_value - c.measure_value AS DECIMAL(25,6)) AS difference
+FROM export e
+JOIN climate c ON e.location = c.country AND e."year" = TRY_CAST(c."year" AS INTEGER)
+WHERE c.measure_name = 'Precipitation' AND c.country = c.location
+  AND e.measure_value IS NOT NULL AND c.measure_value IS NOT NULL
+"""

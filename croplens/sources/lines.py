@@ -127,7 +127,7 @@ def grid_member_lines(lines: DataFrame) -> DataFrame:
     """
     base = member_base_name(F.col("member"))
     return (lines.where(base.rlike(GRID_MEMBER))
-            .withColumn("year", F.substring(base, 8, 4).cast("int")))
+            .withColumn("year", F.substring(base, 8, 4).try_cast("int")))
 
 
 def _grid_tokens(line: Column) -> Column:

@@ -60,16 +60,22 @@ def write_table(df: DataFrame, schema: str, table: str, mode: str = "overwrite",
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    register_table(spark, schema, table, path)
+    register_table(spark, schema, table, path, partitioned=bool(partition_by))
     return spark.table(f"`{schema}`.`{table}`")
 
 
-def register_table(spark: SparkSession, schema: str, table: str, path: str) -> None:
-    """Point catalog entry ``schema.table`` at the Parquet folder ``path``."""
+def register_table(spark: SparkSession, schema: str, table: str, path: str, partitioned: bool = False) -> None:
+    """Point catalog entry ``schema.table`` at the Parquet folder ``path``.
+
+    For a folder written with ``partitionBy`` the partitions are discovered
+    from the folder layout and registered.
+    """
     create_schemas(spark, [schema])
     name = f"`{schema}`.`{table}`"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    if partitioned:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     spark.sql(f"REFRESH TABLE {name}")
 
 
