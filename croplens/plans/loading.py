@@ -16,7 +16,7 @@ from pyspark.sql.types import DecimalType, LongType, StringType, StructField, St
 
 from croplens.sources.csv import parse_lines_by_position
 from croplens.sources.sinks import create_schemas, write_table
-from croplens.plans.warehouse import STAGING_SCHEMA, Staging
+from croplens.plans.warehouse import STAGING_SCHEMA, WAREHOUSE_CTES_SQL, Staging
 
 _S, _D, _L = StringType(), DecimalType(24, 6), LongType()
 
@@ -79,3 +79,8 @@ def load_staging(spark: SparkSession, base_uri: str) -> DataFrame:
         counts = c if counts is None else counts.union(c)
     return counts.join(rejected, "table_name", "left").select(
         "table_name", "rows_loaded", F.coalesce("rows_rejected_data", F.lit(0)).cast("bigint").alias("rows_rejected_data"))
+
+
+LOAD_STAGING_TABLES_SQL = f"WITH {WAREHOUSE_CTES_SQL} " + " UNION ALL ".join(
+    f"SELECT 'clean_data.{n}' AS table_name, CAST(count(*) AS BIGINT) AS rows_loaded, "
+    f"CAST(0 AS BIGINT) AS rows_rejected_data FROM {n}" for n in STAGING_SCHEMAS)

@@ -254,13 +254,20 @@ WHERE (starts_with(base, 'CH') OR starts_with(base, 'BR') OR starts_with(base, '
   AND ok AND "year" BETWEEN 2014 AND 2026
 """
 
-STATION_YEAR_COVERAGE_SQL = f"""
+def station_year_coverage_sql(id_pattern: str | None = INDIAN_STATION) -> str:
+    """DuckDB SQL for :func:`station_year_coverage` over the recent station rows."""
+    where = f"WHERE regexp_matches(gcn_identifier, '{id_pattern}')" if id_pattern else ""
+    return f"""
 SELECT gcn_identifier, CAST(count(DISTINCT "year") AS BIGINT) AS counts
 FROM ({STATION_PRECIP_RECENT_SQL}) r
-WHERE regexp_matches(gcn_identifier, 'IN[0-9]{{9}}')
+{where}
 GROUP BY gcn_identifier ORDER BY counts, gcn_identifier
 """
 
+
+STATION_YEAR_COVERAGE_SQL = station_year_coverage_sql()
+STATION_STREAM_COVERAGE_SQL = station_year_coverage_sql(None)
+
 STATION_RECORDS_SQL = f"""
 SELECT archive, member, line_no, {_STATION_COLS.format(name="rtrim(raw_name, ' ')")}
 FROM ({STATION_PARSED_SQL}) p

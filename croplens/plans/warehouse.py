@@ -568,3 +568,12 @@ FROM {table} t WHERE t.{col} IS NOT NULL AND t.{col} NOT IN (SELECT {col} FROM {
 
 
 KEY_INTEGRITY_SQL = _key_integrity_sql()
+
+
+WAREHOUSE_TABLES = ("cereal_data", "greenhouse_gas", "climate_indicator", "world_cities", "dim_element",
+                    "dim_country", "dim_cereals", "dim_time", "int_climate_indicator", "int_greenhouse_gas",
+                    "dim_climate_gas", "int_fact_cereal_agg", "int_fact_climate_agg", "fact_cereal_and_climate")
+
+BUILD_STAR_WAREHOUSE_SQL = f"WITH {WAREHOUSE_CTES_SQL} " + " UNION ALL ".join(
+    f"SELECT '{table_schema(n)}.{n}' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM {n}"
+    for n in WAREHOUSE_TABLES)
