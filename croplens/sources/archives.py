@@ -8,13 +8,13 @@ climate CSVs, giving ``(file_name, line_no, line)``.
 A gzip stream cannot be split, so one task reads one archive: parallelism
 comes from having several archives, and the rows are repartitioned right after
 so that parsing runs wide. Unpacking is the one step that needs Python
-(``tarfile``); it runs inside ``mapInPandas`` on the executors and yields
-bounded Arrow batches, so no archive content passes through the driver.
+(``tarfile``); it runs inside ``mapInPandas`` on the executors, streams each
+archive from the filesystem and yields bounded Arrow batches, so no archive
+content passes through the driver or sits whole in memory.
 """
 
 from __future__ import annotations
 
-import io
 import re
 import tarfile
 from collections.abc import Iterator
@@ -38,15 +38,24 @@ def _archive_name(path: str) -> str:
     return path.rstrip("/").rsplit("/", 1)[-1]
 
 
+def _open_stream(path: str):
+    """Open ``path`` (a local path or any URI pyarrow's filesystems understand) for streaming."""
+    from pyarrow import fs
+
+    filesystem, inner = fs.FileSystem.from_uri(path)
+    return filesystem.open_input_stream(inner)
+
+
 def _unpack(member_pattern: str | None):
     pattern = re.compile(member_pattern) if member_pattern else None
+    columns = MEMBER_LINES_SCHEMA.fieldNames()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows: list[tuple] = []
         for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
+            for path in batch["path"]:
                 archive = _archive_name(path)
-                with tarfile.open(fileobj=io.BytesIO(content), mode="r:*") as tar:
+                with _open_stream(path) as raw, tarfile.open(fileobj=raw, mode="r|*") as tar:
                     for info in tar:
                         base = info.name.rstrip("/").rsplit("/", 1)[-1]
                         if pattern is not None and not pattern.search(base):
@@ -58,14 +67,14 @@ def _unpack(member_pattern: str | None):
                             fh = tar.extractfile(info)
                             if fh is None:
                                 continue
-                            for i, raw in enumerate(fh, start=1):
-                                text = raw.decode("utf-8", errors="replace").rstrip("\r\n")
+                            for i, line in enumerate(fh, start=1):
+                                text = line.decode("utf-8", errors="replace").rstrip("\r\n")
                                 rows.append((archive, info.name, i, text))
                                 if len(rows) >= _BATCH_ROWS:
-                                    yield pd.DataFrame(rows, columns=MEMBER_LINES_SCHEMA.fieldNames())
+                                    yield pd.DataFrame(rows, columns=columns)
                                     rows = []
         if rows:
-            yield pd.DataFrame(rows, columns=MEMBER_LINES_SCHEMA.fieldNames())
+            yield pd.DataFrame(rows, columns=columns)
 
     return run
 
@@ -74,18 +83,21 @@ def read_tar_members(spark: SparkSession, path: str, member_pattern: str | None
                      partitions: int | None = None) -> DataFrame:
     """Read the members of one or more ``.tar.gz`` archives as lines.
 
-    ``path`` may be a file, a folder or a glob. ``member_pattern`` is a regular
-    expression searched in each member's base name (not its full path or any
-    object representation); non-matching members are skipped before their
-    content is read. Directory entries give one row with ``line_no`` 0 and a
-    NULL line. ``partitions`` (default: the session's shuffle partitions)
+    ``path`` may be a file, a folder or a glob. Only the archive paths are
+    listed by Spark; each task streams its archives from the filesystem, so
+    memory stays bounded by one batch of lines whatever the archive size.
+    ``member_pattern`` is a regular expression searched in each member's base
+    name (not its full path or any object representation); non-matching
+    members are skipped. Directory entries give one row with ``line_no`` 0 and
+    a NULL line. ``partitions`` (default: the session's shuffle partitions)
     spreads the lines for parsing.
     """
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.tar.gz")
-             .load(path).select("path", "content"))
-    # One archive per task: the gzip stream is read sequentially anyway.
-    files = files.repartition(max(1, int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    lines = files.mapInPandas(_unpack(member_pattern), MEMBER_LINES_SCHEMA)
+    paths = (spark.read.format("binaryFile").option("pathGlobFilter", "*.tar.gz")
+             .load(path).select("path"))
+    n_archives = paths.count()
+    # One archive per task: a gzip stream is read sequentially anyway.
+    paths = paths.repartition(max(1, n_archives), "path")
+    lines = paths.mapInPandas(_unpack(member_pattern), MEMBER_LINES_SCHEMA)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     return lines.repartition(n)
 
@@ -97,7 +109,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     for many small files such as per-country annual series. A trailing line
     break does not produce an extra empty line.
     """
-    raw = (spark.read.option("wholetext", True).text(path)
+    raw = (spark.read.text(path, wholetext=True)
            .select(F.col("_metadata.file_path").alias("path"), F.col("value")))
     body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
     return raw.select(
