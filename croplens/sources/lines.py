@@ -112,6 +112,9 @@ GRID_COLUMNS = ["longitude", "latitude", "jan", "feb", "march", "april", "may",
                 "august", "september", "october", "november", "december", "overall"]
 GRID_MONTHS = GRID_COLUMNS[2:14]
 GRID_MEMBER = r"^precip\.[0-9]{4}$"
+_NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
+# A grid data line: optional white space, 15 numbers separated by white space.
+GRID_LINE = rf"^\s*{_NUMBER}(?:\s+{_NUMBER}){{14}}\s*$"
 
 
 def member_base_name(member: Column) -> Column:
@@ -146,7 +149,9 @@ def parse_grid_lines(lines: DataFrame, decimal_type: str | None = None) -> DataF
     members = grid_member_lines(lines)
     toks = _grid_tokens(F.col("line"))
     with_toks = members.withColumn("__tok", toks)
-    ok = (F.coalesce(F.size("__tok"), F.lit(0)) == 15) & F.forall("__tok", lambda t: t.rlike(DECIMAL_TEXT))
+    # One pattern for the whole line keeps validation to a single regex per
+    # line, even where the optimizer copies the check into a pushed-down filter.
+    ok = F.col("line").rlike(GRID_LINE)
     target = decimal_type or "double"
     return with_toks.select(
         "archive", "member", "line_no", "year",
@@ -167,6 +172,16 @@ STATION_FIELDS = ["gcn_identifier", "station_name", "longitude", "latitude", "el
 _STATION_DECIMALS = {"longitude": 2, "latitude": 3, "elevation_meters": 4}
 _STATION_INTEGERS = {"precipitation_value": 6, "source_index": 10}
 STATION_MEMBER = r"^[A-Z]{2}[0-9]{9}\.csv$"
+# A well-formed station line: 11 comma-separated fields; numeric fields are
+# empty or a number, with spaces around it; year_month is six digits after
+# optional leading spaces.
+_TEXT_FIELD = r"[^,]*"
+_DECIMAL_FIELD = rf" *(?:{_NUMBER} *)?"
+_INTEGER_FIELD = r" *(?:[+-]?[0-9]+ *)?"
+_YEAR_MONTH_FIELD = r" *[0-9]{6}"
+STATION_LINE = "^" + ",".join([
+    _TEXT_FIELD, _TEXT_FIELD, _DECIMAL_FIELD, _DECIMAL_FIELD, _DECIMAL_FIELD, _YEAR_MONTH_FIELD,
+    _INTEGER_FIELD, _TEXT_FIELD, _TEXT_FIELD, _TEXT_FIELD, _INTEGER_FIELD]) + "$"
 
 
 def parse_station_lines(lines: DataFrame, station_name: str = "rtrim") -> DataFrame:
@@ -178,39 +193,30 @@ def parse_station_lines(lines: DataFrame, station_name: str = "rtrim") -> DataFr
     otherwise ``__ok`` is false. ``station_name='rtrim'`` drops trailing padding
     only, ``'nospace'`` removes every space.
     """
-    parts = F.split(F.col("line"), ",", -1)
-    df = lines.withColumn("__f", F.transform(parts, lambda x: F.nullif(F.ltrim(x), F.lit(""))))
+    df = lines.withColumn("__f", F.split(F.col("line"), ",", -1))
     f = F.col("__f")
     count_ok = F.size(f) == 11
     cols: dict[str, Column] = {}
-    checks: list[Column] = [count_ok]
     for i, name in enumerate(STATION_FIELDS):
-        raw = F.try_element_at(f, F.lit(i + 1))
+        raw = F.nullif(F.ltrim(F.try_element_at(f, F.lit(i + 1))), F.lit(""))
         if name in _STATION_DECIMALS:
-            txt = F.rtrim(raw)
-            checks.append(txt.isNull() | txt.rlike(DECIMAL_TEXT))
-            cols[name] = txt.try_cast("double")
+            cols[name] = F.rtrim(raw).try_cast("double")
         elif name in _STATION_INTEGERS:
-            txt = F.rtrim(raw)
-            checks.append(txt.isNull() | txt.rlike(INTEGER_TEXT))
-            cols[name] = txt.try_cast("bigint")
-        elif name == "year_month":
-            checks.append(F.coalesce(raw.rlike(r"^[0-9]{6}$"), F.lit(False)))
-            cols[name] = raw
+            cols[name] = F.rtrim(raw).try_cast("bigint")
         elif name == "station_name":
             cols[name] = F.replace(raw, F.lit(" "), F.lit("")) if station_name == "nospace" else F.rtrim(raw)
         else:
             cols[name] = raw
-    ok = checks[0]
-    for c in checks[1:]:
-        ok = ok & c
+    # Validity is one pattern over the whole line (see STATION_LINE), so the
+    # check costs a single regex even when copied into a pushed-down filter.
+    ok = F.col("line").rlike(STATION_LINE)
     # A line with the wrong field count yields NULL fields.
     guarded = {k: F.when(count_ok, v) for k, v in cols.items()}
     return df.select(
         "archive", "member", "line_no", "line",
         *[guarded[n].alias(n) for n in STATION_FIELDS],
-        F.when(count_ok, F.substring(F.try_element_at(f, F.lit(6)), 1, 4).try_cast("int")).alias("year"),
-        F.coalesce(F.when(count_ok, ok), F.lit(False)).alias("__ok"),
+        F.when(count_ok, F.substring(F.ltrim(F.try_element_at(f, F.lit(6))), 1, 4).try_cast("int")).alias("year"),
+        F.coalesce(ok, F.lit(False)).alias("__ok"),
     )
 
 
