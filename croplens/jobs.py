@@ -348,6 +348,11 @@ def grid_yearly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return precipitation.grid_yearly_summary(_read(spark, source_dir, T.GRID_LINES))
 
 
+def grid_cell_climatology(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-cell history of annual grid totals."""
+    return precipitation.grid_cell_climatology(_read(spark, source_dir, T.GRID_LINES))
+
+
 def ingest_grid_archive(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the gridded archive as a typed table partitioned by year, rejects to quarantine."""
     ok, bad = precipitation.split_grid_lines(_read(spark, source_dir, T.GRID_LINES))

@@ -295,3 +295,30 @@ SELECT archive, member, line_no, "year",
 FROM ({GRID_PARSED_SQL}) p WHERE ok
 """
 INGEST_GRID_ARCHIVE_SQL = GRID_ACCEPTED_SQL
+
+
+def grid_cell_climatology(lines: DataFrame) -> DataFrame:
+    """Per grid cell: years on record and mean, spread, smallest and largest annual total.
+
+    A cell's own history is the yardstick for a suspicious year; the
+    aggregation is keyed by cell, so partial results are combined map-side.
+    """
+    return grid_cells(lines).groupBy("longitude", "latitude").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_years"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.avg("overall").alias("mean_overall"),
+        F.stddev_samp("overall").alias("stddev_overall"),
+        F.min("overall").alias("min_overall"),
+        F.max("overall").alias("max_overall"))
+
+
+GRID_CELL_CLIMATOLOGY_SQL = f"""
+SELECT lon AS longitude, lat AS latitude, CAST(count(*) AS BIGINT) AS n_years, min("year") AS first_year,
+       max("year") AS last_year, avg(o) AS mean_overall, stddev_samp(o) AS stddev_overall,
+       min(o) AS min_overall, max(o) AS max_overall
+FROM (SELECT TRY_CAST(tok[1] AS DOUBLE) AS lon, TRY_CAST(tok[2] AS DOUBLE) AS lat, "year",
+             TRY_CAST(tok[15] AS DOUBLE) AS o
+      FROM ({GRID_PARSED_SQL}) p WHERE ok)
+GROUP BY lon, lat
+"""

@@ -410,24 +410,31 @@ def key_integrity(wh: Warehouse) -> DataFrame:
 
     Primary key: rows with a NULL key plus every row of a key held more than
     once. Foreign key: rows whose non-NULL key is absent from the referenced
-    dimension (an anti join against the dimension's distinct keys). One row
+    dimension. Each fact table is scanned once: its key columns are
+    left-joined to the (broadcast, when verified small) distinct key sets of
+    their dimensions and all orphans are counted in one aggregation. One row
     per constraint.
     """
+    hint = F.broadcast if wh.small_dims else (lambda df: df)
     parts: list[DataFrame] = []
     for table, col in PRIMARY_KEYS:
-        df = getattr(wh, table)
-        per_key = df.groupBy(col).agg(F.count(F.lit(1)).alias("__n"))
+        per_key = getattr(wh, table).groupBy(col).agg(F.count(F.lit(1)).alias("__n"))
         bad = per_key.where(F.col(col).isNull() | (F.col("__n") > 1))
         parts.append(bad.agg(F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("violations"))
                      .select(F.lit("primary").alias("kind"), F.lit(table).alias("table_name"),
                              F.lit(col).alias("column_name"), "violations"))
-    for table, col in FOREIGN_KEYS:
-        df = getattr(wh, table).select(col).where(F.col(col).isNotNull())
-        ref = getattr(wh, _REFERENCES[col]).select(F.col(col).alias("__ref")).distinct()
-        orphans = df.join(ref, df[col] == ref["__ref"], "left_anti")
-        parts.append(orphans.agg(F.count(F.lit(1)).cast("bigint").alias("violations"))
-                     .select(F.lit("foreign").alias("kind"), F.lit(table).alias("table_name"),
-                             F.lit(col).alias("column_name"), "violations"))
+    for table in dict.fromkeys(t for t, _ in FOREIGN_KEYS):
+        cols = [c for t, c in FOREIGN_KEYS if t == table]
+        df = getattr(wh, table).select(*cols)
+        for c in cols:
+            ref = hint(getattr(wh, _REFERENCES[c]).select(F.col(c).alias(f"__ref_{c}")).distinct())
+            df = df.join(ref, df[c] == ref[f"__ref_{c}"], "left")
+        counts = df.agg(*[F.count(F.when(F.col(c).isNotNull() & F.col(f"__ref_{c}").isNull(), F.lit(1)))
+                          .alias(c) for c in cols])
+        stacked = counts.selectExpr(
+            f"stack({len(cols)}, " + ", ".join(f"'{c}', `{c}`" for c in cols) + ") AS (column_name, violations)")
+        parts.append(stacked.select(F.lit("foreign").alias("kind"), F.lit(table).alias("table_name"),
+                                    "column_name", F.col("violations").cast("bigint").alias("violations")))
     out = parts[0]
     for p in parts[1:]:
         out = out.union(p)

@@ -57,6 +57,7 @@ CASES = {
     "grid_overall_mismatch": precipitation.GRID_OVERALL_MISMATCH_SQL,
     "grid_yearly_summary": precipitation.GRID_YEARLY_SUMMARY_SQL,
     "ingest_grid_archive": precipitation.INGEST_GRID_ARCHIVE_SQL,
+    "grid_cell_climatology": precipitation.GRID_CELL_CLIMATOLOGY_SQL,
     "station_precip_recent": precipitation.STATION_PRECIP_RECENT_SQL,
     "station_year_coverage": precipitation.STATION_YEAR_COVERAGE_SQL,
     "ingest_station_archive": precipitation.INGEST_STATION_ARCHIVE_SQL,
