@@ -405,9 +405,11 @@ def _station_stream_source(source_dir: str) -> str:
 
 
 def _stream_paths(spark: SparkSession, job: str, source_dir: str, output: str) -> streams.StreamPaths:
-    key = _source_key(source_dir)
-    return streams.StreamPaths(output=f"{warehouse_root(spark)}/streams/{job}/{key}/{output}",
-                               checkpoint=f"{checkpoint_root(spark)}/croplens/{job}/{key}/{output}")
+    # The checkpoint records what was written where, so its key covers both
+    # the source and the output folder: a new output location starts afresh.
+    out = f"{warehouse_root(spark)}/streams/{job}/{_source_key(source_dir)}/{output}"
+    key = hashlib.md5(f"{source_dir.rstrip('/')}|{out}".encode("utf-8")).hexdigest()[:16]
+    return streams.StreamPaths(output=out, checkpoint=f"{checkpoint_root(spark)}/croplens/{job}/{key}/{output}")
 
 
 def station_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:

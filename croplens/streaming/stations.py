@@ -71,8 +71,8 @@ def station_stream_ingest(spark: SparkSession, source: str, accepted: StreamPath
     _run(ok, accepted, partition_by=["year"])
     _run(bad, quarantine)
     cols = ["archive", "member", "line_no", *STATION_FIELDS, "year"]
-    return (spark.read.parquet(accepted.output).select(*cols),
-            spark.read.parquet(quarantine.output).select("archive", "member", "line_no", "line"))
+    return (spark.read.schema(ok.schema).parquet(accepted.output).select(*cols),
+            spark.read.schema(bad.schema).parquet(quarantine.output).select("archive", "member", "line_no", "line"))
 
 
 def station_stream_coverage(spark: SparkSession, source: str, pairs: StreamPaths,
@@ -90,5 +90,5 @@ def station_stream_coverage(spark: SparkSession, source: str, pairs: StreamPaths
     recent = parsed.where(F.col("__ok") & F.col("year").between(as_of_year - (n_years - 1), as_of_year))
     new_pairs = recent.select("gcn_identifier", "year").dropDuplicates(["gcn_identifier", "year"])
     _run(new_pairs, pairs)
-    seen = spark.read.parquet(pairs.output)
+    seen = spark.read.schema(new_pairs.schema).parquet(pairs.output)
     return seen.groupBy("gcn_identifier").agg(F.count_distinct("year").cast("bigint").alias("counts"))
