@@ -17,6 +17,8 @@ fact, so that join adds no further shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -310,48 +312,61 @@ def build_star_warehouse(spark: SparkSession, cities: DataFrame, crops: DataFram
     Each table is written, registered as ``schema.table`` and read back before
     the next one is derived from it, so every step starts from files rather
     than a growing plan, and a rerun (also after a stop midway) rewrites the
-    same rows. Returns the warehouse over the written tables and a report of
+    same rows. Tables that do not depend on each other (the four staging
+    tables; the dimensions; the two partial facts) are written concurrently. Returns the warehouse over the written tables and a report of
     ``(table_name, rows)`` counted from them.
     """
     create_schemas(spark, [STAGING_SCHEMA, WAREHOUSE_SCHEMA])
     st0 = stage(cities, crops, gas_wide, climate_lines)
     written: dict[str, DataFrame] = {}
 
-    def put(name: str, df: DataFrame) -> DataFrame:
-        written[name] = write_table(df, table_schema(name), name, root=root)
-        return written[name]
-
-    st = Staging(
-        cereal_data=put("cereal_data", st0.cereal_data),
-        greenhouse_gas=put("greenhouse_gas", st0.greenhouse_gas),
-        climate_indicator=put("climate_indicator", st0.climate_indicator),
-        world_cities=put("world_cities", st0.world_cities),
-    )
-    d_element = put("dim_element", dim_element(st.cereal_data))
-    d_country = put("dim_country", dim_country(st.climate_indicator, st.greenhouse_gas, st.cereal_data,
-                                               st.world_cities))
-    d_cereals = put("dim_cereals", dim_cereals(st.cereal_data))
-    d_time = put("dim_time", dim_time(st.climate_indicator, st.greenhouse_gas, st.cereal_data))
-    i_climate = put("int_climate_indicator", int_climate_indicator(st.climate_indicator))
-    i_gas = put("int_greenhouse_gas", int_greenhouse_gas(st.greenhouse_gas))
-    d_indicator = put("dim_climate_gas", dim_climate_gas(i_climate, i_gas))
+    def put_level(level: dict[str, Callable[[], DataFrame]]) -> None:
+        # Tables of one level depend only on earlier levels, so their write
+        # jobs are submitted together and share the executors.
+        with ThreadPoolExecutor(max_workers=len(level)) as pool:
+            futures = {name: pool.submit(lambda n=name, f=fn: write_table(f(), table_schema(n), n, root=root))
+                       for name, fn in level.items()}
+            for name, fut in futures.items():
+                written[name] = fut.result()
+
+    put_level({"cereal_data": lambda: st0.cereal_data, "greenhouse_gas": lambda: st0.greenhouse_gas,
+               "climate_indicator": lambda: st0.climate_indicator, "world_cities": lambda: st0.world_cities})
+    st = Staging(*[written[n] for n in ("cereal_data", "greenhouse_gas", "climate_indicator", "world_cities")])
+    put_level({
+        "dim_element": lambda: dim_element(st.cereal_data),
+        "dim_country": lambda: dim_country(st.climate_indicator, st.greenhouse_gas, st.cereal_data,
+                                           st.world_cities),
+        "dim_cereals": lambda: dim_cereals(st.cereal_data),
+        "dim_time": lambda: dim_time(st.climate_indicator, st.greenhouse_gas, st.cereal_data),
+        "int_climate_indicator": lambda: int_climate_indicator(st.climate_indicator),
+        "int_greenhouse_gas": lambda: int_greenhouse_gas(st.greenhouse_gas),
+    })
+    put_level({"dim_climate_gas": lambda: dim_climate_gas(written["int_climate_indicator"],
+                                                          written["int_greenhouse_gas"])})
+    d_element, d_country, d_cereals, d_time, d_indicator = (
+        written[n] for n in ("dim_element", "dim_country", "dim_cereals", "dim_time", "dim_climate_gas"))
     small = all(rows_at_most([d_element, d_country, d_cereals, d_time, d_indicator]))
-    f_cereal = put("int_fact_cereal_agg", int_fact_cereal_agg(
-        st.cereal_data, d_country, d_time, d_element, d_cereals, broadcast=small))
-    f_climate = put("int_fact_climate_agg", int_fact_climate_agg(
-        st.greenhouse_gas, st.climate_indicator, d_country, d_time, d_indicator, broadcast=small))
-    fact = put("fact_cereal_and_climate", fact_cereal_and_climate(f_cereal, f_climate))
+    put_level({
+        "int_fact_cereal_agg": lambda: int_fact_cereal_agg(st.cereal_data, d_country, d_time, d_element,
+                                                           d_cereals, broadcast=small),
+        "int_fact_climate_agg": lambda: int_fact_climate_agg(st.greenhouse_gas, st.climate_indicator, d_country,
+                                                             d_time, d_indicator, broadcast=small),
+    })
+    put_level({"fact_cereal_and_climate": lambda: fact_cereal_and_climate(written["int_fact_cereal_agg"],
+                                                                          written["int_fact_climate_agg"])})
     wh = Warehouse(
         cereal_data=st.cereal_data, greenhouse_gas=st.greenhouse_gas,
         climate_indicator=st.climate_indicator, world_cities=st.world_cities,
         dim_element=d_element, dim_country=d_country, dim_cereals=d_cereals, dim_time=d_time,
-        int_climate_indicator=i_climate, int_greenhouse_gas=i_gas, dim_climate_gas=d_indicator,
-        int_fact_cereal_agg=f_cereal, int_fact_climate_agg=f_climate, fact_cereal_and_climate=fact,
-        small_dims=small,
+        int_climate_indicator=written["int_climate_indicator"], int_greenhouse_gas=written["int_greenhouse_gas"],
+        dim_climate_gas=d_indicator, int_fact_cereal_agg=written["int_fact_cereal_agg"],
+        int_fact_climate_agg=written["int_fact_climate_agg"],
+        fact_cereal_and_climate=written["fact_cereal_and_climate"], small_dims=small,
     )
-    counts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+    names = [f.name for f in fields(Warehouse) if f.name != "small_dims"]
+    counts = [written[n].agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
               .select(F.lit(f"{table_schema(n)}.{n}").alias("table_name"), "rows")
-              for n, df in written.items()]
+              for n in names]
     report = counts[0]
     for c in counts[1:]:
         report = report.union(c)
