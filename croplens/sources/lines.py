@@ -61,9 +61,12 @@ def parse_annual_series(lines: DataFrame, header_line_no: int = 2) -> DataFrame:
     per-cell shuffle is needed. A file whose data has no header line, or more
     than one, fails the job with ``raise_error`` evaluated on the executors.
     """
+    # collect_list keeps this a hash aggregation (a string max would sort); a
+    # file has one header, and more than one fails the job below.
     headers = (lines.where(F.col("line_no") == header_line_no)
                .groupBy("file_name")
-               .agg(F.count(F.lit(1)).alias("__n_headers"), F.max("line").alias("__header")))
+               .agg(F.count(F.lit(1)).alias("__n_headers"), F.collect_list("line").alias("__headers"))
+               .select("file_name", "__n_headers", F.try_element_at("__headers", F.lit(1)).alias("__header")))
     data = lines.where((F.col("line_no") > header_line_no) & (F.trim(F.col("line")) != ""))
     joined = data.join(headers, "file_name", "left")
     checked = joined.where(
