@@ -121,8 +121,8 @@ GRID_LINE = rf"^\s*{_NUMBER}(?:\s+{_NUMBER}){{14}}\s*$"
 
 
 def member_base_name(member: Column) -> Column:
-    """Text after the last ``/`` of an archive member path."""
-    return F.regexp_extract(member, r"([^/]*)$", 1)
+    """Text after the last ``/`` of an archive member path (no regex needed)."""
+    return F.substring_index(member, "/", -1)
 
 
 def grid_member_lines(lines: DataFrame) -> DataFrame:
