@@ -32,12 +32,12 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
 def rows_at_most(dfs: Sequence[DataFrame], max_rows: int = BROADCAST_ROW_LIMIT) -> list[bool]:
     """For each frame, whether it holds at most ``max_rows`` rows; one Spark job for all.
 
-    Each frame contributes ``count`` over at most ``max_rows + 1`` rows, so the
-    check stops early on a large input.
+    Meant for frames that are used anyway (cached dimensions, written tables),
+    so counting them costs one pass that later reads reuse.
     """
     if not dfs:
         return []
-    parts = [df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
+    parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
              for i, df in enumerate(dfs)]
     union = parts[0]
     for p in parts[1:]:

@@ -292,6 +292,10 @@ def assemble(st: Staging, check_broadcast: bool = True) -> Warehouse:
                                    dims["dim_cereals"], broadcast=small)
     f_climate = int_fact_climate_agg(st.greenhouse_gas, st.climate_indicator, dims["dim_country"],
                                      dims["dim_time"], dims["dim_climate_gas"], broadcast=small)
+    if check_broadcast:
+        # Both partial facts feed the combined fact and the checks and views
+        # built on it; keep them rather than deriving them again per use.
+        f_cereal, f_climate = f_cereal.persist(), f_climate.persist()
     return Warehouse(
         cereal_data=st.cereal_data, greenhouse_gas=st.greenhouse_gas,
         climate_indicator=st.climate_indicator, world_cities=st.world_cities,
