@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from croplens.functions.numbers import DECIMAL_MEASURE
 from croplens.functions.text import replace_values
-from croplens.operators.projection import normalize_column_names, project_columns
+from croplens.operators.joins import join_inner
+from croplens.operators.projection import filter_in_list, normalize_column_names, project_columns
 from croplens.operators.reshape import pivot_strict, unpivot
 from croplens.operators.sets import sort_rows, union_by_name
 from croplens.sources.lines import CLIMATE_MEASURES, label_climate_measures, parse_annual_series
@@ -54,7 +55,7 @@ def clean_country_info(cities: DataFrame, countries: Sequence[str] = FOCUS_COUNT
     One aggregation with map-side partial results, so a country holding most
     of the rows is combined before the shuffle.
     """
-    return (cities.where(F.col("country").isin(list(countries)))
+    return (filter_in_list(cities, "country", countries)
             .groupBy("country")
             .agg(F.count_distinct("city").alias("number_of_cities"),
                  F.coalesce(F.sum("population"), F.lit(0)).cast("bigint").alias("total_population")))
@@ -332,7 +333,7 @@ def rainfall_source_comparison(export_long: DataFrame, climate: DataFrame) -> Da
     nat = climate.where((F.col("measure_name") == "Precipitation") & (F.col("country") == F.col("location"))
                         & F.col("measure_value").isNotNull()).select(
         "country", F.col("year").try_cast("int").alias("year"), F.col("measure_value").alias("climate_mm"))
-    joined = export.join(nat, ["country", "year"], "inner")
+    joined = join_inner(export, nat, ["country", "year"])
     return joined.select("country", "year", "export_mm", "climate_mm",
                          (F.col("export_mm") - F.col("climate_mm")).cast("decimal(25,6)").alias("difference"))
 

@@ -16,7 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from croplens.operators.projection import filter_coordinates
+from croplens.operators.aggregates import agg_count_distinct
+from croplens.operators.projection import filter_coordinates, filter_regex
 from croplens.operators.reshape import unpivot
 from croplens.operators.sets import sort_rows
 from croplens.sources.lines import (
@@ -112,8 +113,8 @@ def station_precip_recent(lines: DataFrame, prefixes: Sequence[str] = STATION_PR
 
 def station_year_coverage(recent: DataFrame, id_pattern: str | None = INDIAN_STATION) -> DataFrame:
     """Distinct years with records per station (Indian stations by default), fewest first."""
-    rows = recent if id_pattern is None else recent.where(F.col("gcn_identifier").rlike(id_pattern))
-    out = rows.groupBy("gcn_identifier").agg(F.count_distinct("year").cast("bigint").alias("counts"))
+    rows = recent if id_pattern is None else filter_regex(recent, "gcn_identifier", id_pattern)
+    out = agg_count_distinct(rows, ["gcn_identifier"], "year", "counts")
     return sort_rows(out, ["counts", "gcn_identifier"])
 
 

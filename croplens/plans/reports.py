@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from croplens.functions.numbers import guarded_corr
+from croplens.operators.aggregates import corr_row
+from croplens.operators.joins import join_star_using
 from croplens.operators.reshape import pivot_conditional_max
 from croplens.operators.sets import sort_rows
 from croplens.plans.warehouse import WAREHOUSE_CTES_SQL, Warehouse
@@ -49,13 +51,14 @@ def star_rows(wh: Warehouse) -> DataFrame:
     Dimensions are broadcast when the warehouse has verified they are small;
     otherwise the planner picks the join strategy.
     """
-    f = wh.fact_cereal_and_climate
-    broadcast = wh.small_dims
-    return (f.join(_dim(wh.dim_country, ["country_id", "country_name"], broadcast), "country_id", "left")
-            .join(_dim(wh.dim_time, ["time_id", "data_year"], broadcast), "time_id", "left")
-            .join(_dim(wh.dim_cereals, ["cereal_id", "cereal_name"], broadcast), "cereal_id", "left")
-            .join(_dim(wh.dim_element, ["element_id", "element_name"], broadcast), "element_id", "left")
-            .join(_dim(wh.dim_climate_gas, ["indicator_id", "indicator_name"], broadcast), "indicator_id", "left"))
+    b = wh.small_dims
+    return join_star_using(wh.fact_cereal_and_climate, [
+        (_dim(wh.dim_country, ["country_id", "country_name"], b), "country_id"),
+        (_dim(wh.dim_time, ["time_id", "data_year"], b), "time_id"),
+        (_dim(wh.dim_cereals, ["cereal_id", "cereal_name"], b), "cereal_id"),
+        (_dim(wh.dim_element, ["element_id", "element_name"], b), "element_id"),
+        (_dim(wh.dim_climate_gas, ["indicator_id", "indicator_name"], b), "indicator_id"),
+    ])
 
 
 def _is_crop(crops: Sequence[str] = tuple(CROPS)) -> F.Column:
@@ -141,7 +144,7 @@ def wheat_coefficients(panel: DataFrame) -> DataFrame:
 
 
 def _gas_coefficients(panel: DataFrame, gas_col: str) -> DataFrame:
-    return panel.agg(*[guarded_corr(c, gas_col).alias(c) for c in CROPS.values()])
+    return corr_row(panel, [(c, c, gas_col) for c in CROPS.values()])
 
 
 def co2_coefficients(panel: DataFrame) -> DataFrame:

@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from croplens.functions.keys import md5_key
 from croplens.functions.numbers import round_to_long
 from croplens.functions.text import decode
-from croplens.operators.joins import checked_broadcast, join_key_lookup, rows_at_most
+from croplens.operators.joins import join_key_lookup, join_left_enrich, rows_at_most
+from croplens.operators.projection import filter_columns_equal
 from croplens.operators.sets import union_by_name, union_distinct
 from croplens.plans import cleaning
 from croplens.sources.sinks import create_schemas, write_table
@@ -131,9 +132,8 @@ def dim_country(climate: DataFrame, gas: DataFrame, cereal: DataFrame, cities: D
     """
     names = union_distinct([climate.select("country"), gas.select("country"), cereal.select("country")])
     names = names.where(F.col("country").isNotNull())
-    city = cities.select(F.col("country").alias("__c"), "number_of_cities",
-                         F.col("total_population").alias("current_total_pop"))
-    joined = names.join(city, names["country"] == city["__c"], "left")
+    city = cities.select("country", "number_of_cities", F.col("total_population").alias("current_total_pop"))
+    joined = join_left_enrich(names, city, ["country"])
     return joined.select(
         md5_key("country").alias("country_id"),
         F.col("country").alias("country_name"),
@@ -228,7 +228,7 @@ def int_fact_climate_agg(gas: DataFrame, climate: DataFrame, d_country: DataFram
         (d_time, "data_year", "year", "time_id"),
         (d_indicator, "indicator_abbrev", "gas", "indicator_id"),
     ], broadcast=broadcast)
-    national = (climate.where(F.col("country") == F.col("location"))
+    national = (filter_columns_equal(climate, "country", "location")
                 .select("country", "year", "measure_name", "measure_value"))
     climate_keyed = join_key_lookup(national, [
         (d_country, "country_name", "country", "country_id"),

@@ -75,3 +75,51 @@ def test_unions_and_sort(spark):
     assert union_distinct([a.select("n"), b.select("n")]).count() == 2
     rows = sort_rows(union_by_name([a, b, c]), ["n"]).collect()
     assert [r.n for r in rows] == [1, 2, 2, None]
+
+
+def test_key_lookup_does_not_multiply_rows(spark):
+    from croplens.operators import join_key_lookup
+    facts = spark.createDataFrame([("Yield", 1), ("Yield", 2), ("Other", 3), (None, 4)], "element string, v int")
+    # one element held twice with two units, as an element dimension may hold it
+    dim = spark.createDataFrame([("k1", "Yield", "hg/ha"), ("k1", "Yield", "t")], "element_id string, element_name string, unit string")
+    out = join_key_lookup(facts, [(dim, "element_name", "element", "element_id")]).collect()
+    assert sorted((r.v, r.element_id) for r in out) == [(1, "k1"), (2, "k1"), (3, None), (4, None)]
+
+
+def test_star_join_yields_a_row_per_dimension_match(spark):
+    from croplens.operators import join_star_using
+    fact = spark.createDataFrame([("k1", 10), ("k2", 20), (None, 30)], "element_id string, v int")
+    dim = spark.createDataFrame([("k1", "Yield"), ("k1", "Yield")], "element_id string, element_name string")
+    out = join_star_using(fact, [(dim, "element_id")]).collect()
+    assert sorted((r.v, r.element_name) for r in out) == [(10, "Yield"), (10, "Yield"), (20, None), (30, None)]
+
+
+def test_fact_to_fact_join_ignores_null_keys(spark):
+    from croplens.operators import join_fact_to_fact
+    left = spark.createDataFrame([("c", "t", 1), (None, "t", 2)], "country_id string, time_id string, a int")
+    right = spark.createDataFrame([("c", "t", 5), ("c", "t", 6), (None, "t", 7)], "country_id string, time_id string, b int")
+    out = join_fact_to_fact(left, right, ["country_id", "time_id"]).collect()
+    assert sorted((r.a, r.b) for r in out) == [(1, 5), (1, 6), (2, None)]
+
+
+def test_aggregates(spark):
+    from croplens.operators import agg_count_distinct, agg_sum, corr_row, distinct_rows
+    df = spark.createDataFrame([("a", "x", None), ("a", "x", None), ("a", None, 2), ("b", "y", 3)],
+                               "k string, city string, pop int")
+    assert sorted(map(tuple, agg_count_distinct(df, ["k"], "city", "n").collect())) == [("a", 1), ("b", 1)]
+    assert sorted(map(tuple, agg_sum(df.where("k = 'a' and pop is null"), ["k"], ["pop"], zero_if_empty=True)
+                      .collect())) == [("a", 0)]
+    assert distinct_rows(df).count() == 3
+    pts = spark.createDataFrame([(1.0, 2.0), (2.0, 4.0), (3.0, 7.0)], "x double, y double")
+    r = corr_row(pts, [("xy", "x", "y"), ("xx", "x", "x")]).first()
+    assert r.xy == pytest.approx(0.9933992677987828) and r.xx == pytest.approx(1.0)
+
+
+def test_size_checks(spark):
+    from croplens.operators import checked_broadcast
+    from croplens.operators.joins import rows_at_most
+    small = spark.range(5)
+    big = spark.range(50)
+    assert rows_at_most([small, big], max_rows=10) == [True, False]
+    hinted = checked_broadcast(small, max_rows=10).join(big, "id")
+    assert "Broadcast" in hinted._jdf.queryExecution().executedPlan().toString()
