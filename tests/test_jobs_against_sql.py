@@ -127,3 +127,26 @@ def test_approximate_jobs_are_close(spark, sf001):
             target = -(-q * len(values) // 1)
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * len(values) + 1
+
+
+def test_published_csv_reads_back_exactly(spark, data_root):
+    from croplens.config import publish_root
+    from croplens.plans.loading import STAGING_SCHEMAS
+
+    source = os.path.join(data_root, "odd")
+    jobs.publish_clean_datasets(spark, source).collect()
+    clean = {"cereal_data": jobs.clean_cereal, "greenhouse_gas": jobs.clean_greenhouse_gas,
+             "climate_indicator": jobs.clean_climate_indicator, "world_cities": jobs.clean_country_info}
+    for name, job in clean.items():
+        back = (spark.read.option("header", True).option("escape", '"').schema(STAGING_SCHEMAS[name])
+                .csv(f"{publish_root(spark)}/clean/{name}"))
+        want = job(spark, source)
+        assert sorted(map(str, back.collect())) == sorted(map(str, want.collect())), name
+
+
+def test_wide_pivots_fail_on_a_duplicate_cell(spark, data_root):
+    from pyspark.errors import PySparkException
+
+    # the odd tables repeat a cereal series row for two countries
+    with pytest.raises(PySparkException):
+        jobs.cereal_wide(spark, os.path.join(data_root, "odd")).collect()
