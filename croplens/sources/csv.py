@@ -49,4 +49,8 @@ def parse_lines_by_position(lines: DataFrame, schema: StructType, line_col: str
         typed = text if field.dataType.simpleString() == "string" else text.try_cast(field.dataType)
         ok = ok & (text.isNull() | typed.isNotNull())
         cols.append(typed.alias(field.name))
-    return df.select(*[c for c in lines.columns], *cols, F.coalesce(ok, F.lit(False)).alias("__ok"))
+    row = F.struct(*cols, F.coalesce(ok, F.lit(False)).alias("__ok"))
+    # The parsed row is emitted as generator output (a one-element inline):
+    # a filter on __ok then stays above the parse instead of being copied
+    # below it once per referenced field, so each line is split once.
+    return df.select(*lines.columns, F.inline(F.array(row)))
