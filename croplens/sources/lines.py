@@ -62,11 +62,13 @@ def parse_annual_series(lines: DataFrame, header_line_no: int = 2) -> DataFrame:
     than one, fails the job with ``raise_error`` evaluated on the executors.
     """
     # collect_list keeps this a hash aggregation (a string max would sort); a
-    # file has one header, and more than one fails the job below.
+    # file has one header, and more than one fails the job below. The header
+    # is split and unquoted once per file, before it meets the data lines.
     headers = (lines.where(F.col("line_no") == header_line_no)
                .groupBy("file_name")
                .agg(F.count(F.lit(1)).alias("__n_headers"), F.collect_list("line").alias("__headers"))
-               .select("file_name", "__n_headers", F.try_element_at("__headers", F.lit(1)).alias("__header")))
+               .select("file_name", "__n_headers",
+                       _cells(F.try_element_at("__headers", F.lit(1))).alias("__hdr")))
     data = lines.where((F.col("line_no") > header_line_no) & (F.trim(F.col("line")) != ""))
     joined = data.join(headers, "file_name", "left")
     checked = joined.where(
@@ -74,25 +76,18 @@ def parse_annual_series(lines: DataFrame, header_line_no: int = 2) -> DataFrame:
                F.raise_error(F.concat(F.lit("climate file without exactly one header line: "), F.col("file_name"))))
         .otherwise(F.lit(True))
     )
-    cells = checked.select(
-        "file_name",
-        _cells(F.col("__header")).alias("__hdr"),
-        _cells(F.col("line")).alias("__val"),
-    )
+    cells = checked.select("file_name", "__hdr", csv_cells(F.col("line")).alias("__val"))
     exploded = cells.select(
         "file_name",
-        F.try_element_at(F.col("__val"), F.lit(1)).alias("year"),
+        unquote_csv_cell(F.try_element_at(F.col("__val"), F.lit(1))).alias("year"),
         F.try_element_at(F.col("__hdr"), F.lit(2)).alias("country"),
         "__val",
         F.posexplode(F.slice(F.col("__hdr"), 2, F.greatest(F.size("__hdr") - 1, F.lit(0)))).alias("__pos", "location"),
     )
-    return exploded.select(
-        "file_name",
-        "year",
-        "country",
-        "location",
-        F.try_element_at(F.col("__val"), (F.col("__pos") + 2).cast("int")).try_cast(DECIMAL_MEASURE).alias("measure_value"),
-    )
+    # Data cells are unquoted one at a time as they are picked, with no lambda.
+    value = unquote_csv_cell(F.try_element_at(F.col("__val"), (F.col("__pos") + 2).cast("int")))
+    return exploded.select("file_name", "year", "country", "location",
+                           value.try_cast(DECIMAL_MEASURE).alias("measure_value"))
 
 
 def label_climate_measures(parsed: DataFrame, labels: Mapping[str, tuple[str, str | None]] = CLIMATE_MEASURES) -> DataFrame:
