@@ -277,6 +277,11 @@ def crop_climate_coefficients(spark: SparkSession, source_dir: str) -> DataFrame
     return reports.crop_climate_coefficients(_warehouse(spark, source_dir))
 
 
+def climate_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """National climate series with anomalies and a ten-year rolling mean."""
+    return reports.climate_anomalies(cleaning.clean_climate_indicator(_read(spark, source_dir, T.CLIMATE_FILE_LINES)))
+
+
 def crop_production_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-country production trend of each crop."""
     return reports.crop_production_trend(reports.cereal_prod(_warehouse(spark, source_dir)))

@@ -158,7 +158,7 @@ def clean_climate_indicator(lines: DataFrame,
     return parsed.select("year", "country", "location", "measure_value", "measure_name", "unit")
 
 
-# DuckDB form of the climate parse, shared by several oracles.
+# DuckDB form of the climate parse, shared by the SQL of several jobs.
 CLIMATE_CELLS_SQL = """
 WITH hdr AS (
   SELECT file_name, max(line) AS header, count(*) AS n_headers

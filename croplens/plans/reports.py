@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from croplens.functions.numbers import guarded_corr
@@ -24,6 +24,7 @@ from croplens.operators.aggregates import corr_row
 from croplens.operators.joins import join_star_using
 from croplens.operators.reshape import pivot_conditional_max
 from croplens.operators.sets import sort_rows
+from croplens.plans.cleaning import CLEAN_CLIMATE_INDICATOR_SQL
 from croplens.plans.warehouse import WAREHOUSE_CTES_SQL, Warehouse
 
 # The crops and gases the views report on, with their panel column names.
@@ -477,3 +478,47 @@ SELECT country, cereal, CAST(count(*) AS BIGINT) AS n_points,
 FROM prod WHERE p IS NOT NULL
 GROUP BY country, cereal
 """
+
+
+def climate_anomalies(climate: DataFrame, window_years: int = 10) -> DataFrame:
+    """National climate series with each year's departure from the country's own mean.
+
+    Reads the climate staging table and keeps national rows (country equals
+    location). Per country and measure: ``series_mean`` over all years,
+    ``anomaly`` = value - series_mean, and ``rolling_mean`` over the
+    ``window_years`` years ending at that year (a range on the year, so
+    missing years shorten the window instead of reaching further back).
+    Windows are partitioned by country and measure, whose size is bounded by
+    the years of one series.
+    """
+    national = climate.where(F.col("country") == F.col("location")).select(
+        "country", "measure_name", F.col("year").try_cast("int").alias("year"), "measure_value")
+    series = Window.partitionBy("country", "measure_name")
+    trailing = series.orderBy("year").rangeBetween(-(window_years - 1), 0)
+    value = F.col("measure_value").cast("double")
+    mean = F.avg(value).over(series)
+    return national.select(
+        "country", "measure_name", "year", "measure_value",
+        mean.alias("series_mean"),
+        (value - mean).alias("anomaly"),
+        F.avg(value).over(trailing).alias("rolling_mean"))
+
+
+def climate_anomalies_sql(window_years: int = 10) -> str:
+    """DuckDB SQL for :func:`climate_anomalies` over the raw tables."""
+    return f"""
+WITH n AS (
+  SELECT country, measure_name, TRY_CAST("year" AS INTEGER) AS "year", measure_value
+  FROM ({CLEAN_CLIMATE_INDICATOR_SQL}) c WHERE country = location
+)
+SELECT country, measure_name, "year", measure_value,
+       avg(CAST(measure_value AS DOUBLE)) OVER (PARTITION BY country, measure_name) AS series_mean,
+       CAST(measure_value AS DOUBLE)
+         - avg(CAST(measure_value AS DOUBLE)) OVER (PARTITION BY country, measure_name) AS anomaly,
+       avg(CAST(measure_value AS DOUBLE)) OVER (PARTITION BY country, measure_name ORDER BY "year"
+         RANGE BETWEEN {window_years - 1} PRECEDING AND CURRENT ROW) AS rolling_mean
+FROM n
+"""
+
+
+CLIMATE_ANOMALIES_SQL = climate_anomalies_sql()

@@ -45,6 +45,7 @@ CASES = {
     "gas_panel_by_sector": reports.GAS_PANEL_BY_SECTOR_SQL,
     "crop_climate_coefficients": reports.CROP_CLIMATE_COEFFICIENTS_SQL,
     "crop_production_trend": reports.CROP_PRODUCTION_TREND_SQL,
+    "climate_anomalies": reports.CLIMATE_ANOMALIES_SQL,
     "world_bank_long": cleaning.WORLD_BANK_LONG_SQL,
     "co2_long": cleaning.CO2_LONG_SQL,
     "weather_wide": cleaning.WEATHER_WIDE_SQL,
