@@ -70,21 +70,22 @@ def crop_records_check_counts(flagged: DataFrame) -> DataFrame:
 
 
 def station_conflicting_months(stations: DataFrame) -> DataFrame:
-    """Station months reported with two or more different valid values."""
+    """Station months reported with two or more different valid values.
+
+    One pass over the records: they are first combined per (station, month,
+    value, source), map-side, so a hot station's repeats collapse before the
+    shuffle; the per-month figures then come from that small table.
+    """
     valid = valid_station_records(stations)
-    per_value = valid.groupBy("gcn_identifier", "year_month", "precipitation_value").agg(
+    per_source = valid.groupBy("gcn_identifier", "year_month", "precipitation_value", "source_index").agg(
         F.count(F.lit(1)).alias("__n"))
-    months = per_value.groupBy("gcn_identifier", "year_month").agg(
+    months = per_source.groupBy("gcn_identifier", "year_month").agg(
         F.sum("__n").cast("bigint").alias("n_records"),
-        F.count(F.lit(1)).cast("bigint").alias("n_values"),
+        F.count_distinct("precipitation_value").cast("bigint").alias("n_values"),
         F.min("precipitation_value").alias("min_value"),
-        F.max("precipitation_value").alias("max_value")).where(F.col("n_values") >= 2)
-    sources = (valid.select("gcn_identifier", "year_month", "source_index").distinct()
-               .groupBy("gcn_identifier", "year_month")
-               .agg(F.count("source_index").cast("bigint").alias("n_sources")))
-    return months.join(sources, ["gcn_identifier", "year_month"], "left").select(
-        "gcn_identifier", "year_month", "n_records", "n_values", "min_value", "max_value",
-        F.coalesce("n_sources", F.lit(0)).cast("bigint").alias("n_sources"))
+        F.max("precipitation_value").alias("max_value"),
+        F.count_distinct("source_index").cast("bigint").alias("n_sources"))
+    return months.where(F.col("n_values") >= 2)
 
 
 def approx_station_precip_quantiles(stations: DataFrame, accuracy: int = 10_000) -> DataFrame:
