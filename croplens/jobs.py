@@ -136,37 +136,41 @@ def crop_gas_coefficients_end_to_end(spark: SparkSession, source_dir: str) -> Da
 
 def dim_element(spark: SparkSession, source_dir: str) -> DataFrame:
     """Element dimension."""
-    return _warehouse(spark, source_dir).dim_element
+    return warehouse.dim_element(_staging(spark, source_dir).cereal_data)
 
 
 def dim_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Country dimension."""
-    return _warehouse(spark, source_dir).dim_country
+    st = _staging(spark, source_dir)
+    return warehouse.dim_country(st.climate_indicator, st.greenhouse_gas, st.cereal_data, st.world_cities)
 
 
 def dim_cereals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cereal dimension."""
-    return _warehouse(spark, source_dir).dim_cereals
+    return warehouse.dim_cereals(_staging(spark, source_dir).cereal_data)
 
 
 def dim_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """Time dimension."""
-    return _warehouse(spark, source_dir).dim_time
+    st = _staging(spark, source_dir)
+    return warehouse.dim_time(st.climate_indicator, st.greenhouse_gas, st.cereal_data)
 
 
 def int_climate_indicator(spark: SparkSession, source_dir: str) -> DataFrame:
     """Climate rows of the indicator dimension."""
-    return _warehouse(spark, source_dir).int_climate_indicator
+    return warehouse.int_climate_indicator(_staging(spark, source_dir).climate_indicator)
 
 
 def int_greenhouse_gas(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gas rows of the indicator dimension."""
-    return _warehouse(spark, source_dir).int_greenhouse_gas
+    return warehouse.int_greenhouse_gas(_staging(spark, source_dir).greenhouse_gas)
 
 
 def dim_climate_gas(spark: SparkSession, source_dir: str) -> DataFrame:
     """Indicator dimension."""
-    return _warehouse(spark, source_dir).dim_climate_gas
+    st = _staging(spark, source_dir)
+    return warehouse.dim_climate_gas(warehouse.int_climate_indicator(st.climate_indicator),
+                                     warehouse.int_greenhouse_gas(st.greenhouse_gas))
 
 
 def int_fact_cereal_agg(spark: SparkSession, source_dir: str) -> DataFrame:
