@@ -95,8 +95,9 @@ def read_tar_members(spark: SparkSession, path: str, member_pattern: str | None
     paths = (spark.read.format("binaryFile").option("pathGlobFilter", "*.tar.gz")
              .load(path).select("path"))
     n_archives = paths.count()
-    # One archive per task: a gzip stream is read sequentially anyway.
-    paths = paths.repartition(max(1, n_archives), "path")
+    # One archive per task (round-robin, so no two archives share a task
+    # while another task idles): a gzip stream is read sequentially anyway.
+    paths = paths.repartition(max(1, n_archives))
     lines = paths.mapInPandas(_unpack(member_pattern), MEMBER_LINES_SCHEMA)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     return lines.repartition(n)

@@ -133,16 +133,11 @@ def append_to_jdbc(spark: SparkSession, folder: str, schema: StructType, url: st
 
     Rows are written in parallel by the executors (one connection per
     partition) in ``append`` mode, so what the table held before is kept.
-    Returns ``(file_path, rows_loaded)`` per file holding data rows, computed
-    from the same read that was appended.
+    Returns ``(file_path, rows_loaded)`` per file holding data rows, counted
+    from the same files (which the job does not change).
     """
     rows = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
-            .schema(schema).csv(folder)
-            .withColumn("__file", F.col("_metadata.file_path")))
-    rows = rows.persist()
-    try:
-        rows.drop("__file").write.mode("append").jdbc(url, table, properties=dict(properties or {}))
-        counts = rows.groupBy(F.col("__file").alias("file_path")).agg(F.count(F.lit(1)).alias("rows_loaded"))
-        return spark.createDataFrame(counts.collect(), "file_path string, rows_loaded bigint")
-    finally:
-        rows.unpersist()
+            .schema(schema).csv(folder))
+    rows.write.mode("append").jdbc(url, table, properties=dict(properties or {}))
+    return (rows.groupBy(F.col("_metadata.file_path").alias("file_path"))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("rows_loaded")))
