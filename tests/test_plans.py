@@ -44,3 +44,18 @@ def test_station_aggregates_combine_before_the_shuffle(spark, data_root):
     # every exchange is fed by a partial aggregate, so a hot station is combined map-side
     assert "partial_avg" in plan or "partial_sum" in plan
     assert "SortAggregate" not in plan
+
+
+def test_dimension_lookups_are_broadcast(spark, data_root):
+    plan = _plan(jobs.int_fact_cereal_agg(spark, os.path.join(data_root, "sf0.001")))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_fact_join_shuffles_each_side_once(spark, data_root):
+    from croplens.plans import warehouse
+
+    jobs.build_star_warehouse(spark, os.path.join(data_root, "sf0.001")).collect()
+    wh = warehouse.read_warehouse(spark)
+    plan = _plan(warehouse.fact_cereal_and_climate(wh.int_fact_cereal_agg, wh.int_fact_climate_agg))
+    # one hash exchange per partial fact serves both its de-duplication and the join
+    assert plan.count("Exchange hashpartitioning") == 2
