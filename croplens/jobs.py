@@ -43,6 +43,9 @@ def _warehouse(spark: SparkSession, source_dir: str) -> warehouse.Warehouse:
     Staging frames are persisted (memory, spilling to disk) because every
     dimension and fact reads them; dimensions are cached and size-checked
     before being broadcast. Lost cached blocks are recomputed from lineage.
+    Spark matches cached plans by their definition, so later jobs of the same
+    session reuse these caches; after the raw tables change, call
+    ``spark.catalog.clearCache()`` before running jobs again.
     """
     st = _staging(spark, source_dir)
     st = warehouse.Staging(*[getattr(st, f).persist() for f in

@@ -74,3 +74,21 @@ def test_guarded_corr(spark):
 def test_guarded_corr_constant_over_partitions_is_null(spark):
     df = spark.createDataFrame([(float(i), 1761.37) for i in range(30)], "x double, y double").repartition(3)
     assert df.agg(guarded_corr("x", "y")).first()[0] is None
+
+
+def test_climate_anomalies_window_skips_missing_years(spark):
+    import decimal
+
+    from croplens.plans.loading import STAGING_SCHEMAS
+    from croplens.plans.reports import climate_anomalies
+
+    rows = [(str(y), "Brazil", "Brazil", decimal.Decimal(v), "Precipitation", "Celcius")
+            for y, v in ((2000, 10), (2001, 20), (2005, 30))]
+    rows.append(("2001", "Brazil", "Vila", decimal.Decimal(99), "Precipitation", "Celcius"))
+    climate = spark.createDataFrame(rows, STAGING_SCHEMAS["climate_indicator"])
+    got = {r.year: r for r in climate_anomalies(climate, window_years=3).collect()}
+    assert set(got) == {2000, 2001, 2005}
+    assert got[2005].series_mean == pytest.approx(20.0) and got[2005].anomaly == pytest.approx(10.0)
+    # 2005's three-year window (2003-2005) holds only 2005 itself
+    assert got[2005].rolling_mean == pytest.approx(30.0)
+    assert got[2001].rolling_mean == pytest.approx(15.0)
