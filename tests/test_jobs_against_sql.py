@@ -93,9 +93,8 @@ def test_job_matches_sql(spark, data_root, name):
         assert _is_sorted(df.collect(), ORDERED[name])
 
 
-@pytest.mark.parametrize("name", ["clean_climate_indicator", "fact_cereal_and_climate", "coefficients",
-                                  "ingest_station_archive", "station_annual_totals", "crop_records_checks",
-                                  "grid_overall_mismatch", "station_conflicting_months"])
+# cereal_wide must fail on these rows: they repeat a series, which makes a duplicate pivot cell.
+@pytest.mark.parametrize("name", sorted(n for n in CASES if n != "cereal_wide"))
 def test_job_matches_sql_on_odd_rows(spark, data_root, name):
     source = os.path.join(data_root, "odd")
     assert_same_rows(getattr(jobs, name)(spark, source), CASES[name], source)
