@@ -399,6 +399,11 @@ def station_annual_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return precipitation.station_annual_totals(_stations(spark, source_dir))
 
 
+def station_monthly_normals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per station and calendar month: years reported and rainfall statistics."""
+    return precipitation.station_monthly_normals(_stations(spark, source_dir))
+
+
 def station_conflicting_months(spark: SparkSession, source_dir: str) -> DataFrame:
     """Station months reported with conflicting valid values."""
     return quality.station_conflicting_months(_stations(spark, source_dir))

@@ -135,18 +135,43 @@ def valid_station_records(stations: DataFrame) -> DataFrame:
     return stations.where((F.col("precipitation_value") != MISSING_PRECIP) & F.col("qc_flag").isNull())
 
 
+def station_monthly_values(stations: DataFrame) -> DataFrame:
+    """One value per station and month (tenths of mm): the mean of its valid, de-duplicated records.
+
+    Exact repeats (all parsed fields equal, wherever they were archived) count
+    once; a month reported by several sources takes the mean of their values.
+    """
+    valid = valid_station_records(stations).select(*STATION_FIELDS, "year").distinct()
+    return valid.groupBy("gcn_identifier", "year", "year_month").agg(
+        F.avg("precipitation_value").alias("monthly_value"))
+
+
+def station_monthly_normals(stations: DataFrame) -> DataFrame:
+    """Per station and calendar month: years reported and mean, smallest and largest rainfall (mm).
+
+    Built on :func:`station_monthly_values`, so repeats and multiple sources
+    are resolved the same way as for the annual totals.
+    """
+    monthly = station_monthly_values(stations).withColumn(
+        "month", F.substring("year_month", 5, 2).try_cast("int"))
+    mm = F.col("monthly_value") / F.lit(10.0)
+    return monthly.groupBy("gcn_identifier", "month").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_years"),
+        F.avg(mm).alias("mean_mm"),
+        F.min(mm).alias("min_mm"),
+        F.max(mm).alias("max_mm"))
+
+
 def station_annual_totals(stations: DataFrame) -> DataFrame:
     """Annual precipitation (mm) per station and year from valid monthly records.
 
     Exact repeats (all parsed fields equal, wherever they were archived) count
     once; a month reported by several sources takes the mean of their values.
     """
-    valid = valid_station_records(stations).select(*STATION_FIELDS, "year").distinct()
-    monthly = valid.groupBy("gcn_identifier", "year", "year_month").agg(
-        F.avg("precipitation_value").alias("__month"))
+    monthly = station_monthly_values(stations)
     return monthly.groupBy("gcn_identifier", "year").agg(
         F.count(F.lit(1)).cast("bigint").alias("months_reported"),
-        (F.sum("__month") / F.lit(10.0)).alias("total_mm"))
+        (F.sum("monthly_value") / F.lit(10.0)).alias("total_mm"))
 
 
 # ---------------------------------------------------------------------------
@@ -323,3 +348,18 @@ FROM (SELECT TRY_CAST(tok[1] AS DOUBLE) AS lon, TRY_CAST(tok[2] AS DOUBLE) AS la
       FROM ({GRID_PARSED_SQL}) p WHERE ok)
 GROUP BY lon, lat
 """
+
+
+STATION_MONTHLY_NORMALS_SQL = f"""
+WITH v AS (
+  SELECT DISTINCT gcn_identifier, station_name, longitude, latitude, elevation_meters, year_month,
+         precipitation_value, measurement_flag, qc_flag, source_flag, source_index, "year"
+  FROM ({STATION_RECORDS_SQL}) r
+  WHERE precipitation_value <> -9999 AND qc_flag IS NULL
+), m AS (
+  SELECT gcn_identifier, "year", year_month, avg(precipitation_value) / 10.0 AS mm FROM v GROUP BY ALL
+)
+SELECT gcn_identifier, CAST(substr(year_month, 5, 2) AS INTEGER) AS month, CAST(count(*) AS BIGINT) AS n_years,
+       avg(mm) AS mean_mm, min(mm) AS min_mm, max(mm) AS max_mm
+FROM m GROUP BY gcn_identifier, month
+"""

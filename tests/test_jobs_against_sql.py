@@ -63,6 +63,7 @@ CASES = {
     "station_year_coverage": precipitation.STATION_YEAR_COVERAGE_SQL,
     "ingest_station_archive": precipitation.INGEST_STATION_ARCHIVE_SQL,
     "station_annual_totals": precipitation.STATION_ANNUAL_TOTALS_SQL,
+    "station_monthly_normals": precipitation.STATION_MONTHLY_NORMALS_SQL,
     "station_stream_coverage": precipitation.STATION_STREAM_COVERAGE_SQL,
     "station_stream_ingest": precipitation.INGEST_STATION_ARCHIVE_SQL,
     "crop_records_checks": quality.CROP_RECORDS_CHECKS_SQL,
