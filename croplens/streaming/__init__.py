@@ -1,0 +1 @@
+"""Structured Streaming jobs over archive lines that arrive as new files."""
