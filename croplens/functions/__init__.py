@@ -5,7 +5,7 @@ functions, so it runs inside whole-stage code generation and never calls
 back into Python.
 """
 
-from croplens.functions.keys import md5_key
+from croplens.functions.keys import md5_key, md5_text
 from croplens.functions.numbers import (
     DECIMAL_MEASURE,
     guarded_corr,
@@ -28,6 +28,7 @@ __all__ = [
     "decode",
     "guarded_corr",
     "md5_key",
+    "md5_text",
     "regex_strip",
     "remove_spaces",
     "replace_values",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,3 +17,8 @@ def md5_key(col: Column | str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     return F.md5(c.cast("string"))
+
+
+def md5_text(text: str) -> str:
+    """The same key computed for one known text, as a literal a filter can push into a scan."""
+    return hashlib.md5(text.encode("utf-8")).hexdigest()

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from croplens.operators.aggregates import agg_count_distinct
-from croplens.operators.projection import filter_coordinates, filter_regex
+from croplens.operators.projection import filter_coordinates, filter_recent_years, filter_regex
 from croplens.operators.reshape import unpivot
 from croplens.operators.sets import sort_rows
 from croplens.sources.lines import (
@@ -106,8 +106,7 @@ def station_precip_recent(lines: DataFrame, prefixes: Sequence[str] = STATION_PR
     ``as_of_year=None`` uses the current year.
     """
     parsed = parse_station_lines(station_member_lines(lines, prefixes), station_name="nospace")
-    upper = F.year(F.current_date()) if as_of_year is None else F.lit(as_of_year)
-    kept = parsed.where(F.col("__ok") & F.col("year").between(upper - (n_years - 1), upper))
+    kept = filter_recent_years(parsed.where("__ok"), "year", as_of_year, n_years)
     return kept.select(*STATION_FIELDS, "year")
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from croplens.functions.numbers import guarded_corr
 from croplens.operators.aggregates import corr_row
 from croplens.operators.joins import join_star_using
+from croplens.operators.projection import project_rename
 from croplens.operators.reshape import pivot_conditional_max
 from croplens.operators.sets import sort_rows
 from croplens.plans.cleaning import CLEAN_CLIMATE_INDICATOR_SQL
@@ -120,7 +121,7 @@ def correlations(wh: Warehouse, sort: bool = True) -> DataFrame:
     specs = ([(col, "cereal_name", name, "cereal_measure_value") for name, col in CROPS.items()]
              + [(col, "indicator_name", name, "climate_gas_indicator_value") for name, col in GASES.items()])
     panel = pivot_conditional_max(rows, ["data_year", "country_name"], specs)
-    panel = panel.withColumnsRenamed({"data_year": "year", "country_name": "country"})
+    panel = project_rename(panel, {"data_year": "year", "country_name": "country"})
     return sort_rows(panel, ["year", "country"]) if sort else panel
 
 

@@ -24,12 +24,13 @@ from dataclasses import dataclass, fields, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from croplens.functions.keys import md5_key
+from croplens.functions.keys import md5_key, md5_text
 from croplens.functions.numbers import round_to_long
 from croplens.functions.text import decode
 from croplens.operators.joins import join_key_lookup, join_left_enrich, rows_at_most
-from croplens.operators.projection import filter_columns_equal
-from croplens.operators.sets import union_by_name, union_distinct
+from croplens.operators.aggregates import distinct_rows
+from croplens.operators.projection import filter_columns_equal, filter_equals
+from croplens.operators.sets import union_all, union_by_name, union_distinct
 from croplens.plans import cleaning
 from croplens.sources.sinks import create_schemas, write_table
 
@@ -238,7 +239,7 @@ def int_fact_climate_agg(gas: DataFrame, climate: DataFrame, d_country: DataFram
     cols = ["country_id", "time_id", "indicator_id", "measure_value"]
     gas_set = gas_keyed.select(*cols).distinct()
     climate_set = climate_keyed.select(*cols).distinct()
-    return gas_set.union(climate_set).withColumnRenamed("measure_value", "climate_gas_indicator_value")
+    return union_all([gas_set, climate_set]).withColumnRenamed("measure_value", "climate_gas_indicator_value")
 
 
 def fact_cereal_and_climate(cereal_fact: DataFrame, climate_fact: DataFrame) -> DataFrame:
@@ -250,10 +251,10 @@ def fact_cereal_and_climate(cereal_fact: DataFrame, climate_fact: DataFrame) ->
     without a partner stay once with NULL indicator columns; indicator-only
     country-years vanish.
     """
-    left = _clustered(cereal_fact).distinct()
+    left = distinct_rows(_clustered(cereal_fact))
     # Rename the right keys: both facts may carry key columns of the same
     # dimension lineage, which would make the join condition ambiguous.
-    right = _clustered(climate_fact).distinct().select(
+    right = distinct_rows(_clustered(climate_fact)).select(
         F.col("country_id").alias("__r_country"), F.col("time_id").alias("__r_time"),
         "indicator_id", "climate_gas_indicator_value")
     cond = (F.col("country_id") == F.col("__r_country")) & (F.col("time_id") == F.col("__r_time"))
@@ -371,10 +372,7 @@ def build_star_warehouse(spark: SparkSession, cities: DataFrame, crops: DataFram
     counts = [written[n].agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
               .select(F.lit(f"{table_schema(n)}.{n}").alias("table_name"), "rows")
               for n in names]
-    report = counts[0]
-    for c in counts[1:]:
-        report = report.union(c)
-    return wh, report
+    return wh, union_all(counts)
 
 
 def read_warehouse(spark: SparkSession) -> Warehouse:
@@ -398,9 +396,9 @@ def fact_spot_check(wh: Warehouse, year: str = "2018", element: str = "Productio
     The cell is selected by the hashes of its four names, so the filter reaches
     the fact scan as plain equalities.
     """
-    f = wh.fact_cereal_and_climate.where(
-        (F.col("time_id") == F.md5(F.lit(year))) & (F.col("element_id") == F.md5(F.lit(element)))
-        & (F.col("cereal_id") == F.md5(F.lit(cereal))) & (F.col("country_id") == F.md5(F.lit(country))))
+    f = filter_equals(wh.fact_cereal_and_climate, {
+        "time_id": md5_text(year), "element_id": md5_text(element),
+        "cereal_id": md5_text(cereal), "country_id": md5_text(country)})
     de = wh.dim_element.select("element_id", "element_name", F.col("unit").alias("element_unit"))
     dg = wh.dim_climate_gas.select("indicator_id", "indicator_name", "indicator_abbrev",
                                    F.col("unit").alias("indicator_unit"))
@@ -454,10 +452,7 @@ def key_integrity(wh: Warehouse) -> DataFrame:
             f"stack({len(cols)}, " + ", ".join(f"'{c}', `{c}`" for c in cols) + ") AS (column_name, violations)")
         parts.append(stacked.select(F.lit("foreign").alias("kind"), F.lit(table).alias("table_name"),
                                     "column_name", F.col("violations").cast("bigint").alias("violations")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.union(p)
-    return out
+    return union_all(parts)
 
 
 # ---------------------------------------------------------------------------

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from croplens.operators.projection import filter_recent_years
 from croplens.plans.precipitation import AS_OF_YEAR, RECENT_YEARS, STATION_PREFIXES, split_station_lines
 from croplens.sources.lines import STATION_FIELDS, parse_station_lines, station_member_lines
 
@@ -87,7 +88,7 @@ def station_stream_coverage(spark: SparkSession, source: str, pairs: StreamPaths
     """
     lines = read_line_stream(spark, source)
     parsed = parse_station_lines(station_member_lines(lines, prefixes), station_name="nospace")
-    recent = parsed.where(F.col("__ok") & F.col("year").between(as_of_year - (n_years - 1), as_of_year))
+    recent = filter_recent_years(parsed.where("__ok"), "year", as_of_year, n_years)
     new_pairs = recent.select("gcn_identifier", "year").dropDuplicates(["gcn_identifier", "year"])
     _run(new_pairs, pairs)
     seen = spark.read.schema(new_pairs.schema).parquet(pairs.output)

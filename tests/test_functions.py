@@ -25,6 +25,13 @@ def test_md5_key_known_answers(spark):
     assert got[4] != got[3]
 
 
+def test_md5_text_agrees_with_md5_key(spark):
+    from croplens.functions import md5_text
+    texts = ["2018", "MtCO₂e", "Rice, paddy", ""]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(md5_key("t")).collect()] == [md5_text(t) for t in texts]
+
+
 def test_md5_key_of_integer_hashes_its_text(spark):
     df = spark.createDataFrame([(2018,)], "y int")
     assert df.select(md5_key("y")).first()[0] == "84ddfb34126fc3a48ee38d7044e87276"
