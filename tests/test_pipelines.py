@@ -75,3 +75,43 @@ def test_climate_text_files_to_staging(spark):
         ("2002", "Brazil", False, "Precipitation", "Celcius"), ("2002", "Porto, Sul", False, "Precipitation", "Celcius")]
     assert {r.country for r in rows} == {"Brazil"}
     assert rows[0].measure_value == decimal.Decimal("900.500000")
+
+
+def test_world_bank_long_reads_markers_and_skips_footers(spark):
+    from croplens.plans.cleaning import world_bank_long
+
+    # made-up export rows for the test, with the export's own footer lines
+    wide = spark.createDataFrame([
+        ("Cereal production", "AGR.CRP.CERL.MT", "Brazil", "BRA", "..", "12.5"),
+        ("Cereal production", "AGR.CRP.CERL.MT", "Korea, Rep.", "KOR", "7", ""),
+        ("Rainfall", "AGR.RAIN.MM", "Brazil", "BRA", "1", "2"),
+        (None, None, None, None, None, None),
+        ("Data from database: made-up", None, None, None, None, None),
+    ], "series_name string, series_code string, country_name string, country_code string, "
+       "yr1990 string, yr2000 string")
+    rows = [tuple(r) for r in world_bank_long(wide, countries=None).collect()]
+    assert rows == [("Brazil", 1990, None, "cereal_prod_tons"),
+                    ("Brazil", 2000, decimal.Decimal("12.500000"), "cereal_prod_tons"),
+                    ("Korea, Rep.", 1990, decimal.Decimal("7.000000"), "cereal_prod_tons"),
+                    ("Korea, Rep.", 2000, None, "cereal_prod_tons")]
+    assert world_bank_long(wide).count() == 2
+
+
+def test_weather_wide_fails_on_a_repeated_location(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    from croplens.plans.cleaning import weather_wide
+
+    co2 = spark.createDataFrame([("Brazil", "BRA", 2001, 1.0)], "entity string, code string, year bigint, "
+                                "annual_co2_emissions double")
+    lines = spark.createDataFrame([
+        ("tas_x_BRA.csv", 1, "made-up title"), ("tas_x_BRA.csv", 2, ",Brazil,Vila,Vila"),
+        ("tas_x_BRA.csv", 3, "2001,25.0,1.0,2.0")], "file_name string, line_no bigint, line string")
+    with pytest.raises(PySparkException):
+        weather_wide(co2, lines).collect()
+    ok_lines = lines.where("line_no < 2").union(spark.createDataFrame(
+        [("tas_x_BRA.csv", 2, ",Brazil,Vila"), ("tas_x_BRA.csv", 3, "2001,25.0,1.0")], lines.schema))
+    got = {(r.location, r.year): (r.annual_c02_emissions, r.mean_temperature_tons)
+           for r in weather_wide(co2, ok_lines).collect()}
+    assert got == {("Brazil", 2001): (1.0, 25.0), ("Vila", 2001): (None, 1.0)}
