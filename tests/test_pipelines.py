@@ -115,3 +115,23 @@ def test_weather_wide_fails_on_a_repeated_location(spark):
     got = {(r.location, r.year): (r.annual_c02_emissions, r.mean_temperature_tons)
            for r in weather_wide(co2, ok_lines).collect()}
     assert got == {("Brazil", 2001): (1.0, 25.0), ("Vila", 2001): (None, 1.0)}
+
+
+def test_crop_checks_by_hand(spark):
+    from croplens.plans.quality import crop_records_check_counts, crop_records_flagged
+
+    cols = ("domain_code string, domain string, area_code_fao bigint, area string, element_code bigint, "
+            "element string, item_code_fao bigint, item string, year_code bigint, year bigint, unit string, "
+            "value double, flag string, flag_description string")
+
+    def row(year, unit, value, element="Production", code=5510):
+        return ("CRP", "Crops", 21, "Brazil", code, element, 44, "Barley", year, year, unit, value, None, None)
+
+    rows = [row(2001, "tonnes", 1.0), row(2001, "tonnes", 1.0), row(2001, "tonnes", 1.0),  # one row, three times
+            row(2002, "tonnes", 2.0), row(2002, "tonnes", 3.0),                          # one key, two rows
+            row(2003, "tonnes", None),                                                   # missing value
+            row(2004, "t", 4.0)]                                                         # other unit, same element
+    flagged = crop_records_flagged(spark.createDataFrame(rows, cols))
+    counts = {r.check_name: r.rows for r in crop_records_check_counts(flagged).collect()}
+    assert counts == {"repeated_row": 2, "conflicting_key": 2, "null_value": 1, "unexpected_unit": 1,
+                      "mixed_unit_element": 7}
