@@ -104,3 +104,21 @@ def test_element_with_two_units_duplicates_its_key(spark):
     dim = warehouse.dim_element(df).collect()
     assert len(dim) == 2 and dim[0].element_id == dim[1].element_id
     assert {r.unit: r.unit_descr for r in dim} == {"hg/ha": "hectogram per hectar", "1000 ha": None}
+
+
+def test_sector_panel_uses_one_sector(spark):
+    cereal = [("21", "Brazil", "5510", "Production", "1", "Wheat", "2016", "tonnes", decimal.Decimal(5))]
+    gas = [("Brazil", "Agriculture", "CO2", "MtCO₂e", "2016", decimal.Decimal(3)),
+           ("Brazil", "Energy", "CO2", "MtCO₂e", "2016", decimal.Decimal(9))]
+    st = warehouse.Staging(
+        cereal_data=spark.createDataFrame(cereal, STAGING_SCHEMAS["cereal_data"]),
+        greenhouse_gas=spark.createDataFrame(gas, STAGING_SCHEMAS["greenhouse_gas"]),
+        climate_indicator=spark.createDataFrame([], STAGING_SCHEMAS["climate_indicator"]),
+        world_cities=spark.createDataFrame([], STAGING_SCHEMAS["world_cities"]),
+    )
+    wh = warehouse.assemble(st)
+    mixed = reports.correlations(wh).first()
+    one = reports.gas_panel_by_sector(wh, "Agriculture").first()
+    assert (mixed.wheat, float(mixed.carbon_dioxide)) == (5, 9.0)
+    assert (one.wheat, float(one.carbon_dioxide)) == (5, 3.0)
+    assert reports.gas_panel_by_sector(wh, "Waste").count() == 0
