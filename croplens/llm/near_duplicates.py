@@ -7,9 +7,11 @@ reaches a percentage. No link is missed:
    Documents meet in a group for each such shingle. Shingles that occur in many
    texts come last in the order, so groups stay small.
 2. Each group is searched with a signature tree
-   (:mod:`croplens.llm.signature_tree`), which yields its connected documents
-   rather than all its pairs.
-3. Connections of all groups make up components.
+   (:mod:`croplens.llm.signature_tree`) over small bitmaps of the sets, which
+   rules out nearly all pairs that are not similar. What it cannot rule out is
+   connected; every document then belongs to one component at most.
+3. Each component is searched again, now with the sets themselves, and yields its
+   connected documents rather than all its pairs.
 
 Equal sets are one entry throughout, however many copies there are. Groups above
 ``GROUP_ROWS`` entries are searched in blocks, every two of which meet in one task.
@@ -21,7 +23,7 @@ Rows that share an id are equal to the operator; rows without id get no componen
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from croplens.llm.components import connected
-from croplens.llm.signature_tree import SignatureTree
+from croplens.llm.signature_tree import SignatureTree, bitmap
 from croplens.llm.storage import written
 from croplens.llm.words import distinct, mix, shingle_sets
 
@@ -41,7 +43,7 @@ COMMON_COUNT = 4
 # The most frequent ones are put last in the order; how many does not affect the result.
 COMMON_SHINGLES = 1 << 19
 
-_SET_SCHEMA = "doc_id long, n_shingles long, entry long"
+_SET_SCHEMA = "doc_id long, n_shingles long, entry long, bitmap binary"
 
 
 def _entry(shingles: np.ndarray) -> int:
@@ -56,9 +58,11 @@ def _signed(values: np.ndarray) -> pa.Array:
 def _describe_sets(size: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [(len(s), _entry(s) if len(s) else None) for s in shingle_sets((t.as_py() for t in batch[1]), size)]
-            yield pa.record_batch([batch[0], pa.array([n for n, _ in sets], pa.int64()),
-                                   pa.array([e for _, e in sets], pa.int64())], ["doc_id", "n_shingles", "entry"])
+            sets = [(len(s), _entry(s), bitmap(s)) if len(s) else (0, None, None)
+                    for s in shingle_sets((t.as_py() for t in batch[1]), size)]
+            counts, entries, bitmaps = zip(*sets, strict=True) if sets else ((), (), ())
+            yield pa.record_batch([batch[0], pa.array(counts, pa.int64()), pa.array(entries, pa.int64()),
+                                   pa.array(bitmaps, pa.binary())], ["doc_id", "n_shingles", "entry", "bitmap"])
 
     return describe
 
@@ -167,45 +171,57 @@ def _with_last(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, pa.Rec
         yield True, held
 
 
-def _spread_sets(size: int):
-    """One row (group, block, other, member, shingles) for each place where a text's set is compared."""
+def _with_sets(size: int):
+    """Rows (group, block, other, member, shingles) from rows that have the text instead."""
 
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, shingles in enumerate(shingle_sets((t.as_py() for t in batch["text"]), size)):
-                places = batch["places"][i].values
-                yield pa.record_batch([
-                    *places.flatten(), pa.array([batch["doc_id"][i].as_py()] * len(places), pa.int64()),
-                    pa.array([shingles.tobytes()] * len(places), pa.binary())],
-                    ["group", "block", "other", "member", "shingles"])
+            sets = [s.tobytes() for s in shingle_sets((t.as_py() for t in batch["text"]), size)]
+            yield pa.record_batch([*batch.columns[:4], pa.array(sets, pa.binary())],
+                                  ["group", "block", "other", "member", "shingles"])
+
+    return replace
+
+
+def _possible(percent: int, members: list[tuple[int, bytes]]) -> list[int]:
+    """Groups of members (size, bitmap) that may be similar."""
+    return SignatureTree([n for n, _ in members], [bits for _, bits in members], percent).groups()
+
+
+def _similar(percent: int, members: list[tuple[bytes]]) -> list[int]:
+    """Groups of members (shingles) that are similar."""
+    sets = [np.frombuffer(data, dtype=np.uint64) for data, in members]
+
+    def similar(a: int, b: int) -> bool:
+        union = len(distinct(np.concatenate([sets[a], sets[b]])))
+        return 100 * (len(sets[a]) + len(sets[b]) - union) >= percent * union
 
-    return spread
+    return SignatureTree([len(s) for s in sets], [bitmap(s) for s in sets], percent, similar).groups()
 
 
-def _links(percent: int):
+def _links(percent: int, connect: Callable[[int, list], list[int]]):
     """Links (high, low) between connected members, from rows sorted by group and blocks."""
 
-    def link(members: list[int], sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
-        order = sorted(range(len(members)), key=members.__getitem__)
-        order = [i for k, i in enumerate(order) if not k or members[i] != members[order[k - 1]]]
-        if len(order) > 1:
-            for i, first in zip(order, SignatureTree([sets[i] for i in order], percent).groups(), strict=True):
-                if members[i] != members[order[first]]:
-                    yield members[i], members[order[first]]
+    def link(held: dict[int, tuple]) -> Iterator[tuple[int, int]]:
+        members = sorted(held)
+        if len(members) > 1:
+            for member, first in zip(members, connect(percent, [held[m] for m in members]), strict=True):
+                if member != members[first]:
+                    yield member, members[first]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, members, sets = None, [], []
+        place, held = None, {}
         for batch in batches:
             found = []
-            places = list(zip(*(batch[i].to_pylist() for i in range(3)), strict=True))
-            for place, member, data in zip(places, batch[3].to_pylist(), batch[4], strict=True):
-                if place != group:
-                    found += link(members, sets)
-                    group, members, sets = place, [], []
-                members.append(member)
-                sets.append(np.frombuffer(data.as_py(), dtype=np.uint64))
+            columns = [column.to_pylist() for column in batch.columns]
+            for here, member, about in zip(zip(*columns[:3], strict=True), columns[3], zip(*columns[4:], strict=True),
+                                           strict=True):
+                if here != place:
+                    found += link(held)
+                    place, held = here, {}
+                held[member] = about
             yield _link_batch(found)
-        yield _link_batch(list(link(members, sets)))
+        yield _link_batch(list(link(held)))
 
     return search
 
@@ -214,6 +230,22 @@ def _link_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.record_batch([pa.array([link[i] for link in links], pa.int64()) for i in (0, 1)], ["high", "low"])
 
 
+def _in_blocks(groups: DataFrame) -> DataFrame:
+    """Rows (group, member) with the two blocks of the group that meet; a small group has one, which meets itself."""
+    blocks = groups.groupBy("group").agg(F.ceil(F.count("*") / GROUP_ROWS).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("member"), F.col("blocks")).cast("int")
+    return groups.join(blocks, "group").select("group", "member", own.alias("own"), F.explode(
+        F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with")).select(
+        "group", F.least("own", "with").alias("block"), F.greatest("own", "with").alias("other"), "member")
+
+
+def _connect(rows: DataFrame, percent: int, connect: Callable[[int, list], list[int]]) -> DataFrame:
+    """Components over the links that ``connect`` finds in each group and pair of blocks."""
+    place = ["group", "block", "other"]
+    return connected(rows.repartition(*place).sortWithinPartitions(*place).mapInArrow(
+        _links(percent, connect), "high long, low long"))
+
+
 def find_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 80,
                          doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id.
@@ -223,30 +255,27 @@ def find_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: in
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
     sets = written(texts.mapInArrow(_describe_sets(shingle_words), _SET_SCHEMA), "shingle-sets")
-    firsts = sets.where("entry is not null and doc_id is not null").groupBy("entry").agg(F.min("doc_id").alias("first"))
+    entries = sets.where("entry is not null and doc_id is not null").groupBy("entry").agg(
+        F.min("doc_id").alias("member"))
 
     common = _common_shingles(texts, shingle_words)
-    rows = texts.select("text").mapInArrow(
+    firsts = texts.select("text").mapInArrow(
         _first_shingles(shingle_words, percent, common), "shingle long, entry long, n int")
-    groups = written(
-        rows.repartition("shingle").sortWithinPartitions("shingle", "n", "entry")
-        .mapInArrow(_meetings(percent), "group long, entry long").distinct(), "groups")
-
-    # Blocks of a group; small groups have one, which meets itself.
-    blocks = groups.groupBy("group").agg(F.ceil(F.count("*") / GROUP_ROWS).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("entry"), F.col("blocks")).cast("int")
-    placed = groups.join(blocks, "group").select("entry", "group", own.alias("own"), F.explode(
-        F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    places = placed.groupBy("entry").agg(F.collect_list(F.struct(
-        "group", F.least("own", "other").alias("block"), F.greatest("own", "other").alias("other"))).alias("places"))
-    wanted = firsts.join(places, "entry").select(F.col("first").alias("doc_id"), "places")
-    links = texts.join(wanted, "doc_id").select("doc_id", "text", "places").mapInArrow(
-        _spread_sets(shingle_words), "group long, block int, other int, member long, shingles binary") \
-        .repartition("group", "block", "other").sortWithinPartitions("group", "block", "other") \
-        .mapInArrow(_links(percent), "high long, low long")
-
-    smallest = firsts.join(connected(links).withColumnRenamed("high", "first"), "first", "left").select(
-        "entry", F.coalesce("low", "first").alias("component_id"))
+    groups = firsts.repartition("shingle").sortWithinPartitions("shingle", "n", "entry").mapInArrow(
+        _meetings(percent), "group long, entry long").distinct()
+    meetings = written(groups.join(entries, "entry").select("group", "member"), "groups")
+
+    about = sets.select(F.col("doc_id").alias("member"), "n_shingles", "bitmap")
+    possible = _connect(_in_blocks(meetings).join(about, "member").select(
+        "group", "block", "other", "member", "n_shingles", "bitmap"), percent, _possible)
+    candidates = possible.select(F.col("low").alias("group"), F.col("high").alias("member")).union(
+        possible.select("low", "low").distinct())
+    links = _connect(texts.join(_in_blocks(candidates).withColumnRenamed("member", "doc_id"), "doc_id").select(
+        "group", "block", "other", "doc_id", "text").mapInArrow(
+        _with_sets(shingle_words), "group long, block int, other int, member long, shingles binary"), percent, _similar)
+
+    smallest = entries.join(links.withColumnRenamed("high", "member"), "member", "left").select(
+        "entry", F.coalesce("low", "member").alias("component_id"))
     return sets.join(smallest, "entry", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 

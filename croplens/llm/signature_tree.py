@@ -1,4 +1,4 @@
-"""Linking sets of a group whose Jaccard similarity reaches a limit, with a signature tree.
+"""Finding sets of a group whose Jaccard similarity can reach a limit, with a signature tree.
 
 A leaf holds one set's token bitmap and size, an inner node the union of its
 children's bitmaps and their range of sizes. Two nodes are compared only where
@@ -9,26 +9,26 @@ exactly, so the groups are those of a comparison of all pairs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
-from croplens.llm.words import distinct
-
-BITMAP_BITS = 4096
 FAN_OUT = 4
 
 
-def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    """Whether 100 * intersection >= percent * union, for sorted distinct values."""
-    union = len(distinct(np.concatenate([a, b])))
-    return 100 * (len(a) + len(b) - union) >= percent * union
+def bitmap(values: np.ndarray) -> bytes:
+    """Which remainders occur among the values, modulo a power of two of at least their number."""
+    width = max(64, 1 << (len(values) - 1).bit_length())
+    bits = np.zeros(width, dtype=bool)
+    bits[values & np.uint64(width - 1)] = True
+    return np.packbits(bits).tobytes()
 
 
-def _bitmap(values: np.ndarray) -> int:
-    bits = np.zeros(BITMAP_BITS, dtype=bool)
-    bits[values & np.uint64(BITMAP_BITS - 1)] = True
-    return int.from_bytes(np.packbits(bits).tobytes())
+def _folded(data: bytes, width: int) -> int:
+    """The bitmap as a number, reduced to a smaller width in bytes."""
+    parts = np.frombuffer(data, dtype=np.uint8).reshape(-1, width)
+    return int.from_bytes(np.bitwise_or.reduce(parts, axis=0).tobytes())
 
 
 @dataclass
@@ -45,16 +45,18 @@ class _Node:
 
 
 class SignatureTree:
-    """Tree over sorted distinct token hashes, one array per set."""
+    """Tree over sets given by size and bitmap; ``similar`` decides on pairs that these do not rule out."""
 
-    def __init__(self, sets: list[np.ndarray], percent: int) -> None:
-        self.sets, self.percent = sets, percent
-        self.parent = list(range(len(sets)))
+    def __init__(self, sizes: list[int], bitmaps: list[bytes], percent: int,
+                 similar: Callable[[int, int], bool] = lambda a, b: True) -> None:
+        self.percent, self.similar = percent, similar
+        self.parent = list(range(len(sizes)))
+        width = min(map(len, bitmaps))
         nodes = []
-        # Sets with the same smallest hashes are probably alike; side by side they keep unions small.
-        for i in sorted(range(len(sets)), key=lambda i: sets[i][:2].tolist()):
-            bits = _bitmap(sets[i])
-            nodes.append(_Node(bits, bits.bit_count(), len(sets[i]), len(sets[i]), [], i, True))
+        # Sets with the same first bits are probably alike; side by side they keep unions small.
+        for i in sorted(range(len(sizes)), key=bitmaps.__getitem__):
+            bits = _folded(bitmaps[i], width)
+            nodes.append(_Node(bits, bits.bit_count(), sizes[i], sizes[i], [], i, True))
         while len(nodes) > 1:
             nodes = [self._above(nodes[i : i + FAN_OUT]) for i in range(0, len(nodes), FAN_OUT)]
         self.root = nodes[0]
@@ -87,7 +89,7 @@ class SignatureTree:
             if a.joined and b.joined and self._find(a.leaf) == self._find(b.leaf) or self._hopeless(a, b):
                 continue
             if not a.below and not b.below:
-                if similar(self.sets[a.leaf], self.sets[b.leaf], self.percent):
+                if self.similar(a.leaf, b.leaf):
                     first, second = sorted((self._find(a.leaf), self._find(b.leaf)))
                     self.parent[second] = first
             elif len(a.below) >= len(b.below):
@@ -97,12 +99,14 @@ class SignatureTree:
 
     def _within(self, node: _Node) -> None:
         for i, child in enumerate(node.below):
-            self._within(child)
+            if child.below:
+                self._within(child)
             for other in node.below[:i]:
                 self._cross(other, child)
         node.joined = all(c.joined and self._find(c.leaf) == self._find(node.leaf) for c in node.below)
 
     def groups(self) -> list[int]:
         """For each set, the first set that it is connected to, itself included."""
-        self._within(self.root)
-        return [self._find(i) for i in range(len(self.sets))]
+        if self.root.below:
+            self._within(self.root)
+        return [self._find(i) for i in range(len(self.parent))]
