@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 # Entries remembered per Python worker: prefixes with their last token, and words with their ids.
-REMEMBERED_PREFIXES = 500_000
-REMEMBERED_WORDS = 900_000
+REMEMBERED_PREFIXES = 250_000
+REMEMBERED_WORDS = 450_000
 
 
 class PrefixEncoder:

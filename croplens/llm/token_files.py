@@ -34,7 +34,7 @@ from croplens.llm.storage import written
 # Ids per block, except where one document has more.
 BLOCK_IDS = 1 << 19
 # Words remembered per Python worker with their ids.
-REMEMBERED_WORDS = 1_200_000
+REMEMBERED_WORDS = 800_000
 
 _IDS_SCHEMA = "part int, block int, part_start long, doc_ids array<long>, counts array<int>, ids binary"
 _BLOCK_SCHEMA = ("part int, block int, part_start long, doc_ids array<long>, counts array<int>, "
