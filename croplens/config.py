@@ -12,6 +12,8 @@ filesystem settings are honoured:
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import SparkSession
 
 PUBLISH_DIR_CONF = "croplens.publish.dir"
@@ -22,8 +24,16 @@ def _strip_slash(path: str) -> str:
 
 
 def warehouse_root(spark: SparkSession) -> str:
-    """Root folder of warehouse tables, from ``spark.sql.warehouse.dir``."""
-    return _strip_slash(spark.conf.get("spark.sql.warehouse.dir"))
+    """Root folder of warehouse tables, from ``spark.sql.warehouse.dir``.
+
+    Where that is unset Spark names a folder of the driver's working directory,
+    which other machines do not see; only a local session may use it.
+    """
+    root = _strip_slash(spark.conf.get("spark.sql.warehouse.dir"))
+    default = f"{os.getcwd()}/spark-warehouse"
+    if root.removeprefix("file://").removeprefix("file:") == default and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("spark.sql.warehouse.dir is not set; point it at a folder that all machines share")
+    return root
 
 
 def checkpoint_root(spark: SparkSession) -> str:

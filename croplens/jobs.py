@@ -12,6 +12,7 @@ Output locations come from the session: tables under
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,19 +39,8 @@ def _staging(spark: SparkSession, source_dir: str) -> warehouse.Staging:
 
 
 def _warehouse(spark: SparkSession, source_dir: str) -> warehouse.Warehouse:
-    """The warehouse derived from the raw tables without writing it.
-
-    Staging frames are persisted (memory, spilling to disk) because every
-    dimension and fact reads them; dimensions are cached and size-checked
-    before being broadcast. Lost cached blocks are recomputed from lineage.
-    Spark matches cached plans by their definition, so later jobs of the same
-    session reuse these caches; after the raw tables change, call
-    ``spark.catalog.clearCache()`` before running jobs again.
-    """
-    st = _staging(spark, source_dir)
-    st = warehouse.Staging(*[getattr(st, f).persist() for f in
-                             ("cereal_data", "greenhouse_gas", "climate_indicator", "world_cities")])
-    return warehouse.assemble(st)
+    """The warehouse derived from the raw tables without writing it; each job reads them as they are."""
+    return warehouse.assemble(_staging(spark, source_dir))
 
 
 def _source_key(source_dir: str) -> str:
@@ -85,14 +75,19 @@ def clean_climate_indicator(spark: SparkSession, source_dir: str) -> DataFrame:
     return write_table(df, warehouse.STAGING_SCHEMA, "climate_indicator")
 
 
+def _publish_folder(spark: SparkSession) -> str:
+    """A folder of its own for each run, so that runs at the same time do not mix."""
+    return f"{publish_root(spark)}/{uuid.uuid4().hex}"
+
+
 def publish_clean_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the four clean datasets as headed CSV under the publish folder; one status row each."""
-    return publish_datasets(spark, staging_builders(_staging(spark, source_dir)), publish_root(spark))
+    return publish_datasets(spark, staging_builders(_staging(spark, source_dir)), _publish_folder(spark))
 
 
 def load_staging_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the clean datasets, then load the CSV files by position into typed staging tables."""
-    base = publish_root(spark)
+    base = _publish_folder(spark)
     status = publish_datasets(spark, staging_builders(_staging(spark, source_dir)), base)
     failed = [r["dataset"] for r in status.where(F.col("status") != "ok").select("dataset").collect()]
     if failed:
@@ -106,11 +101,15 @@ def load_staging_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_star_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write all 14 warehouse tables from the raw inputs and register the views; report row counts."""
+    return _build(spark, source_dir)[1]
+
+
+def _build(spark: SparkSession, source_dir: str) -> tuple[warehouse.Warehouse, DataFrame]:
     wh, report = warehouse.build_star_warehouse(
         spark, _read(spark, source_dir, T.CITY_ROSTER), _read(spark, source_dir, T.CROP_RECORDS),
         _read(spark, source_dir, T.EMISSION_HISTORY), _read(spark, source_dir, T.CLIMATE_FILE_LINES))
     register_views(wh)
-    return report
+    return wh, report
 
 
 def register_views(wh: warehouse.Warehouse) -> None:
@@ -133,8 +132,8 @@ def register_views(wh: warehouse.Warehouse) -> None:
 
 def crop_gas_coefficients_end_to_end(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw inputs -> staging -> warehouse -> views -> the crop-by-gas correlation matrix."""
-    build_star_warehouse(spark, source_dir).collect()
-    return spark.table("coefficients")
+    wh, _ = _build(spark, source_dir)
+    return reports.coefficients(reports.correlations(wh, sort=False))
 
 
 def dim_element(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -369,7 +368,7 @@ def ingest_grid_archive(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the gridded archive as a typed table partitioned by year, rejects to quarantine."""
     ok, bad = precipitation.split_grid_lines(_read(spark, source_dir, T.GRID_LINES))
     write_table(bad, QUALITY_SCHEMA, "grid_lines_rejected")
-    return write_table(ok, LANDING_SCHEMA, "grid_cells", partition_by=["year"]).select(*ok.columns)
+    return write_table(ok.hint("rebalance", "year"), LANDING_SCHEMA, "grid_cells", partition_by=["year"]).select(*ok.columns)
 
 
 def station_precip_recent(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -391,7 +390,7 @@ def ingest_station_archive(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land every station line as a typed table partitioned by year, malformed lines to quarantine."""
     ok, bad = precipitation.split_station_lines(_read(spark, source_dir, T.STATION_LINES))
     write_table(bad, QUALITY_SCHEMA, "station_lines_malformed")
-    return write_table(ok, LANDING_SCHEMA, "station_records", partition_by=["year"]).select(*ok.columns)
+    return write_table(ok.hint("rebalance", "year"), LANDING_SCHEMA, "station_records", partition_by=["year"]).select(*ok.columns)
 
 
 def station_annual_totals(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@ aggregates, set operations and sorting."""
 
 from croplens.operators.aggregates import agg_count_distinct, agg_sum, corr_row, distinct_rows
 from croplens.operators.joins import (
-    checked_broadcast,
     join_fact_to_fact,
     join_inner,
     join_key_lookup,
@@ -26,7 +25,7 @@ from croplens.operators.reshape import pivot_conditional_max, pivot_strict, unpi
 from croplens.operators.sets import sort_rows, union_all, union_by_name, union_distinct
 
 __all__ = [
-    "agg_count_distinct", "agg_sum", "checked_broadcast", "corr_row", "distinct_rows",
+    "agg_count_distinct", "agg_sum", "corr_row", "distinct_rows",
     "filter_columns_equal", "filter_coordinates", "filter_equals", "filter_in_list",
     "filter_recent_years", "filter_regex", "join_fact_to_fact", "join_inner", "join_key_lookup",
     "join_left_enrich", "join_star_using", "normalize_column_names", "pivot_conditional_max",

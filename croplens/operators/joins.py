@@ -1,10 +1,9 @@
 """Equi-joins of the warehouse: enrichment, key lookups and star joins.
 
 Dimension tables here are bounded by the number of distinct names (countries,
-years, crops, elements, indicators), not by the fact volume. Still, a
-broadcast is only requested behind a row-count check (:func:`checked_broadcast`);
-otherwise Spark's own size-based planning and adaptive execution decide, and
-both fall back to a sort-merge join when the side turns out large.
+years, crops, elements, indicators), not by the fact volume. No join is forced:
+Spark broadcasts a side whose size in bytes allows it, also when that shows only
+at run time, and otherwise shuffles both and splits skewed keys.
 """
 
 from __future__ import annotations
@@ -14,38 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is broadcast by explicit request.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably holds at most ``max_rows`` rows.
-
-    The count is exact; call this on materialized tables (where Parquet footers
-    answer it cheaply), not on long lazy plans. Past the limit the frame is
-    returned unhinted, so the planner chooses a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def rows_at_most(dfs: Sequence[DataFrame], max_rows: int = BROADCAST_ROW_LIMIT) -> list[bool]:
-    """For each frame, whether it holds at most ``max_rows`` rows; one Spark job for all.
-
-    Meant for frames that are used anyway (cached dimensions, written tables),
-    so counting them costs one pass that later reads reuse.
-    """
-    if not dfs:
-        return []
-    parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
-             for i, df in enumerate(dfs)]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.union(p)
-    counts = {r["i"]: r["n"] for r in union.collect()}
-    return [counts.get(i, 0) <= max_rows for i in range(len(dfs))]
-
-
 def join_inner(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Inner join of two keyed results."""
     return left.join(right, list(on), "inner")
@@ -56,8 +23,7 @@ def join_left_enrich(keys: DataFrame, attrs: DataFrame, on: Sequence[str]) -> Da
     return keys.join(attrs, list(on), "left")
 
 
-def join_key_lookup(df: DataFrame, lookups: Sequence[tuple[DataFrame, str, str, str]],
-                    broadcast: bool = False) -> DataFrame:
+def join_key_lookup(df: DataFrame, lookups: Sequence[tuple[DataFrame, str, str, str]]) -> DataFrame:
     """Swap natural names for surrogate keys with a chain of left joins.
 
     ``lookups`` holds ``(dimension, dimension_name_col, fact_name_col, key_col)``.
@@ -68,8 +34,6 @@ def join_key_lookup(df: DataFrame, lookups: Sequence[tuple[DataFrame, str, str,
     out = df
     for dim, dim_name, fact_name, key in lookups:
         pairs = dim.select(F.col(dim_name).alias("__lk_name"), F.col(key).alias(key)).distinct()
-        if broadcast:
-            pairs = F.broadcast(pairs)
         out = out.join(pairs, out[fact_name] == pairs["__lk_name"], "left").drop("__lk_name")
     return out
 

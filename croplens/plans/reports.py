@@ -5,11 +5,9 @@
 the row once per match). "The crops" are Barley, Maize and Wheat with element
 Production; "the gases" are Carbon Dioxide, Methane and Nitrous Oxide.
 
-The dimensions are small and are broadcast, so star rows are produced by a
-map over the fact without a shuffle; every view then ends in one distinct or
-one grouped aggregation with map-side partial results. Correlations are
-computed from partial moments in a single aggregation, so the final merge is
-a handful of numbers whatever the panel size.
+Only the view of crop values beside gas values pairs the two. All others work on
+the crop and indicator facts apart and join per country and year, so their size
+follows the facts, not the pairs.
 """
 
 from __future__ import annotations
@@ -20,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from croplens.functions.numbers import guarded_corr
-from croplens.operators.aggregates import corr_row
+from croplens.operators.aggregates import corr_row, distinct_rows
 from croplens.operators.joins import join_star_using
 from croplens.operators.projection import project_rename
 from croplens.operators.reshape import pivot_conditional_max
@@ -42,25 +40,40 @@ DEFAULT_SECTOR = "Total including LUCF"
 GAS_CODES = {"CO2": "carbon_dioxide", "CH4": "methane", "N2O": "nitrous_oxide"}
 
 
-def _dim(df: DataFrame, cols: Sequence[str], broadcast: bool) -> DataFrame:
-    d = df.select(*cols)
-    return F.broadcast(d) if broadcast else d
+def _named(fact: DataFrame, wh: Warehouse) -> DataFrame:
+    """Fact rows with the names of the dimensions whose keys they hold.
+
+    A key held by two dimension rows yields the row once per match.
+    """
+    names = (("dim_country", "country_id", "country_name"), ("dim_time", "time_id", "data_year"),
+             ("dim_cereals", "cereal_id", "cereal_name"), ("dim_element", "element_id", "element_name"),
+             ("dim_climate_gas", "indicator_id", "indicator_name"))
+    return join_star_using(fact, [
+        (getattr(wh, dim).select(key, name), key) for dim, key, name in names if key in fact.columns])
 
 
 def star_rows(wh: Warehouse) -> DataFrame:
-    """The combined fact with the names of all five dimensions attached.
+    """The combined fact with the names of all five dimensions attached."""
+    return _named(wh.fact_cereal_and_climate, wh)
 
-    Dimensions are broadcast when the warehouse has verified they are small;
-    otherwise the planner picks the join strategy.
-    """
-    b = wh.small_dims
-    return join_star_using(wh.fact_cereal_and_climate, [
-        (_dim(wh.dim_country, ["country_id", "country_name"], b), "country_id"),
-        (_dim(wh.dim_time, ["time_id", "data_year"], b), "time_id"),
-        (_dim(wh.dim_cereals, ["cereal_id", "cereal_name"], b), "cereal_id"),
-        (_dim(wh.dim_element, ["element_id", "element_name"], b), "element_id"),
-        (_dim(wh.dim_climate_gas, ["indicator_id", "indicator_name"], b), "indicator_id"),
-    ])
+
+def _crop_rows(wh: Warehouse) -> DataFrame:
+    """Distinct production facts of the crops, with names."""
+    return _named(distinct_rows(wh.int_fact_cereal_agg), wh).where(_is_crop())
+
+
+def _indicator_rows(wh: Warehouse, indicators: Sequence[str]) -> DataFrame:
+    """Distinct facts of the named indicators, with names."""
+    return _named(distinct_rows(wh.int_fact_climate_agg), wh).where(_is_gas(indicators))
+
+
+def _panel(wh: Warehouse, indicators: dict[str, str]) -> DataFrame:
+    """Largest value of each crop and indicator per country and year that has some of both."""
+    crops = pivot_conditional_max(_crop_rows(wh), ["data_year", "country_name"], [
+        (col, "cereal_name", name, "cereal_measure_value") for name, col in CROPS.items()])
+    values = pivot_conditional_max(_indicator_rows(wh, tuple(indicators)), ["data_year", "country_name"], [
+        (col, "indicator_name", name, "climate_gas_indicator_value") for name, col in indicators.items()])
+    return crops.join(values, ["data_year", "country_name"])
 
 
 def _is_crop(crops: Sequence[str] = tuple(CROPS)) -> F.Column:
@@ -82,7 +95,7 @@ def cereal_prod_gas_unit(wh: Warehouse) -> DataFrame:
 
 def cereal_prod(wh: Warehouse) -> DataFrame:
     """Yearly production of the crops per country, including years without gas data."""
-    rows = star_rows(wh).where(_is_crop()).select(
+    rows = _crop_rows(wh).select(
         F.col("data_year").alias("year"), F.col("country_name").alias("country"),
         F.col("cereal_name").alias("cereal"), F.col("cereal_measure_value").alias("cereal_production_tonnes"))
     return sort_rows(rows.distinct(), ["country", "cereal", "year"])
@@ -90,7 +103,8 @@ def cereal_prod(wh: Warehouse) -> DataFrame:
 
 def gas_unit(wh: Warehouse) -> DataFrame:
     """Gas values per country and year, limited to country-years with some crop row."""
-    rows = star_rows(wh).where(_is_gas()).select(
+    with_crops = wh.int_fact_cereal_agg.select("country_id", "time_id").distinct()
+    rows = _indicator_rows(wh, tuple(GASES)).join(with_crops, ["country_id", "time_id"], "left_semi").select(
         F.col("data_year").alias("year"), F.col("country_name").alias("country"),
         F.col("indicator_name").alias("gas"), F.col("climate_gas_indicator_value").alias("gas_metric_tons"))
     return sort_rows(rows.distinct(), ["country", "gas", "year"])
@@ -103,10 +117,14 @@ def sum_cereal_gas(wh: Warehouse) -> DataFrame:
     per crop, so both totals are inflated by design; see
     :func:`cereal_gas_totals_once` for totals that count each fact once.
     """
-    rows = star_rows(wh).where(_is_crop() & _is_gas())
-    out = rows.groupBy(F.col("data_year").alias("year")).agg(
-        F.sum("cereal_measure_value").cast("bigint").alias("sum_cereal_production_tonnes"),
-        F.sum("climate_gas_indicator_value").cast("decimal(34,6)").alias("sum_gas_metric_tons"))
+    place = ["data_year", "country_name"]
+    crops = _crop_rows(wh).groupBy(*place).agg(
+        F.sum("cereal_measure_value").alias("crop_sum"), F.count(F.lit(1)).alias("crop_rows"))
+    gases = _indicator_rows(wh, tuple(GASES)).groupBy(*place).agg(
+        F.sum("climate_gas_indicator_value").alias("gas_sum"), F.count(F.lit(1)).alias("gas_rows"))
+    out = crops.join(gases, place).groupBy(F.col("data_year").alias("year")).agg(
+        F.sum(F.col("crop_sum") * F.col("gas_rows")).cast("bigint").alias("sum_cereal_production_tonnes"),
+        F.sum(F.col("gas_sum") * F.col("crop_rows")).cast("decimal(34,6)").alias("sum_gas_metric_tons"))
     return sort_rows(out, ["year"])
 
 
@@ -117,11 +135,7 @@ def correlations(wh: Warehouse, sort: bool = True) -> DataFrame:
     exists only where some star row pairs one of the crops with one of the
     gases.
     """
-    rows = star_rows(wh).where(_is_crop() & _is_gas())
-    specs = ([(col, "cereal_name", name, "cereal_measure_value") for name, col in CROPS.items()]
-             + [(col, "indicator_name", name, "climate_gas_indicator_value") for name, col in GASES.items()])
-    panel = pivot_conditional_max(rows, ["data_year", "country_name"], specs)
-    panel = project_rename(panel, {"data_year": "year", "country_name": "country"})
+    panel = project_rename(_panel(wh, GASES), {"data_year": "year", "country_name": "country"})
     return sort_rows(panel, ["year", "country"]) if sort else panel
 
 
@@ -193,21 +207,15 @@ def _named_crop_facts(wh: Warehouse) -> DataFrame:
     """
     crop_ids = wh.dim_cereals.where(F.col("cereal_name").isin(list(CROPS))).select("cereal_id")
     prod_ids = wh.dim_element.where(F.col("element_name") == CROP_ELEMENT).select("element_id")
-    b = _hint(wh)
-    f = (wh.int_fact_cereal_agg.join(b(crop_ids.distinct()), "cereal_id", "left_semi")
-         .join(b(prod_ids.distinct()), "element_id", "left_semi"))
+    f = (wh.int_fact_cereal_agg.join(crop_ids.distinct(), "cereal_id", "left_semi")
+         .join(prod_ids.distinct(), "element_id", "left_semi"))
     names_c = wh.dim_cereals.select("cereal_id", "cereal_name").distinct()
-    return _with_names(wh, f).join(b(names_c), "cereal_id", "left")
-
-
-def _hint(wh: Warehouse):
-    return F.broadcast if wh.small_dims else (lambda df: df)
+    return _with_names(wh, f).join(names_c, "cereal_id", "left")
 
 
 def _with_names(wh: Warehouse, f: DataFrame) -> DataFrame:
-    b = _hint(wh)
-    dc = b(wh.dim_country.select("country_id", F.col("country_name").alias("country")).distinct())
-    dt = b(wh.dim_time.select("time_id", F.col("data_year").alias("year")).distinct())
+    dc = wh.dim_country.select("country_id", F.col("country_name").alias("country")).distinct()
+    dt = wh.dim_time.select("time_id", F.col("data_year").alias("year")).distinct()
     return f.join(dc, "country_id", "left").join(dt, "time_id", "left")
 
 
@@ -221,7 +229,7 @@ def cereal_gas_totals_once(wh: Warehouse) -> DataFrame:
     eligible = correlations(wh, sort=False).select("year", "country").distinct()
     crops = _named_crop_facts(wh).join(eligible, ["year", "country"], "left_semi")
     gas_ids = wh.dim_climate_gas.where(_is_gas()).select("indicator_id").distinct()
-    gases = _with_names(wh, wh.int_fact_climate_agg.join(_hint(wh)(gas_ids), "indicator_id", "left_semi"))
+    gases = _with_names(wh, wh.int_fact_climate_agg.join(gas_ids, "indicator_id", "left_semi"))
     gases = gases.join(eligible, ["year", "country"], "left_semi")
     crop_sum = crops.groupBy("year").agg(
         F.sum("cereal_measure_value").cast("bigint").alias("sum_cereal_production_tonnes"))
@@ -254,11 +262,7 @@ def gas_panel_by_sector(wh: Warehouse, sector: str = DEFAULT_SECTOR) -> DataFram
 
 def crop_climate_coefficients(wh: Warehouse) -> DataFrame:
     """Correlation of each crop's production with national temperature and precipitation."""
-    rows = star_rows(wh).where(_is_crop() & F.col("indicator_name").isin(list(CLIMATE_INDICATORS)))
-    specs = ([(col, "cereal_name", name, "cereal_measure_value") for name, col in CROPS.items()]
-             + [(col, "indicator_name", name, "climate_gas_indicator_value")
-                for name, col in CLIMATE_INDICATORS.items()])
-    panel = pivot_conditional_max(rows, ["data_year", "country_name"], specs)
+    panel = _panel(wh, CLIMATE_INDICATORS)
     return _matrix(panel, {col: name for name, col in CLIMATE_INDICATORS.items()}, "indicator")
 
 

@@ -7,19 +7,18 @@ Tables, in dependency order:
   ``int_climate_indicator``, ``int_greenhouse_gas``, ``dim_climate_gas``
 * ``prod_wh`` facts: ``int_fact_cereal_agg``, ``int_fact_climate_agg``, ``fact_cereal_and_climate``
 
-Keys are MD5 hashes of the natural name. Dimensions hold one row per distinct
-name (and unit), so their size is bounded by the vocabulary, not by the data;
-lookups into them are broadcast joins behind a row-count check. The two
-partial facts are each clustered on (country_id, time_id) once, which serves
-both their de-duplication and the many-to-many join that builds the combined
-fact, so that join adds no further shuffle.
+Keys are MD5 hashes of the natural name, and every name of the staging tables is
+in its dimension, so facts compute their keys instead of looking them up. Rows are
+de-duplicated before they are shuffled, which keeps repeats of a frequent country
+and year off the network; the join that builds the combined fact lets Spark split
+skewed keys.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +26,7 @@ from pyspark.sql import functions as F
 from croplens.functions.keys import md5_key, md5_text
 from croplens.functions.numbers import round_to_long
 from croplens.functions.text import decode
-from croplens.operators.joins import join_key_lookup, join_left_enrich, rows_at_most
+from croplens.operators.joins import join_fact_to_fact, join_left_enrich
 from croplens.operators.aggregates import distinct_rows
 from croplens.operators.projection import filter_columns_equal, filter_equals
 from croplens.operators.sets import union_all, union_by_name, union_distinct
@@ -75,17 +74,6 @@ class Warehouse:
     int_fact_cereal_agg: DataFrame
     int_fact_climate_agg: DataFrame
     fact_cereal_and_climate: DataFrame
-    # True when every dimension was verified small enough to broadcast.
-    small_dims: bool = False
-
-
-DIMENSIONS = ("dim_element", "dim_country", "dim_cereals", "dim_time", "dim_climate_gas")
-
-
-def with_checked_dimensions(wh: Warehouse) -> Warehouse:
-    """Verify in one job that every dimension is small enough to broadcast and record it."""
-    ok = all(rows_at_most([getattr(wh, d) for d in DIMENSIONS]))
-    return replace(wh, small_dims=ok)
 
 
 def table_schema(name: str) -> str:
@@ -189,122 +177,69 @@ def dim_climate_gas(climate_dim: DataFrame, gas_dim: DataFrame) -> DataFrame:
 # Facts
 # ---------------------------------------------------------------------------
 
-def _clustered(df: DataFrame) -> DataFrame:
-    # Hash-cluster on (country_id, time_id): the distinct below and the fact
-    # join both accept this partitioning, so the rows are shuffled once.
-    return df.repartition("country_id", "time_id")
-
-
-def int_fact_cereal_agg(cereal: DataFrame, d_country: DataFrame, d_time: DataFrame,
-                        d_element: DataFrame, d_cereals: DataFrame, broadcast: bool = True) -> DataFrame:
+def int_fact_cereal_agg(cereal: DataFrame) -> DataFrame:
     """Crop rows with names swapped for keys, de-duplicated, value as a whole number.
 
     Distinct (keys, value) tuples are taken before rounding, so two values that
     round alike stay as two equal rows.
     """
     # Staging country_id is the FAO area code, unrelated to the warehouse key.
-    names = cereal.select("country", "year", "element", "item", "value")
-    keyed = join_key_lookup(names, [
-        (d_country, "country_name", "country", "country_id"),
-        (d_time, "data_year", "year", "time_id"),
-        (d_element, "element_name", "element", "element_id"),
-        (d_cereals, "cereal_name", "item", "cereal_id"),
-    ], broadcast=broadcast)
-    tuples = _clustered(keyed.select("country_id", "time_id", "element_id", "cereal_id", "value")).distinct()
-    return tuples.select("country_id", "time_id", "element_id", "cereal_id",
-                         round_to_long("value").alias("cereal_measure_value"))
-
-
-def int_fact_climate_agg(gas: DataFrame, climate: DataFrame, d_country: DataFrame, d_time: DataFrame,
-                         d_indicator: DataFrame, broadcast: bool = True) -> DataFrame:
+    tuples = distinct_rows(cereal.select("country", "year", "element", "item", "value"))
+    return tuples.select(
+        md5_key("country").alias("country_id"), md5_key("year").alias("time_id"),
+        md5_key("element").alias("element_id"), md5_key("item").alias("cereal_id"),
+        round_to_long("value").alias("cereal_measure_value"))
+
+
+def int_fact_climate_agg(gas: DataFrame, climate: DataFrame) -> DataFrame:
     """Distinct gas values plus distinct national climate values, keyed by country, year, indicator.
 
-    Gas rows find their indicator by abbreviation (so an unnamed gas keeps its
-    key); climate rows by name, and only national rows (country = location)
-    are kept. The sector is dropped without aggregation: sectors with equal
-    values merge, others stay as separate rows.
+    Gas rows are keyed by the gas's abbreviation, climate rows by the measure's
+    name, and only national rows (country = location) are kept. The sector is
+    dropped without aggregation: sectors with equal values merge, others stay as
+    separate rows.
     """
-    gas_keyed = join_key_lookup(gas.select("country", "year", "gas", "measure_value"), [
-        (d_country, "country_name", "country", "country_id"),
-        (d_time, "data_year", "year", "time_id"),
-        (d_indicator, "indicator_abbrev", "gas", "indicator_id"),
-    ], broadcast=broadcast)
-    national = (filter_columns_equal(climate, "country", "location")
-                .select("country", "year", "measure_name", "measure_value"))
-    climate_keyed = join_key_lookup(national, [
-        (d_country, "country_name", "country", "country_id"),
-        (d_time, "data_year", "year", "time_id"),
-        (d_indicator, "indicator_name", "measure_name", "indicator_id"),
-    ], broadcast=broadcast)
-    cols = ["country_id", "time_id", "indicator_id", "measure_value"]
-    gas_set = gas_keyed.select(*cols).distinct()
-    climate_set = climate_keyed.select(*cols).distinct()
-    return union_all([gas_set, climate_set]).withColumnRenamed("measure_value", "climate_gas_indicator_value")
+    national = filter_columns_equal(climate, "country", "location")
+    parts = [distinct_rows(df.select("country", "year", F.col(name).alias("indicator"), "measure_value"))
+             for df, name in ((gas, "gas"), (national, "measure_name"))]
+    return union_all(parts).select(
+        md5_key("country").alias("country_id"), md5_key("year").alias("time_id"),
+        md5_key("indicator").alias("indicator_id"), F.col("measure_value").alias("climate_gas_indicator_value"))
 
 
 def fact_cereal_and_climate(cereal_fact: DataFrame, climate_fact: DataFrame) -> DataFrame:
     """Each crop fact row paired with every indicator value of its country and year.
 
     The distinct set of pairs equals the pairs of the distinct inputs, so both
-    sides are de-duplicated first (within their (country_id, time_id)
-    clusters) and the join output needs no further de-duplication. Crop rows
-    without a partner stay once with NULL indicator columns; indicator-only
-    country-years vanish.
+    sides are de-duplicated first and the join output needs no further
+    de-duplication. Crop rows without a partner stay once with NULL indicator
+    columns; indicator-only country-years vanish.
     """
-    left = distinct_rows(_clustered(cereal_fact))
-    # Rename the right keys: both facts may carry key columns of the same
-    # dimension lineage, which would make the join condition ambiguous.
-    right = distinct_rows(_clustered(climate_fact)).select(
-        F.col("country_id").alias("__r_country"), F.col("time_id").alias("__r_time"),
-        "indicator_id", "climate_gas_indicator_value")
-    cond = (F.col("country_id") == F.col("__r_country")) & (F.col("time_id") == F.col("__r_time"))
-    joined = left.join(right, cond, "left")
-    return joined.select("country_id", "time_id", "indicator_id", "element_id", "cereal_id",
-                         "cereal_measure_value", "climate_gas_indicator_value")
+    pairs = join_fact_to_fact(distinct_rows(cereal_fact), distinct_rows(climate_fact), ["country_id", "time_id"])
+    return pairs.select("country_id", "time_id", "indicator_id", "element_id", "cereal_id",
+                        "cereal_measure_value", "climate_gas_indicator_value")
 
 
 # ---------------------------------------------------------------------------
 # Assembly
 # ---------------------------------------------------------------------------
 
-def assemble(st: Staging, check_broadcast: bool = True) -> Warehouse:
-    """Derive dimensions and facts from staging tables (lazily).
-
-    With ``check_broadcast`` the dimensions are cached and their sizes verified
-    in one job; when all are small they are broadcast into the fact lookups
-    and the star joins, otherwise the planner chooses shuffle joins.
-    Dimensions are bounded by the number of distinct names, so caching them
-    costs little and saves recomputing them for every lookup.
-    """
-    dims = {
-        "dim_element": dim_element(st.cereal_data),
-        "dim_country": dim_country(st.climate_indicator, st.greenhouse_gas, st.cereal_data, st.world_cities),
-        "dim_cereals": dim_cereals(st.cereal_data),
-        "dim_time": dim_time(st.climate_indicator, st.greenhouse_gas, st.cereal_data),
-    }
+def assemble(st: Staging) -> Warehouse:
+    """Derive dimensions and facts from staging tables (lazily; nothing is kept between jobs)."""
     i_climate = int_climate_indicator(st.climate_indicator)
     i_gas = int_greenhouse_gas(st.greenhouse_gas)
-    dims["dim_climate_gas"] = dim_climate_gas(i_climate, i_gas)
-    small = False
-    if check_broadcast:
-        dims = {k: v.persist() for k, v in dims.items()}
-        small = all(rows_at_most(list(dims.values())))
-    f_cereal = int_fact_cereal_agg(st.cereal_data, dims["dim_country"], dims["dim_time"], dims["dim_element"],
-                                   dims["dim_cereals"], broadcast=small)
-    f_climate = int_fact_climate_agg(st.greenhouse_gas, st.climate_indicator, dims["dim_country"],
-                                     dims["dim_time"], dims["dim_climate_gas"], broadcast=small)
-    if check_broadcast:
-        # Both partial facts feed the combined fact and the checks and views
-        # built on it; keep them rather than deriving them again per use.
-        f_cereal, f_climate = f_cereal.persist(), f_climate.persist()
+    f_cereal = int_fact_cereal_agg(st.cereal_data)
+    f_climate = int_fact_climate_agg(st.greenhouse_gas, st.climate_indicator)
     return Warehouse(
         cereal_data=st.cereal_data, greenhouse_gas=st.greenhouse_gas,
         climate_indicator=st.climate_indicator, world_cities=st.world_cities,
-        dim_element=dims["dim_element"], dim_country=dims["dim_country"], dim_cereals=dims["dim_cereals"],
-        dim_time=dims["dim_time"], int_climate_indicator=i_climate, int_greenhouse_gas=i_gas,
-        dim_climate_gas=dims["dim_climate_gas"], int_fact_cereal_agg=f_cereal, int_fact_climate_agg=f_climate,
-        fact_cereal_and_climate=fact_cereal_and_climate(f_cereal, f_climate), small_dims=small,
-    )
+        dim_element=dim_element(st.cereal_data),
+        dim_country=dim_country(st.climate_indicator, st.greenhouse_gas, st.cereal_data, st.world_cities),
+        dim_cereals=dim_cereals(st.cereal_data),
+        dim_time=dim_time(st.climate_indicator, st.greenhouse_gas, st.cereal_data),
+        int_climate_indicator=i_climate, int_greenhouse_gas=i_gas, dim_climate_gas=dim_climate_gas(i_climate, i_gas),
+        int_fact_cereal_agg=f_cereal, int_fact_climate_agg=f_climate,
+        fact_cereal_and_climate=fact_cereal_and_climate(f_cereal, f_climate))
 
 
 BUILD_REPORT_SCHEMA = "table_name string, rows bigint"
@@ -318,8 +253,8 @@ def build_star_warehouse(spark: SparkSession, cities: DataFrame, crops: DataFram
     the next one is derived from it, so every step starts from files rather
     than a growing plan, and a rerun (also after a stop midway) rewrites the
     same rows. Tables that do not depend on each other (the four staging
-    tables; the dimensions; the two partial facts) are written concurrently. Returns the warehouse over the written tables and a report of
-    ``(table_name, rows)`` counted from them.
+    tables; the dimensions and partial facts) are written concurrently. Returns the
+    warehouse over this run's files and a report of ``(table_name, rows)`` counted from them.
     """
     create_schemas(spark, [STAGING_SCHEMA, WAREHOUSE_SCHEMA])
     st0 = stage(cities, crops, gas_wide, climate_lines)
@@ -345,30 +280,16 @@ def build_star_warehouse(spark: SparkSession, cities: DataFrame, crops: DataFram
         "dim_time": lambda: dim_time(st.climate_indicator, st.greenhouse_gas, st.cereal_data),
         "int_climate_indicator": lambda: int_climate_indicator(st.climate_indicator),
         "int_greenhouse_gas": lambda: int_greenhouse_gas(st.greenhouse_gas),
+        "int_fact_cereal_agg": lambda: int_fact_cereal_agg(st.cereal_data),
+        "int_fact_climate_agg": lambda: int_fact_climate_agg(st.greenhouse_gas, st.climate_indicator),
     })
-    put_level({"dim_climate_gas": lambda: dim_climate_gas(written["int_climate_indicator"],
-                                                          written["int_greenhouse_gas"])})
-    d_element, d_country, d_cereals, d_time, d_indicator = (
-        written[n] for n in ("dim_element", "dim_country", "dim_cereals", "dim_time", "dim_climate_gas"))
-    small = all(rows_at_most([d_element, d_country, d_cereals, d_time, d_indicator]))
     put_level({
-        "int_fact_cereal_agg": lambda: int_fact_cereal_agg(st.cereal_data, d_country, d_time, d_element,
-                                                           d_cereals, broadcast=small),
-        "int_fact_climate_agg": lambda: int_fact_climate_agg(st.greenhouse_gas, st.climate_indicator, d_country,
-                                                             d_time, d_indicator, broadcast=small),
+        "dim_climate_gas": lambda: dim_climate_gas(written["int_climate_indicator"], written["int_greenhouse_gas"]),
+        "fact_cereal_and_climate": lambda: fact_cereal_and_climate(written["int_fact_cereal_agg"],
+                                                                   written["int_fact_climate_agg"]),
     })
-    put_level({"fact_cereal_and_climate": lambda: fact_cereal_and_climate(written["int_fact_cereal_agg"],
-                                                                          written["int_fact_climate_agg"])})
-    wh = Warehouse(
-        cereal_data=st.cereal_data, greenhouse_gas=st.greenhouse_gas,
-        climate_indicator=st.climate_indicator, world_cities=st.world_cities,
-        dim_element=d_element, dim_country=d_country, dim_cereals=d_cereals, dim_time=d_time,
-        int_climate_indicator=written["int_climate_indicator"], int_greenhouse_gas=written["int_greenhouse_gas"],
-        dim_climate_gas=d_indicator, int_fact_cereal_agg=written["int_fact_cereal_agg"],
-        int_fact_climate_agg=written["int_fact_climate_agg"],
-        fact_cereal_and_climate=written["fact_cereal_and_climate"], small_dims=small,
-    )
-    names = [f.name for f in fields(Warehouse) if f.name != "small_dims"]
+    names = [f.name for f in fields(Warehouse)]
+    wh = Warehouse(**{n: written[n] for n in names})
     counts = [written[n].agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
               .select(F.lit(f"{table_schema(n)}.{n}").alias("table_name"), "rows")
               for n in names]
@@ -377,9 +298,7 @@ def build_star_warehouse(spark: SparkSession, cities: DataFrame, crops: DataFram
 
 def read_warehouse(spark: SparkSession) -> Warehouse:
     """The warehouse as registered in the catalog by :func:`build_star_warehouse`."""
-    names = [f.name for f in fields(Warehouse) if f.name != "small_dims"]
-    wh = Warehouse(**{n: spark.table(f"{table_schema(n)}.{n}") for n in names})
-    return with_checked_dimensions(wh)
+    return Warehouse(**{f.name: spark.table(f"{table_schema(f.name)}.{f.name}") for f in fields(Warehouse)})
 
 
 # ---------------------------------------------------------------------------
@@ -428,11 +347,10 @@ def key_integrity(wh: Warehouse) -> DataFrame:
     Primary key: rows with a NULL key plus every row of a key held more than
     once. Foreign key: rows whose non-NULL key is absent from the referenced
     dimension. Each fact table is scanned once: its key columns are
-    left-joined to the (broadcast, when verified small) distinct key sets of
+    left-joined to the distinct key sets of
     their dimensions and all orphans are counted in one aggregation. One row
     per constraint.
     """
-    hint = F.broadcast if wh.small_dims else (lambda df: df)
     parts: list[DataFrame] = []
     for table, col in PRIMARY_KEYS:
         per_key = getattr(wh, table).groupBy(col).agg(F.count(F.lit(1)).alias("__n"))
@@ -444,7 +362,7 @@ def key_integrity(wh: Warehouse) -> DataFrame:
         cols = [c for t, c in FOREIGN_KEYS if t == table]
         df = getattr(wh, table).select(*cols)
         for c in cols:
-            ref = hint(getattr(wh, _REFERENCES[c]).select(F.col(c).alias(f"__ref_{c}")).distinct())
+            ref = getattr(wh, _REFERENCES[c]).select(F.col(c).alias(f"__ref_{c}")).distinct()
             df = df.join(ref, df[c] == ref[f"__ref_{c}"], "left")
         counts = df.agg(*[F.count(F.when(F.col(c).isNotNull() & F.col(f"__ref_{c}").isNull(), F.lit(1)))
                           .alias(c) for c in cols])

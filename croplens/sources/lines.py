@@ -58,31 +58,31 @@ def parse_annual_series(lines: DataFrame, header_line_no: int = 2) -> DataFrame:
 
     The header rows (one per file) are joined to the data lines on the file
     name, and each data line is zipped with its header's locations; no
-    per-cell shuffle is needed. A file whose data has no header line, or more
-    than one, fails the job with ``raise_error`` evaluated on the executors.
+    per-cell shuffle is needed. A file fails the job, also one without data,
+    unless exactly one of its lines has an empty first cell and that is line
+    ``header_line_no``.
     """
-    # collect_list keeps this a hash aggregation (a string max would sort); a
-    # file has one header, and more than one fails the job below. The header
-    # is split and unquoted once per file, before it meets the data lines.
-    headers = (lines.where(F.col("line_no") == header_line_no)
-               .groupBy("file_name")
-               .agg(F.count(F.lit(1)).alias("__n_headers"), F.collect_list("line").alias("__headers"))
-               .select("file_name", "__n_headers",
-                       _cells(F.try_element_at("__headers", F.lit(1))).alias("__hdr")))
+    # Only header lines have no first cell; collect_list keeps this a hash aggregation.
+    headed = F.col("line").rlike('^(?:"")?,')
+    in_place = F.col("line_no") == header_line_no
+    files = lines.groupBy("file_name").agg(
+        F.count(F.when(headed, F.lit(1))).alias("__n_headers"),
+        F.collect_list(F.when(headed & in_place, F.col("line"))).alias("__headers"))
+    right = (F.col("__n_headers") == 1) & (F.size("__headers") == 1)
+    headers = files.where(F.when(~right, F.raise_error(F.concat(
+        F.lit("climate file without exactly one header line: "), F.col("file_name")))).otherwise(F.lit(True))).select(
+        "file_name", _cells(F.try_element_at("__headers", F.lit(1))).alias("__hdr"))
     data = lines.where((F.col("line_no") > header_line_no) & (F.trim(F.col("line")) != ""))
-    joined = data.join(headers, "file_name", "left")
-    checked = joined.where(
-        F.when(F.col("__n_headers").isNull() | (F.col("__n_headers") != 1),
-               F.raise_error(F.concat(F.lit("climate file without exactly one header line: "), F.col("file_name"))))
-        .otherwise(F.lit(True))
-    )
+    # From the files' side, so that a file without data lines is checked too.
+    checked = headers.join(data, "file_name", "left")
     cells = checked.select("file_name", "__hdr", csv_cells(F.col("line")).alias("__val"))
     exploded = cells.select(
         "file_name",
         unquote_csv_cell(F.try_element_at(F.col("__val"), F.lit(1))).alias("year"),
         F.try_element_at(F.col("__hdr"), F.lit(2)).alias("country"),
         "__val",
-        F.posexplode(F.slice(F.col("__hdr"), 2, F.greatest(F.size("__hdr") - 1, F.lit(0)))).alias("__pos", "location"),
+        F.posexplode(F.slice(F.col("__hdr"), 2, F.when(F.col("__val").isNull(), 0).otherwise(
+            F.greatest(F.size("__hdr") - 1, F.lit(0))))).alias("__pos", "location"),
     )
     # Data cells are unquoted one at a time as they are picked, with no lambda.
     value = unquote_csv_cell(F.try_element_at(F.col("__val"), (F.col("__pos") + 2).cast("int")))
@@ -170,16 +170,12 @@ STATION_FIELDS = ["gcn_identifier", "station_name", "longitude", "latitude", "el
 _STATION_DECIMALS = {"longitude": 2, "latitude": 3, "elevation_meters": 4}
 _STATION_INTEGERS = {"precipitation_value": 6, "source_index": 10}
 STATION_MEMBER = r"^[A-Z]{2}[0-9]{9}\.csv$"
-# A well-formed station line: 11 comma-separated fields; numeric fields are
-# empty or a number, with spaces around it; year_month is six digits after
-# optional leading spaces.
-_TEXT_FIELD = r"[^,]*"
-_DECIMAL_FIELD = rf" *(?:{_NUMBER} *)?"
-_INTEGER_FIELD = r" *(?:[+-]?[0-9]+ *)?"
-_YEAR_MONTH_FIELD = r" *[0-9]{6}"
-STATION_LINE = "^" + ",".join([
-    _TEXT_FIELD, _TEXT_FIELD, _DECIMAL_FIELD, _DECIMAL_FIELD, _DECIMAL_FIELD, _YEAR_MONTH_FIELD,
-    _INTEGER_FIELD, _TEXT_FIELD, _TEXT_FIELD, _TEXT_FIELD, _INTEGER_FIELD]) + "$"
+
+
+def _whole_number(text: Column) -> Column:
+    """The text as a bigint, also when written with a fraction of zero or an exponent; NULL if it has no such value."""
+    number = text.try_cast("double")
+    return F.coalesce(text.try_cast("bigint"), F.when(number == F.floor(number), number.try_cast("bigint")))
 
 
 def parse_station_lines(lines: DataFrame, station_name: str = "rtrim") -> DataFrame:
@@ -187,7 +183,7 @@ def parse_station_lines(lines: DataFrame, station_name: str = "rtrim") -> DataFr
 
     A line splits on every comma into exactly 11 fields; leading spaces of each
     field are removed and a field left empty is NULL. The five numeric fields
-    must read as numbers when present and ``year_month`` must be six digits;
+    must convert to their type when present and ``year_month`` must be six digits;
     otherwise ``__ok`` is false. ``station_name='rtrim'`` drops trailing padding
     only, ``'nospace'`` removes every space.
     """
@@ -195,19 +191,19 @@ def parse_station_lines(lines: DataFrame, station_name: str = "rtrim") -> DataFr
     f = F.col("__f")
     count_ok = F.size(f) == 11
     cols: dict[str, Column] = {}
+    ok = count_ok & F.ltrim(F.try_element_at(f, F.lit(6))).rlike("^[0-9]{6}$")
     for i, name in enumerate(STATION_FIELDS):
         raw = F.nullif(F.ltrim(F.try_element_at(f, F.lit(i + 1))), F.lit(""))
         if name in _STATION_DECIMALS:
             cols[name] = F.rtrim(raw).try_cast("double")
         elif name in _STATION_INTEGERS:
-            cols[name] = F.rtrim(raw).try_cast("bigint")
+            cols[name] = _whole_number(F.rtrim(raw))
         elif name == "station_name":
             cols[name] = F.replace(raw, F.lit(" "), F.lit("")) if station_name == "nospace" else F.rtrim(raw)
         else:
             cols[name] = raw
-    # Validity is one pattern over the whole line (see STATION_LINE), so the
-    # check costs a single regex even when copied into a pushed-down filter.
-    ok = F.col("line").rlike(STATION_LINE)
+        if name in _STATION_DECIMALS or name in _STATION_INTEGERS:
+            ok = ok & (raw.isNull() | cols[name].isNotNull())
     # A line with the wrong field count yields NULL fields.
     guarded = {k: F.when(count_ok, v) for k, v in cols.items()}
     return df.select(

@@ -1,14 +1,16 @@
 """Sinks: CSV files, warehouse tables, views and JDBC.
 
-Warehouse tables are Parquet folders at ``<warehouse>/<schema>.db/<table>``
-registered in the session catalog as tables over that location. Writing the
-folder and (re)registering the table are separate steps, so a rerun in a new
-session replaces the data in place instead of tripping over a folder the
-catalog does not know about.
+Every write of a warehouse table goes to a new folder,
+``<warehouse>/<schema>.db/<table>/<run>``; afterwards the catalog entry points at
+it. Jobs that write the same table at once, or read it meanwhile, therefore never
+touch each other's files. Earlier runs' folders stay until they are removed by hand.
 """
 
 from __future__ import annotations
 
+import logging
+import threading
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -18,6 +20,10 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from croplens.config import warehouse_root
 
+_LOG = logging.getLogger(__name__)
+# Replacing a catalog entry takes two statements.
+_CATALOG = threading.Lock()
+
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write headed CSV that reads back exactly.
@@ -45,23 +51,24 @@ def table_location(spark: SparkSession, schema: str, table: str, root: str | Non
 
 def write_table(df: DataFrame, schema: str, table: str, mode: str = "overwrite",
                 partition_by: Sequence[str] | None = None, root: str | None = None) -> DataFrame:
-    """Write ``df`` as Parquet table ``schema.table`` and return the table as read back.
+    """Write ``df`` as Parquet table ``schema.table`` and return the rows as read back.
 
-    ``mode='overwrite'`` replaces the data, so a rebuild, or a rerun after a
-    stop midway, leaves the same rows; ``'append'`` adds rows by column
-    position (columns are taken in the order of ``df``). Reading the written
-    table back cuts the lineage: later steps start from the files, not from
-    the plan that produced them.
+    ``mode='overwrite'`` makes the new rows the table's contents; the returned
+    frame reads this run's files, whatever other jobs write. ``'append'`` adds
+    rows to the existing table by column position and returns the whole table.
+    Reading back cuts the lineage: later steps start from the files.
     """
     spark = df.sparkSession
-    create_schemas(spark, [schema])
-    path = table_location(spark, schema, table, root)
-    writer = df.write.mode(mode).format("parquet")
+    if mode == "append" and spark.catalog.tableExists(f"`{schema}`.`{table}`"):
+        df.write.insertInto(f"`{schema}`.`{table}`")
+        return spark.table(f"`{schema}`.`{table}`")
+    path = f"{table_location(spark, schema, table, root)}/{uuid.uuid4().hex}"
+    writer = df.write.format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
     register_table(spark, schema, table, path, partitioned=bool(partition_by))
-    return spark.table(f"`{schema}`.`{table}`")
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def register_table(spark: SparkSession, schema: str, table: str, path: str, partitioned: bool = False) -> None:
@@ -70,13 +77,13 @@ def register_table(spark: SparkSession, schema: str, table: str, path: str, part
     For a folder written with ``partitionBy`` the partitions are discovered
     from the folder layout and registered.
     """
-    create_schemas(spark, [schema])
     name = f"`{schema}`.`{table}`"
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
-    if partitioned:
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-    spark.sql(f"REFRESH TABLE {name}")
+    with _CATALOG:
+        create_schemas(spark, [schema])
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+        if partitioned:
+            spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 
 def create_view(df: DataFrame, name: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -123,6 +130,7 @@ def publish_datasets(spark: SparkSession, datasets: Mapping[str, Callable[[], Da
                     .option("multiLine", True).schema(df.schema).csv(path))
             results.append(PublishResult(name, path, back.count(), "ok"))
         except Exception:
+            _LOG.exception("publishing %s to %s failed", name, path)
             results.append(PublishResult(name, path, None, "failed"))
     return spark.createDataFrame([(r.dataset, r.path, r.rows, r.status) for r in results], STATUS_SCHEMA)
 

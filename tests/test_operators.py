@@ -113,13 +113,3 @@ def test_aggregates(spark):
     pts = spark.createDataFrame([(1.0, 2.0), (2.0, 4.0), (3.0, 7.0)], "x double, y double")
     r = corr_row(pts, [("xy", "x", "y"), ("xx", "x", "x")]).first()
     assert r.xy == pytest.approx(0.9933992677987828) and r.xx == pytest.approx(1.0)
-
-
-def test_size_checks(spark):
-    from croplens.operators import checked_broadcast
-    from croplens.operators.joins import rows_at_most
-    small = spark.range(5)
-    big = spark.range(50)
-    assert rows_at_most([small, big], max_rows=10) == [True, False]
-    hinted = checked_broadcast(small, max_rows=10).join(big, "id")
-    assert "Broadcast" in hinted._jdf.queryExecution().executedPlan().toString()

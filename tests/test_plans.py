@@ -46,16 +46,8 @@ def test_station_aggregates_combine_before_the_shuffle(spark, data_root):
     assert "SortAggregate" not in plan
 
 
-def test_dimension_lookups_are_broadcast(spark, data_root):
+def test_crop_fact_is_deduplicated_before_the_shuffle(spark, data_root):
     plan = _plan(jobs.int_fact_cereal_agg(spark, os.path.join(data_root, "sf0.001")))
-    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
-
-
-def test_fact_join_shuffles_each_side_once(spark, data_root):
-    from croplens.plans import warehouse
-
-    jobs.build_star_warehouse(spark, os.path.join(data_root, "sf0.001")).collect()
-    wh = warehouse.read_warehouse(spark)
-    plan = _plan(warehouse.fact_cereal_and_climate(wh.int_fact_cereal_agg, wh.int_fact_climate_agg))
-    # one hash exchange per partial fact serves both its de-duplication and the join
-    assert plan.count("Exchange hashpartitioning") == 2
+    assert "Join" not in plan and plan.count("Exchange hashpartitioning") == 1
+    above, below = plan.split("Exchange hashpartitioning", 1)
+    assert "HashAggregate" in above and "HashAggregate" in below
