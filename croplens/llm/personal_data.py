@@ -135,7 +135,11 @@ def _is_secret(span: Column, weights: list[float]) -> Column:
 
 
 def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with a ``spans`` array of (start, kind, end), by start; ``kind`` is an index into ``KINDS``."""
+    """``docs`` with a ``spans`` array of (start, kind, end), by start; ``kind`` is an index into ``KINDS``.
+
+    An input column named ``spans`` is replaced.
+    """
+    docs = docs.drop("spans")
     own = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
     rows = docs.select(own.alias("row"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     patterns = {**PATTERNS, SECRET: CANDIDATE}

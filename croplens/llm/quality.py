@@ -132,7 +132,10 @@ def fit_quality(measured: DataFrame, measures: str = "quality") -> VoteModel:
 
 
 def judge_quality(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with a ``quality`` struct: measures, base_failed, probability good, kept."""
+    """``docs`` with a ``quality`` struct: measures, base_failed, probability good, kept.
+
+    An input column of that name is replaced.
+    """
     measured = docs.withColumn("quality", quality_measures(F.col(text)))
     model = fit_quality(measured)
     quality = F.col("quality")

@@ -95,8 +95,10 @@ def _shard_of(key: Column, bounds: list[int]) -> Column:
 def shard_by_bytes(docs: DataFrame, shards: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with a ``placed`` struct: size, text_crc32, shard and slot.
 
-    ``slot`` numbers the rows of a shard from 0 without gaps.
+    ``slot`` numbers the rows of a shard from 0 without gaps. An input column
+    named ``placed`` is replaced.
     """
+    docs = docs.drop("placed")
     data = F.coalesce(F.col(text).cast("binary"), F.lit("").cast("binary"))
     crc, spread = F.crc32(data), F.xxhash64(F.col(doc_id))
     placed = docs.withColumn("placed", F.struct(

@@ -81,7 +81,7 @@ def _flat(sets: list[np.ndarray], place: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def fit_positive_unlabelled(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
-                            steps: int = 400, rate: float = 0.05, decay: float = 1e-3) -> ToxicityModel:
+                            steps: int = 600, rate: float = 0.05, decay: float = 1e-4) -> ToxicityModel:
     """Fit weights to feature sets of confirmed toxic and of unlabelled texts; ``prior`` is the toxic share."""
     nothing = ToxicityModel(float(np.log(prior / (1 - prior))), np.empty(0, np.int64), np.empty(0))
     if not positive or not unlabelled:
@@ -110,9 +110,11 @@ def fit_positive_unlabelled(positive: list[np.ndarray], unlabelled: list[np.ndar
             weights[-1] + np.bincount(rows, weights[columns], minlength=size)
             for (rows, columns), size in zip(data, sizes, strict=True))
         toxic_p, toxic_u = 1 / (1 + np.exp(-score_p)), 1 / (1 + np.exp(-score_u))
-        harmless_risk = np.logaddexp(0, score_u).mean() - prior * np.logaddexp(0, score_p).mean()
-        slope = gradient(1, toxic_u) - prior * gradient(0, toxic_p)
-        slope = prior * gradient(0, toxic_p - 1) + slope if harmless_risk >= 0 else -slope
+        # The loss is the probability given to the wrong side: bounded, so that no text can outweigh the rest.
+        steep_p, steep_u = toxic_p * (1 - toxic_p), toxic_u * (1 - toxic_u)
+        slope = gradient(1, steep_u) - prior * gradient(0, steep_p)
+        harmless_risk = toxic_u.mean() - prior * toxic_p.mean()
+        slope = slope - prior * gradient(0, steep_p) if harmless_risk >= 0 else -slope
         slope[:-1] += decay * weights[:-1]
         mean = 0.9 * mean + 0.1 * slope
         spread = 0.999 * spread + 0.001 * slope**2
