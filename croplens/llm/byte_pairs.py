@@ -14,14 +14,15 @@ Null texts count as empty and have no tokens. Results equal those of the
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from typing import Any
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 # Splits a text into pieces that are encoded separately.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -29,16 +30,32 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 # Entries remembered per Python worker: prefixes with their last token, and words with their ids.
 REMEMBERED_PREFIXES = 250_000
 REMEMBERED_WORDS = 450_000
+# Results are handed on whenever they reach this size.
+BATCH_BYTES = 4 << 20
+
+
+def _ranks(rank_file: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
+
+
+def _tokens(ranks: dict[bytes, int]) -> list[bytes]:
+    """Each token's bytes, by id."""
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return tokens
+
+
+def _decoded(tokens: list[bytes], ids: bytes) -> bytes:
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
 
 
 class PrefixEncoder:
     """Encodes pieces, texts and edited texts with the given token ranks."""
 
     def __init__(self, rank_file: bytes) -> None:
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
-        self.tokens = [b""] * (max(self.ranks.values()) + 1)
-        for token, rank in self.ranks.items():
-            self.tokens[rank] = token
+        self.ranks = _ranks(rank_file)
+        self.tokens = _tokens(self.ranks)
         self.longest = max(map(len, self.ranks))
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.last: dict[bytes, int] = {}
@@ -111,6 +128,7 @@ class PrefixEncoder:
         """Token ids of a text as little-endian 32-bit integers."""
         if len(self.last) > REMEMBERED_PREFIXES:
             self.last.clear()
+            self.neighbours.clear()
         if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
         if "  " in text:
@@ -121,7 +139,7 @@ class PrefixEncoder:
 
     def decode(self, ids: bytes) -> bytes:
         """The text's bytes."""
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
+        return _decoded(self.tokens, ids)
 
 
 class _Words(dict):
@@ -188,25 +206,48 @@ def _encoder(rank_file: bytes) -> PrefixEncoder:
     return PrefixEncoder(rank_file)
 
 
-def encode_column(text: Column, rank_file: bytes) -> Column:
-    """Token ids of a text column, as binary little-endian 32-bit integers."""
+@lru_cache(maxsize=1)
+def _token_table(rank_file: bytes) -> list[bytes]:
+    return _tokens(_ranks(rank_file))
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = _encoder(rank_file)
-        for texts in batches:
-            yield texts.map(lambda text: encoder.encode(text or ""))
 
-    return encode(text)
+def _appended(docs: DataFrame, source: str, name: str, convert: Callable[[], Callable[[Any], bytes]]) -> DataFrame:
+    """``docs`` with a binary column made value by value, passed on in small batches to bound memory.
 
+    ``convert`` returns the conversion and is called once per task.
+    """
+    rows = docs.drop(name)
 
-def decode_column(ids: Column, rank_file: bytes) -> Column:
-    """The UTF-8 bytes that token ids stand for."""
+    def append(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        one = convert()
+        for batch in batches:
+            start, size, made = 0, 0, []
+            for value in batch[source]:
+                made.append(one(value.as_py()))
+                size += len(made[-1])
+                if size >= BATCH_BYTES:
+                    yield batch.slice(start, len(made)).append_column(name, pa.array(made, pa.binary()))
+                    start, size, made = start + len(made), 0, []
+            yield batch.slice(start).append_column(name, pa.array(made, pa.binary()))
 
-    @F.pandas_udf("binary")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    return rows.mapInArrow(append, StructType([*rows.schema.fields, StructField(name, BinaryType())]))
+
+
+def with_ids(docs: DataFrame, rank_file: bytes, text: str = "text", ids: str = "ids") -> DataFrame:
+    """``docs`` with the token ids of a text column, as binary little-endian 32-bit integers."""
+
+    def convert() -> Callable[[str | None], bytes]:
         encoder = _encoder(rank_file)
-        for values in batches:
-            yield values.map(lambda ids: encoder.decode(ids or b""))
+        return lambda value: encoder.encode(value or "")
+
+    return _appended(docs, text, ids, convert)
+
+
+def with_decoded(docs: DataFrame, rank_file: bytes, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
+    """``docs`` with the UTF-8 bytes that a column of token ids stands for."""
+
+    def convert() -> Callable[[bytes | None], bytes]:
+        tokens = _token_table(rank_file)
+        return lambda value: _decoded(tokens, value or b"")
 
-    return decode(ids)
+    return _appended(docs, ids, decoded, convert)

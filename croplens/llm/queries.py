@@ -51,11 +51,10 @@ def _kind_count(kind: int) -> Column:
 def byte_pair_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """Byte-level BPE of every document and the text decoded from it, as digests."""
     ranks = tokenizer_file(BYTE_RANKS).read_bytes()
-    docs = _table(spark, source_dir, "documents")
-    encoded = docs.select("doc_id", byte_pairs.encode_column(F.col("text"), ranks).alias("ids"))
-    return encoded.select(
+    encoded = byte_pairs.with_ids(_table(spark, source_dir, "documents").select("doc_id", "text"), ranks)
+    return byte_pairs.with_decoded(encoded.drop("text"), ranks).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(byte_pairs.decode_column(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def licence_scan(spark: SparkSession, source_dir: str) -> DataFrame:
