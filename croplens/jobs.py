@@ -12,6 +12,7 @@ Output locations come from the session: tables under
 from __future__ import annotations
 
 import hashlib
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from croplens.config import checkpoint_root, publish_root, warehouse_root
 from croplens.plans import cleaning, precipitation, quality, reports, warehouse
 from croplens.plans.loading import load_staging, staging_builders
 from croplens.sources import tables as T
-from croplens.sources.sinks import create_view, publish_datasets, write_table
+from croplens.sources.sinks import create_view, folder_names, publish_datasets, write_table
 from croplens.streaming import stations as streams
 
 QUALITY_SCHEMA = "quality"
@@ -421,11 +422,17 @@ def _station_stream_source(source_dir: str) -> str:
 
 
 def _stream_paths(spark: SparkSession, job: str, source_dir: str, output: str) -> streams.StreamPaths:
-    # The checkpoint records what was written where, so its key covers both
-    # the source and the output folder: a new output location starts afresh.
+    """Folders of a stream's latest run, or of a new one.
+
+    A checkpoint records what was written to its output, so one run id names
+    both. A run of which either folder is gone is not continued.
+    """
     out = f"{warehouse_root(spark)}/streams/{job}/{_source_key(source_dir)}/{output}"
     key = hashlib.md5(f"{source_dir.rstrip('/')}|{out}".encode("utf-8")).hexdigest()[:16]
-    return streams.StreamPaths(output=out, checkpoint=f"{checkpoint_root(spark)}/croplens/{job}/{key}/{output}")
+    checkpoint = f"{checkpoint_root(spark)}/croplens/{job}/{key}/{output}"
+    runs = folder_names(spark, out) & folder_names(spark, checkpoint)
+    run = max(runs) if runs else f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+    return streams.StreamPaths(output=f"{out}/{run}", checkpoint=f"{checkpoint}/{run}")
 
 
 def station_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:

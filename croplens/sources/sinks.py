@@ -86,6 +86,13 @@ def register_table(spark: SparkSession, schema: str, table: str, path: str, part
             spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 
+def folder_names(spark: SparkSession, path: str) -> set[str]:
+    """Names of what lies in a folder of any Hadoop file system; none if it does not exist."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return {status.getPath().getName() for status in files.listStatus(folder)} if files.exists(folder) else set()
+
+
 def create_view(df: DataFrame, name: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Create or replace a session view, optionally renaming columns by position."""
     view = df.toDF(*columns) if columns else df

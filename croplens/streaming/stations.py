@@ -48,11 +48,9 @@ def read_line_stream(spark: SparkSession, source: str, max_files_per_trigger: in
     return reader.parquet(source)
 
 
-def _run(df: DataFrame, paths: StreamPaths, partition_by: Sequence[str] | None = None) -> None:
+def _run(df: DataFrame, paths: StreamPaths) -> None:
     writer = (df.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
     query = writer.start(paths.output)
     query.awaitTermination()
     if query.exception() is not None:
@@ -61,7 +59,7 @@ def _run(df: DataFrame, paths: StreamPaths, partition_by: Sequence[str] | None =
 
 def station_stream_ingest(spark: SparkSession, source: str, accepted: StreamPaths,
                           quarantine: StreamPaths) -> tuple[DataFrame, DataFrame]:
-    """Land station lines into a typed table (partitioned by year) and a quarantine, exactly once.
+    """Land station lines into a typed table and a quarantine, exactly once.
 
     Two queries read the same source, each with its own checkpoint and sink,
     so each output is exactly-once on its own. Returns both outputs as read
@@ -69,7 +67,7 @@ def station_stream_ingest(spark: SparkSession, source: str, accepted: StreamPath
     """
     lines = read_line_stream(spark, source)
     ok, bad = split_station_lines(lines)
-    _run(ok, accepted, partition_by=["year"])
+    _run(ok, accepted)
     _run(bad, quarantine)
     cols = ["archive", "member", "line_no", *STATION_FIELDS, "year"]
     return (spark.read.schema(ok.schema).parquet(accepted.output).select(*cols),

@@ -59,3 +59,16 @@ def test_station_numbers_are_judged_by_conversion(spark):
                                  "archive string, member string, line_no long, line string")
     got = parse_station_lines(rows).orderBy("line_no").select("__ok", "precipitation_value").collect()
     assert [tuple(r) for r in got] == list(values.values())
+
+
+@pytest.mark.parametrize("lost", ["output", "checkpoint"])
+def test_stream_starts_afresh_without_output_or_checkpoint(spark, data_root, lost):
+    from croplens.jobs import _stream_paths
+
+    source = os.path.join(data_root, "sf0.001")
+    rows = jobs.station_stream_ingest(spark, source).count()
+    paths = _stream_paths(spark, "station_stream_ingest", source, "accepted")
+    assert jobs.station_stream_ingest(spark, source).count() == rows
+    folder = getattr(paths, lost).removeprefix("file:")
+    os.rename(folder, os.path.join(os.path.dirname(os.path.dirname(folder)), f"lost-{os.path.basename(folder)}"))
+    assert jobs.station_stream_ingest(spark, source).count() == rows
