@@ -14,6 +14,7 @@ Null texts count as empty and have no tokens. Results equal those of the
 from __future__ import annotations
 
 import base64
+import struct
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import Any
@@ -27,7 +28,8 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 # Splits a text into pieces that are encoded separately.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-# Entries remembered per Python worker: prefixes with their last token, and words with their ids.
+# Entries remembered per Python worker: pairs of tokens, prefixes with their last token, and words with their ids.
+REMEMBERED_PAIRS = 500_000
 REMEMBERED_PREFIXES = 250_000
 REMEMBERED_WORDS = 450_000
 # Results are handed on whenever they reach this size.
@@ -56,10 +58,13 @@ class PrefixEncoder:
     def __init__(self, rank_file: bytes) -> None:
         self.ranks = _ranks(rank_file)
         self.tokens = _tokens(self.ranks)
-        self.longest = max(map(len, self.ranks))
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.last: dict[bytes, int] = {}
-        self.neighbours: dict[tuple[int, int], bool] = {}
+        self.neighbours: dict[int, bool] = {}
+        # How long a token with the given last three bytes can be.
+        self.reach: dict[bytes, int] = {}
+        for token in self.ranks:
+            self.reach[token[-3:]] = max(len(token), self.reach.get(token[-3:], 0))
         self.words = _Words(self)
         self.marks = {mark: self.words.ids(mark) for mark in ".,"}
 
@@ -76,17 +81,18 @@ class PrefixEncoder:
 
     def _stay_apart(self, before: int, token: int) -> bool:
         """Whether the two tokens, side by side, are the encoding of their bytes; -1 stands for nothing before."""
-        key = (before, token)
-        if key not in self.neighbours:
-            pair = [self.tokens[i] for i in key if i >= 0]
-            self.neighbours[key] = self._merged(b"".join(pair)) == pair
-        return self.neighbours[key]
+        key = (before << 32) + token
+        known = self.neighbours.get(key)
+        if known is None:
+            pair = [self.tokens[i] for i in (before, token) if i >= 0]
+            known = self.neighbours[key] = self._merged(b"".join(pair)) == pair
+        return known
 
     def last_tokens(self, piece: bytes) -> list[int]:
         """The last token of each non-empty prefix of a piece."""
         out: list[int] = []
         for end in range(1, len(piece) + 1):
-            for length in range(min(end, self.longest), 0, -1):
+            for length in range(min(end, self.reach.get(piece[max(0, end - 3) : end], 2)), 0, -1):
                 token = self.ranks.get(piece[end - length : end])
                 if token is not None and self._stay_apart(out[end - length - 1] if length < end else -1, token):
                     out.append(token)
@@ -97,7 +103,7 @@ class PrefixEncoder:
         """The last token of a short prefix, remembered for all pieces that begin with it."""
         known = self.last.get(prefix)
         if known is None:
-            for length in range(min(len(prefix), self.longest), 0, -1):
+            for length in range(min(len(prefix), self.reach.get(prefix[-3:], 2)), 0, -1):
                 token = self.ranks.get(prefix[-length:])
                 if token is not None:
                     rest = prefix[:-length]
@@ -128,6 +134,7 @@ class PrefixEncoder:
         """Token ids of a text as little-endian 32-bit integers."""
         if len(self.last) > REMEMBERED_PREFIXES:
             self.last.clear()
+        if len(self.neighbours) > REMEMBERED_PAIRS:
             self.neighbours.clear()
         if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
@@ -150,8 +157,8 @@ class _Words(dict):
         self.encoder = encoder
 
     def ids(self, text: str) -> bytes:
-        return np.array([i for piece in self.encoder.split(text) for i in self.encoder.encode_piece(piece.encode())],
-                        dtype="<u4").tobytes()
+        ids = [i for piece in self.encoder.split(text) for i in self.encoder.encode_piece(piece.encode())]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: str) -> bytes:
         if word[-1:] in (".", ",") and word[-2:-1].isalpha():
