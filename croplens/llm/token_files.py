@@ -16,7 +16,9 @@ that share an id or have none are all kept (null ids first).
 
 from __future__ import annotations
 
-import zlib
+import re
+import string
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,7 +28,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from croplens.llm.huffman import HuffmanCode, code_lengths
 from croplens.llm.storage import written
@@ -35,6 +37,10 @@ from croplens.llm.storage import written
 BLOCK_IDS = 1 << 19
 # Words remembered per Python worker with their ids.
 REMEMBERED_WORDS = 800_000
+# ASCII marks but the apostrophe, which may belong to a word's ending.
+_MARKS = string.punctuation.replace("'", "")
+# A word of small Latin letters, which normalisation leaves alone, and the marks after it.
+_PLAIN_WORD = re.compile(f"([a-zß-öø-ÿ]+)([{re.escape(_MARKS)}]*)")
 
 _IDS_SCHEMA = "part int, block int, part_start long, doc_ids array<long>, counts array<int>, ids binary"
 _BLOCK_SCHEMA = ("part int, block int, part_start long, doc_ids array<long>, counts array<int>, "
@@ -46,24 +52,40 @@ class WordTokenizer(dict):
 
     Only for tokenizers that drop white space and never join text across it.
     Words are looked up with A-Z folded when the tokenizer folds case itself.
+    Where the tokenizer treats them so, marks are encoded apart from the word
+    before them, and plain words go straight to the byte-level model.
     """
 
     def __init__(self, model: str) -> None:
         super().__init__()
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True
-        first, second = (self.tokenizer.encode(w, add_special_tokens=False).ids for w in ("A b", "a\t B"))
-        self.folds_case = first == second
-        apart = [i for w in ("x", "y") for i in self.tokenizer.encode(w, add_special_tokens=False).ids]
-        if self.tokenizer.encode("x \n y", add_special_tokens=False).ids != apart:
+        self.model = self.tokenizer.model
+        self.folds_case = self._ids("A b") == self._ids("a\t B")
+        if self._ids("x \n y") != self._ids("x") + self._ids("y"):
             raise ValueError("the tokenizer does not drop white space between words")
+        self.splits_marks = all(self._ids(f"word{m}") == self._ids("word") + self._ids(m) for m in (*_MARKS, "?!"))
+        byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.byte_letters = {c: byte_level.pre_tokenize_str(chr(c))[0][0] for c in range(0xDF, 0x100)}
+        self.takes_bytes = all(self._model_ids(w) == self._ids(w) for w in ("word", "straße", "déjà", "zzxqy"))
+
+    def _ids(self, text: str) -> bytes:
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _model_ids(self, word: str) -> bytes:
+        tokens = self.model.tokenize(word.translate(self.byte_letters))
+        return struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
 
     def __missing__(self, word: bytes) -> bytes:
-        if word[-1] in b".," and len(word) > 1 and word[-2:-1].isalnum():
-            ids = self[word[:-1]] + self[word[-1:]]
+        text = word.decode()
+        plain = _PLAIN_WORD.fullmatch(text)
+        if plain and plain[2] and self.splits_marks:
+            ids = self[plain[1].encode()] + self[plain[2].encode()]
+        elif plain and not plain[2] and self.takes_bytes:
+            ids = self._model_ids(text)
         else:
-            encoded = self.tokenizer.encode(word.decode(), add_special_tokens=False)
-            ids = np.array(encoded.ids, dtype="<u4").tobytes()
+            ids = self._ids(text)
         self[word] = ids
         return ids
 
