@@ -22,7 +22,7 @@ from croplens.config import checkpoint_root, publish_root, warehouse_root
 from croplens.plans import cleaning, precipitation, quality, reports, warehouse
 from croplens.plans.loading import load_staging, staging_builders
 from croplens.sources import tables as T
-from croplens.sources.sinks import create_view, folder_names, publish_datasets, write_table
+from croplens.sources.sinks import create_view, folder_names, publish_datasets, register_table, write_table
 from croplens.streaming import stations as streams
 
 QUALITY_SCHEMA = "quality"
@@ -436,11 +436,16 @@ def _stream_paths(spark: SparkSession, job: str, source_dir: str, output: str) -
 
 
 def station_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Streaming landing of station lines, exactly once across restarts."""
-    ok, _ = streams.station_stream_ingest(
-        spark, _station_stream_source(source_dir),
-        _stream_paths(spark, "station_stream_ingest", source_dir, "accepted"),
-        _stream_paths(spark, "station_stream_ingest", source_dir, "quarantine"))
+    """Streaming landing of station lines, exactly once across restarts.
+
+    The catalog has the lines as ``landing.station_stream_records`` and the
+    malformed ones as ``quality.station_stream_malformed``.
+    """
+    accepted, quarantine = (_stream_paths(spark, "station_stream_ingest", source_dir, output)
+                            for output in ("accepted", "quarantine"))
+    ok, bad = streams.station_stream_ingest(spark, _station_stream_source(source_dir), accepted, quarantine)
+    register_table(spark, LANDING_SCHEMA, "station_stream_records", accepted.output, columns=ok.schema)
+    register_table(spark, QUALITY_SCHEMA, "station_stream_malformed", quarantine.output, columns=bad.schema)
     return ok
 
 

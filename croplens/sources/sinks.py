@@ -71,17 +71,20 @@ def write_table(df: DataFrame, schema: str, table: str, mode: str = "overwrite",
     return spark.read.schema(df.schema).parquet(path)
 
 
-def register_table(spark: SparkSession, schema: str, table: str, path: str, partitioned: bool = False) -> None:
+def register_table(spark: SparkSession, schema: str, table: str, path: str, partitioned: bool = False,
+                   columns: StructType | None = None) -> None:
     """Point catalog entry ``schema.table`` at the Parquet folder ``path``.
 
     For a folder written with ``partitionBy`` the partitions are discovered
-    from the folder layout and registered.
+    from the folder layout and registered. ``columns`` is needed where the
+    folder may hold no file yet.
     """
+    listed = f"({', '.join(f'`{c.name}` {c.dataType.simpleString()}' for c in columns)})" if columns else ""
     name = f"`{schema}`.`{table}`"
     with _CATALOG:
         create_schemas(spark, [schema])
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+        spark.sql(f"CREATE TABLE {name} {listed} USING parquet LOCATION '{path}'")
         if partitioned:
             spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 

@@ -67,6 +67,7 @@ def test_stream_starts_afresh_without_output_or_checkpoint(spark, data_root, los
 
     source = os.path.join(data_root, "sf0.001")
     rows = jobs.station_stream_ingest(spark, source).count()
+    assert spark.table("landing.station_stream_records").count() == rows
     paths = _stream_paths(spark, "station_stream_ingest", source, "accepted")
     assert jobs.station_stream_ingest(spark, source).count() == rows
     folder = getattr(paths, lost).removeprefix("file:")

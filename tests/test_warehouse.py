@@ -9,6 +9,7 @@
 """
 
 import decimal
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -97,6 +98,26 @@ def test_key_integrity_is_clean(mini):
     assert all(r.violations == 0 for r in rows)
 
 
+def test_key_integrity_counts_violations(mini):
+    # 2019 is missing from the years; Brazil is there twice, and one country has no key
+    nameless = mini.dim_country.withColumn("country_id", F.lit(None).cast("string"))
+    broken = replace(mini, dim_time=mini.dim_time.where("data_year <> '2019'"),
+                     dim_country=mini.dim_country.union(mini.dim_country).union(nameless))
+    found = {(r.kind, r.table_name, r.column_name): r.violations
+             for r in warehouse.key_integrity(broken).where("violations > 0").collect()}
+    assert found == {("primary", "dim_country", "country_id"): 3, ("foreign", "int_fact_cereal_agg", "time_id"): 1,
+                     ("foreign", "fact_cereal_and_climate", "time_id"): 1}
+
+
+def test_spot_check_and_dimensions(mini):
+    rows = {tuple(r)[:6] + (r[6], int(r[7])) for r in warehouse.fact_spot_check(mini, "2016", cereal="Barley").collect()}
+    first = ("2016", "Production", "tonnes")
+    assert rows == {(*first, "Carbon Dioxide", "CO2", "MtCO₂e", 1, 10), (*first, "Methane", "CH4", "MtCO₂e", 1, 1),
+                    (*first, "Nitrous Oxide", "N2O", "MtCO₂e", 1, 6)}
+    assert [tuple(r)[1:] for r in mini.dim_country.collect()] == [("Brazil", 3, 100)]
+    assert {r.cereal_name for r in mini.dim_cereals.collect()} == {"Barley", "Maize", "Wheat"}
+
+
 def test_element_with_two_units_duplicates_its_key(spark):
     cereal = [("1", "Brazil", "5419", "Yield", "1", "Barley", "2016", "hg/ha", decimal.Decimal(1)),
               ("1", "Brazil", "5419", "Yield", "1", "Barley", "2017", "1000 ha", decimal.Decimal(2))]
