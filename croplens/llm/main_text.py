@@ -5,7 +5,8 @@ A linear-chain conditional random field labels each block as main text or not,
 from the tags, classes and ids around it, its words and its neighbours. It is
 trained on the small labelled pages below and decoded by the Viterbi algorithm.
 
-Malformed pages are read as far as possible: unclosed tags end with the page,
+Malformed pages are read as far as possible: unclosed tags end with the page, a
+head ends where something begins that cannot stand in it, as HTML has it,
 and an unfinished tag or comment hides nothing before it. Null and empty pages
 have no text.
 """
@@ -30,12 +31,15 @@ INLINE = frozenset((
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Never shown as text.
 HIDDEN = frozenset("head title noscript template iframe object svg select button textarea option".split())
+# What a head may hold; anything else, text too, ends it.
+IN_HEAD = frozenset("head title base basefont bgsound link meta noframes noscript script style template".split())
 # An opening tag of the first kind ends an open tag of the second.
 ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
             "th": ("td", "th")}
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
+    r"|<title(?:\s[^>]*)?(?<!/)>[^<]*+(?:<(?!/?title[\s/>])[^<]*+)*+</title\s*>"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+|[^>]*)(?:>|\Z)", re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"\b(?:class|id|role|data-main)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+")
@@ -120,12 +124,19 @@ def leaf_blocks(page: str) -> list[Block]:
         parts.clear()
         linked = 0
 
+    def add_text(text: str) -> None:
+        nonlocal linked
+        if stack[-1].tag == "head" and not text.isspace():
+            _end_head(stack, "")
+        if not stack[-1].hidden:
+            parts.append(text)
+            if stack[-1].tag == "a":
+                linked += len(text)
+
     at = 0
     for match in _TOKEN.finditer(page):
-        if match.start() > at and not stack[-1].hidden:
-            parts.append(page[at : match.start()])
-            if stack[-1].tag == "a":
-                linked += match.start() - at
+        if match.start() > at:
+            add_text(page[at : match.start()])
         at = match.end()
         tag = (match[3] or "").lower()
         if not tag:
@@ -139,17 +150,29 @@ def leaf_blocks(page: str) -> list[Block]:
                 while stack.pop().tag != tag:
                     pass
             continue
+        if stack[-1].hidden and tag not in IN_HEAD:
+            _end_head(stack, tag)
         if tag in VOID or match[4].endswith("/") and tag in HIDDEN:
             continue
         while stack[-1].tag in ENDED_BY.get(tag, ()) or stack[-1].tag == "p" and tag not in INLINE:
             stack.pop()
         stack.append(_opened(stack[-1], tag, match[4]))
-    if not stack[-1].hidden:
-        parts.append(page[at:])
+    if at < len(page):
+        add_text(page[at:])
     end_block()
     return blocks
 
 
+def _end_head(stack: list[_Open], tag: str) -> None:
+    """Close an open head, or a title without an end, before text or a tag that cannot stand in it.
+
+    What a noscript element in the head holds stays hidden, but a body ends that as well.
+    """
+    tags = [o.tag for o in stack]
+    if tags[-1] in ("head", "title") or tag == "body" and "head" in tags and "template" not in tags:
+        del stack[tags.index("head") if "head" in tags else -1 :]
+
+
 def _opened(above: _Open, tag: str, attributes: str) -> _Open:
     names = [next(filter(None, m.groups()), "").lower() for m in _NAMES.finditer(attributes)] if attributes else []
     label = {"yes": 1, "no": 0}.get(names[-1] if names else "", above.label)

@@ -178,6 +178,22 @@ def test_main_text_of_unseen_pages():
     assert [labeller.main_text(p) for p in (None, "", "<p>x", "<!-- open")] == ["", "", "x", ""]
 
 
+@pytest.mark.parametrize("head", [
+    "<head><meta charset=utf-8><title>The <p> tag</title><link rel=icon>", "<head><title>Fog", "<title>Fog",
+    "<head><noscript><img src=a><p>No scripts?</p></noscript><title>Fog</title>", "<head><noscript><p>No scripts?",
+    "<head><template><body><p>Later</template>"])
+def test_main_text_below_an_open_head(head):
+    labeller = main_text.fit_labeller()
+    text = "<article><h1>Storm</h1><p>The wind rose at noon.</article>"
+    assert labeller.main_text(f"<html>{head}<body>{text}") == "Storm\n\nThe wind rose at noon."
+    if not head.endswith("scripts?"):
+        assert labeller.main_text(f"<html>{head}{text}") == "Storm\n\nThe wind rose at noon."
+
+
+def test_main_text_right_after_the_title():
+    assert main_text.fit_labeller().main_text("<head><title>Fog</title>\nThe wind rose at noon.") == "The wind rose at noon."
+
+
 def test_licences(spark, docs):
     model = licences.fit_licences()
     texts = [b"Some text.\nThe code is released under the MIT License.\nMore.", b"I lost my driving license.", b""]
