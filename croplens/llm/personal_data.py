@@ -1,12 +1,13 @@
 """Personal data and secrets in texts, with Spark SQL expressions only.
 
 Addresses, IP numbers, card numbers and phone numbers have exact formats and are
-found by pattern and checksum. Secrets such as keys and passwords have none: any
-long run of letters and digits is a candidate. Three labelers vote on each
-candidate: known formats, a gazetteer of cue words before it, and its make-up.
-Expectation-maximisation weighs the labelers by their agreement over the whole
-corpus, and the resulting probabilities train a logistic classifier on the
-candidate's own features, which makes the decision. Vote and feature
+found by pattern and checksum. Secrets, names, postal addresses and other personal
+numbers have none: any long run of letters and digits is a candidate, and so is
+what ``personal_clues`` describes. Three labelers vote on each candidate: known
+formats, a gazetteer of cue words before it, and its make-up.
+Expectation-maximisation weighs the labelers of each kind by their agreement over
+the whole corpus, and the resulting probabilities train a logistic classifier on
+the candidate's own features, which makes the decision. Vote and feature
 combinations are counted by Spark; only that small table reaches the driver.
 
 Positions count code points, the end exclusive. Null and empty texts hold
@@ -15,10 +16,13 @@ nothing. All rows and columns are kept.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from croplens.llm.personal_clues import CLUES
 from croplens.llm.votes import fit_votes
 
 _LOCAL = "[A-Za-z0-9._%+-]"
@@ -32,7 +36,9 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 SECRET = "secret"
-KINDS = (*PATTERNS, SECRET)
+# Candidates by their column, in the order in which they win over later ones that overlap them.
+GUESSES = (SECRET, *CLUES)
+KINDS = (*PATTERNS, SECRET, *(clues.kind for clues in CLUES.values()))
 
 _SECRET_CHARS = "[A-Za-z0-9_/+-]"
 CANDIDATE = (rf"(?<!{_SECRET_CHARS})(?=[A-Za-z_/+-]*+[0-9])(?=[0-9_/+-]*+[A-Za-z]){_SECRET_CHARS}{{16,}}+")
@@ -54,7 +60,7 @@ def _located(text: Column, found: Column, pattern: str, kind: int) -> Column:
         start = done["at"] + F.length(pair["b"])
         end = start + F.length(pair["v"])
         span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), pair["v"].alias("value"),
-                        F.lower(F.right(pair["b"], F.lit(24))).alias("before"))
+                        F.lower(F.right(pair["b"], F.lit(40))).alias("before"))
         return F.struct(end.alias("at"), F.array_append(done["spans"], span.cast(_SPAN)).alias("spans"))
 
     none = F.array().cast(f"array<{_SPAN}>")
@@ -80,11 +86,15 @@ def _valid_spans(spans: Column, kind: str) -> Column:
             return F.length(digits).between(14, 19) & _luhn(digits)
         return F.length(digits).between(10, 15)
 
+    if kind in CLUES:
+        return F.filter(spans, CLUES[kind].in_question)
     return F.filter(spans, valid) if kind in ("ip", "card", "phone") else spans
 
 
-def _votes(span: Column) -> Column:
+def _votes(span: Column, guess: str) -> Column:
     """Votes on a candidate: 1 for a secret, 0 for another code, -1 to abstain."""
+    if guess in CLUES:
+        return CLUES[guess].votes(span)
     value, before = span["value"], span["before"]
     known = F.when(value.rlike("^(?:AKIA|ASIA)[0-9A-Z]{16}$|^(?:ghp|xox[bp]|sk|pk)[_-]|^[0-9a-f]{16,}$"), 1).when(
         value.rlike("^[A-Za-z]+[_/+-]*[0-9]+$|^[0-9]+[_/+-]*[A-Za-z]+$|^[a-z0-9]+(?:[-/][a-z]+){2,}"), 0)
@@ -95,8 +105,10 @@ def _votes(span: Column) -> Column:
     return F.array(*(F.coalesce(vote, F.lit(-1)) for vote in (known, cue, make_up)))
 
 
-def _features(span: Column) -> Column:
+def _features(span: Column, guess: str) -> Column:
     """Yes-or-no features of a candidate for the final classifier."""
+    if guess in CLUES:
+        return CLUES[guess].features(span)
     value, before = span["value"], span["before"]
     return F.array(
         F.length(value) >= 32, value.rlike("^[0-9a-f]+$"), value.rlike("^[0-9A-Z]+$"), value.rlike("[_/+-]"),
@@ -116,22 +128,33 @@ def _fit_logistic(features: np.ndarray, belief: np.ndarray, weight: np.ndarray)
     return out.tolist()
 
 
-def fit_secrets(spotted: DataFrame, candidates: str) -> list[float]:
-    """Weights of the secret classifier, from all candidates of a column of candidate spans."""
+def fit_guesses(spotted: DataFrame) -> dict[str, list[float]]:
+    """Weights of each kind's classifier, from all candidates in the columns ``GUESSES``."""
     span = F.col("span")
-    rows = spotted.select(F.explode(candidates).alias("span")).groupBy(
-        _votes(span).alias("votes"), _features(span).alias("features")).count().collect()
-    if not rows:
-        return [0.0] * 8
-    counts = np.array([row["count"] for row in rows], dtype=np.float64)
-    votes = np.array([row["votes"] for row in rows])
-    model = fit_votes(votes, counts, 0.5, EXPECTED_VOTES, most_wrong=0.05)
-    return _fit_logistic(np.array([row["features"] for row in rows]), model.posterior(votes), counts)
 
+    def by_guess(made: Callable[[Column, str], Column]) -> Column:
+        return F.coalesce(*(F.when(span["kind"] == len(PATTERNS) + i, made(span, g)) for i, g in enumerate(GUESSES)))
+
+    rows = spotted.select(F.explode(F.concat(*GUESSES)).alias("span")).groupBy(
+        span["kind"].alias("kind"), by_guess(_votes).alias("votes"), by_guess(_features).alias("features")).count().collect()
+    weights = {}
+    for i, guess in enumerate(GUESSES):
+        if own := [row for row in rows if row["kind"] == len(PATTERNS) + i]:
+            counts = np.array([row["count"] for row in own], dtype=np.float64)
+            votes = np.array([row["votes"] for row in own])
+            model = fit_votes(votes, counts, 0.5, EXPECTED_VOTES, most_wrong=0.05)
+            weights[guess] = _fit_logistic(np.array([row["features"] for row in own]), model.posterior(votes), counts)
+    return weights
+
+
+def _likely(guess: str, weights: list[float]) -> Column:
+    """The candidates of a column that its classifier accepts."""
 
-def _is_secret(span: Column, weights: list[float]) -> Column:
-    features = _features(span)
-    return sum((F.when(features[i], w).otherwise(0.0) for i, w in enumerate(weights[:-1])), F.lit(weights[-1])) >= 0
+    def accepted(span: Column) -> Column:
+        features = _features(span, guess)
+        return sum((F.when(features[i], w).otherwise(0.0) for i, w in enumerate(weights[:-1])), F.lit(weights[-1])) >= 0
+
+    return F.filter(guess, accepted)
 
 
 def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -142,7 +165,7 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     docs = docs.drop("spans")
     own = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
     rows = docs.select(own.alias("row"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    patterns = {**PATTERNS, SECRET: CANDIDATE}
+    patterns = {**PATTERNS, SECRET: CANDIDATE, **{guess: clues.pattern for guess, clues in CLUES.items()}}
     matched = rows.withColumns({
         kind: F.when(F.col("text").contains("@"), F.regexp_extract_all("text", F.lit(p), 0)).otherwise(
             F.array().cast("array<string>")) if kind == "email" else F.regexp_extract_all("text", F.lit(p), 0)
@@ -150,14 +173,18 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     spotted = matched.select("row", *(
         _valid_spans(_located(F.col("text"), F.col(kind), p, i), kind).alias(kind)
         for i, (kind, p) in enumerate(patterns.items())))
-    weights = fit_secrets(spotted, SECRET)
-    exact = F.concat(*PATTERNS)
-    secrets = F.filter(SECRET, lambda s: _is_secret(s, weights))
-    joined = spotted.select("row", exact.alias("exact"), secrets.alias("secrets"))
-    apart = F.filter("secrets", lambda s: ~F.exists(
-        "exact", lambda e: (e["start"] < s["end"]) & (s["start"] < e["end"])))
+    weights = fit_guesses(spotted)
+    none = F.array().cast(f"array<{_SPAN}>")
+    likely = F.concat(none, *(_likely(guess, w) for guess, w in weights.items()))
+
+    def add_apart(done: Column, span: Column) -> Column:
+        taken = F.exists(done, lambda d: (d["start"] < span["end"]) & (span["start"] < d["end"]))
+        return F.when(taken, done).otherwise(F.array_append(done, span))
+
+    joined = spotted.select("row", F.concat(*PATTERNS).alias("exact"), likely.alias("likely"))
     return joined.select("row.*", F.array_sort(F.transform(
-        F.concat("exact", apart), lambda s: F.struct(s["start"], s["kind"], s["end"]))).alias("spans"))
+        F.aggregate("likely", F.col("exact"), add_apart),
+        lambda s: F.struct(s["start"], s["kind"], s["end"]))).alias("spans"))
 
 
 def span_list(spans: Column) -> Column:

@@ -106,6 +106,30 @@ def test_personal_data(spark, docs):
     assert personal_data.masked(docs).columns == docs.columns
 
 
+def test_personal_data_without_exact_formats(spark):
+    # Made-up people, numbers, addresses and passwords.
+    texts = {
+        "Call me at 030 1234567 tonight.": "Call me at <NUMBER> tonight.",
+        "My phone number is 555-0134, thanks.": "My phone number is <NUMBER>, thanks.",
+        "Her SSN is 078-05-1120.": "Her SSN is <NUMBER>.",
+        "Account no. 12 34 56 78 90 was closed.": "Account no. <NUMBER> was closed.",
+        "Pay to DE89 3704 0044 0532 0130 00 now": "Pay to <NUMBER> now",
+        "Yesterday Maria Schmidt went home.": "Yesterday <NAME> went home.",
+        "Dear Ms. Okonkwo, my name is Tariq Haddad.": "Dear Ms. <NAME>, my name is <NAME>.",
+        "She lives at 42 Elm Street, Springfield, IL 62704.": "She lives at <ADDRESS>.",
+        "Er wohnt in der Lindenstraße 12, 10969 Berlin.": "Er wohnt in der <ADDRESS>.",
+        "J'habite 12 rue de la Paix, 75002 Paris.": "J'habite <ADDRESS>.",
+        "Vive en Calle de Alcalá 45.": "Vive en <ADDRESS>.",
+        "password: hunter2 or 'pin = 4711'": "password: <SECRET> or 'pin = <SECRET>'",
+        "my password is Tr0ub4dor.": "my password is <SECRET>."}
+    plain = ["The password is required. Password: must be long", "Dear Sir or Madam, Dear Customer,",
+             "On 2020-01-02 we sold 1 234 567 units for $ 123 456 789.", "ISBN 978-3-16-148410-0, 1999-2004, 9807915762804490",
+             "In 1999 Abbey Road was loud. Thomas Street is long. Ring 3 times."]
+    texts |= {text: text for text in plain}
+    rows = spark.createDataFrame([(text, text) for text in texts], "own string, text string")
+    assert {r.own: r.text for r in personal_data.masked(rows).collect()} == texts
+
+
 def test_byte_pairs_equal_the_library():
     encoder = byte_pairs.PrefixEncoder(tokenizer_file(BYTE_RANKS).read_bytes())
     library = tiktoken.Encoding("test", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=encoder.ranks, special_tokens={})
