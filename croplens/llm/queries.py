@@ -14,8 +14,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from croplens.llm import byte_pairs, contamination, licences, main_text, near_duplicates, personal_data, quality
-from croplens.llm import sharding, token_files, toxicity
+from croplens.llm import byte_pairs, contamination, licences, main_text, near_duplicates, personal_data, phrases
+from croplens.llm import quality, sharding, token_files, toxicity
 from croplens.llm.storage import new_folder
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -116,3 +116,8 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     score = toxicity.toxicity_score(F.col("text"), model)
     return docs.select("doc_id", held_out.alias("held_out"), score.alias("score")).select(
         "*", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return phrases.collocations(_table(spark, source_dir, "documents"))
