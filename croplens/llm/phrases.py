@@ -31,7 +31,9 @@ from croplens.llm.words import mix, segment_hashes
 LONGEST = 4
 NO_LANGUAGE = "und"
 # Bytes of text whose occurrences form one row; a longer text has a row of its own.
-STRETCH_BYTES = 1 << 23
+STRETCH_BYTES = 1 << 21
+# Occurrences counted together before their counts are shuffled.
+COUNTED_AT_ONCE = 1 << 20
 # Bits that tell which phrases are frequent.
 FILTER_BITS = 1 << 26
 
@@ -122,16 +124,25 @@ def _extended(length: int, frequent: np.ndarray):
 
 
 def _counted(length: int):
-    """Occurrences counted by phrase within each stretch."""
+    """Occurrences counted by phrase within a few stretches of one language."""
+
+    def counts(lang: str, held: list[np.ndarray]) -> pa.RecordBatch:
+        words = np.concatenate(held)
+        _, first, n = np.unique(_phrase_numbers(words), return_index=True, return_counts=True)
+        offsets = pa.array(np.arange(len(first) + 1, dtype=np.int32) * length)
+        flat = pa.array(words[first].view(np.int64).ravel())
+        return pa.record_batch([pa.array([lang] * len(first)), pa.ListArray.from_arrays(offsets, flat), pa.array(n)],
+                               ["lang", "words", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str, list[np.ndarray]] = {}
         for batch in batches:
             for lang, _, words in _occurrences(batch, length):
-                _, first, counts = np.unique(_phrase_numbers(words), return_index=True, return_counts=True)
-                flat = pa.array(np.ascontiguousarray(words[first]).view(np.int64).ravel())
-                offsets = pa.array(np.arange(len(first) + 1, dtype=np.int32) * length)
-                yield pa.record_batch([pa.array([lang] * len(first)), pa.ListArray.from_arrays(offsets, flat),
-                                       pa.array(counts)], ["lang", "words", "n"])
+                held.setdefault(lang, []).append(words)
+                if sum(map(len, held[lang])) >= COUNTED_AT_ONCE:
+                    yield counts(lang, held.pop(lang))
+        for lang, rest in held.items():
+            yield counts(lang, rest)
 
     return count
 
