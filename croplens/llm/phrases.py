@@ -12,8 +12,8 @@ a stretch before they are shuffled. Which phrases are frequent reaches the tasks
 bitmap of fixed size; a phrase let through by chance costs some work and is dropped
 when the next length is counted, so results are exact however many phrases there are.
 
-Words are told apart by 64-bit hashes: among a hundred million different words the
-chance that any two share one is about 1 in 4,000.
+Words and phrases are told apart by 64-bit hashes. With a million frequent phrases
+among ten billion, the chance that any of them shares one is about 1 in 2,000.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,8 +42,8 @@ _WORD, _SPACE, _BREAK = 0, 1, 2
 _KIND_OF_BYTE = np.zeros(256, dtype=np.uint8)
 _KIND_OF_BYTE[list(b" \t")] = _SPACE
 _KIND_OF_BYTE[list(b".,;:!?\n\x0b\x0c\r")] = _BREAK
-_COUNTS = "lang string, words array<long>, n long"
-_OCCURRENCES = "lang string, steps binary, words binary"
+# Places as steps from one to the next; words as numbers within the distinct ones.
+_OCCURRENCES = "lang string, steps binary, codes binary, distinct array<long>"
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
@@ -72,91 +73,128 @@ def words_in_pieces(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, ends, np.arange(len(starts)) + np.cumsum(np.diff(piece, prepend=0) > 0)
 
 
-def _record(lang: str, places: np.ndarray, words: np.ndarray) -> pa.RecordBatch:
+def _record(lang: str, places: np.ndarray, codes: np.ndarray, distinct: np.ndarray) -> pa.RecordBatch:
     steps = np.diff(places, prepend=0).astype(np.int32)
-    return pa.record_batch([pa.array([lang]), pa.array([steps.tobytes()], pa.binary()), pa.array([words.tobytes()], pa.binary())],
-                           ["lang", "steps", "words"])
+    return pa.record_batch(
+        [pa.array([lang]), pa.array([steps.tobytes()], pa.binary()), pa.array([codes.astype(np.int32).tobytes()], pa.binary()),
+         pa.array([distinct.view(np.int64)])], ["lang", "steps", "codes", "distinct"])
 
 
 def _single_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences of single words, with the stretch's distinct words, their counts and spelling."""
+    """Occurrences of single words, with the counts and spelling of the distinct ones."""
     for lang, text in _stretches(batches):
         starts, ends, places = words_in_pieces(text)
         if not len(starts):
             continue
-        words = segment_hashes(text, starts, ends)
-        distinct, first, counts = np.unique(words, return_index=True, return_counts=True)
+        distinct, first, codes, counts = np.unique(segment_hashes(text, starts, ends), return_index=True,
+                                                   return_inverse=True, return_counts=True)
         spelt = [text[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True)]
-        record = _record(lang, places, words)
-        yield pa.record_batch([*record.columns, pa.array([distinct.view(np.int64)]), pa.array([counts]),
-                               pa.array([spelt], pa.list_(pa.binary()))],
-                              [*record.schema.names, "distinct", "counts", "spelt"])
+        record = _record(lang, places, codes, distinct)
+        yield pa.record_batch([*record.columns, pa.array([counts]), pa.array([spelt], pa.list_(pa.binary()))],
+                              [*record.schema.names, "counts", "spelt"])
 
 
-def _phrase_numbers(words: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each row of words."""
-    out = words[:, 0].copy()
-    for column in words.T[1:]:
+def _numbers(lang: str, words: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each row of words, for its language."""
+    out = np.full(len(words), xxhash.xxh3_64_intdigest(lang.encode()), dtype=np.uint64)
+    for column in words.T:
         out = mix(out * np.uint64(0x9E3779B97F4A7C15) + column)
     return out
 
 
-def _occurrences(batch: pa.RecordBatch, length: int) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
-    for lang, steps, words in zip(batch[0].to_pylist(), batch[1], batch[2], strict=True):
-        yield (lang, np.cumsum(np.frombuffer(steps.as_buffer(), dtype=np.int32), dtype=np.int64),
-               np.frombuffer(words.as_buffer(), dtype=np.uint64).reshape(-1, length))
+def _occurrences(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    """Language, places and words of each stretch."""
+    for batch in batches:
+        for lang, steps, codes, distinct in zip(batch[0].to_pylist(), *batch.columns[1:], strict=True):
+            words = distinct.values.to_numpy().view(np.uint64)[np.frombuffer(codes.as_buffer(), dtype=np.int32)]
+            yield lang, np.cumsum(np.frombuffer(steps.as_buffer(), dtype=np.int32)), words.reshape(-1, length)
+
+
+def _passes(numbers: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    slots = numbers & np.uint64(8 * len(frequent) - 1)
+    return (frequent[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def _longer(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    """Occurrences of ``length + 1`` words: each joined with the one at the next place."""
+    for lang, places, words in _occurrences(batches, length):
+        joined = np.flatnonzero(np.diff(places) == 1)
+        yield lang, places[joined], np.column_stack([words[joined], words[joined + 1, -1]])
+
+
+def _frequent_words(frequent: np.ndarray):
+    """The occurrences of frequent words."""
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, places, words in _occurrences(batches, 1):
+            yield from _selected(lang, places, words, frequent)
 
+    return select
 
-def _extended(length: int, frequent: np.ndarray):
-    """Occurrences of ``length + 1`` words whose first and last ``length`` words are frequent phrases."""
 
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lang, places, words in _occurrences(batch, length):
-                slots = _phrase_numbers(words) & np.uint64(FILTER_BITS - 1)
-                keep = (frequent[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 == 1
-                places, words = places[keep], words[keep]
-                joined = np.flatnonzero(np.diff(places) == 1)
-                if len(joined):
-                    yield _record(lang, places[joined], np.column_stack([words[joined], words[joined + 1, -1]]))
+def _frequent_longer(length: int, frequent: np.ndarray):
+    """The occurrences of frequent phrases of ``length + 1`` words."""
 
-    return extend
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, places, words in _longer(batches, length):
+            yield from _selected(lang, places, words, frequent)
+
+    return select
+
+
+def _selected(lang: str, places: np.ndarray, words: np.ndarray, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+    keep = _passes(_numbers(lang, words), frequent)
+    if keep.any():
+        distinct, codes = np.unique(words[keep], return_inverse=True)
+        yield _record(lang, places[keep], codes.ravel(), distinct)
 
 
 def _counted(length: int):
-    """Occurrences counted by phrase within a few stretches of one language."""
+    """Phrases of ``length + 1`` words and their counts within a few stretches."""
 
-    def counts(lang: str, held: list[np.ndarray]) -> pa.RecordBatch:
-        words = np.concatenate(held)
-        _, first, n = np.unique(_phrase_numbers(words), return_index=True, return_counts=True)
-        offsets = pa.array(np.arange(len(first) + 1, dtype=np.int32) * length)
-        flat = pa.array(words[first].view(np.int64).ravel())
-        return pa.record_batch([pa.array([lang] * len(first)), pa.ListArray.from_arrays(offsets, flat), pa.array(n)],
-                               ["lang", "words", "n"])
+    def counts(held: list[np.ndarray]) -> pa.RecordBatch:
+        numbers, n = np.unique(np.concatenate(held), return_counts=True)
+        return pa.record_batch([pa.array(numbers.view(np.int64)), pa.array(n)], ["number", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, list[np.ndarray]] = {}
-        for batch in batches:
-            for lang, _, words in _occurrences(batch, length):
-                held.setdefault(lang, []).append(words)
-                if sum(map(len, held[lang])) >= COUNTED_AT_ONCE:
-                    yield counts(lang, held.pop(lang))
-        for lang, rest in held.items():
-            yield counts(lang, rest)
+        held: list[np.ndarray] = []
+        for lang, _, words in _longer(batches, length):
+            held.append(_numbers(lang, words))
+            if sum(map(len, held)) >= COUNTED_AT_ONCE:
+                yield counts(held)
+                held = []
+        if held:
+            yield counts(held)
 
     return count
 
 
-def _filter(frequent: DataFrame, length: int) -> np.ndarray:
-    """Bitmap of the phrases' numbers; the driver gets at most ``FILTER_BITS`` bits, 64 in a row."""
+def _named(length: int):
+    """The distinct phrases of each stretch: number, lang, words."""
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, _, words in _occurrences(batches, length):
+            numbers, first = np.unique(_numbers(lang, words), return_index=True)
+            offsets = pa.array(np.arange(len(first) + 1, dtype=np.int32) * length)
+            flat = pa.array(words[first].view(np.int64).ravel())
+            yield pa.record_batch([pa.array(numbers.view(np.int64)), pa.array([lang] * len(first)),
+                                   pa.ListArray.from_arrays(offsets, flat)], ["number", "lang", "words"])
+
+    return name
+
+
+def _word_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The numbers of single words, from rows (lang, word)."""
+    for batch in batches:
+        langs, words = np.array(batch[0].to_pylist(), dtype=object), batch[1].to_numpy().view(np.uint64)
+        for lang in sorted(set(langs)):
+            yield pa.record_batch([pa.array(_numbers(lang, words[langs == lang][:, None]).view(np.int64))], ["number"])
 
-    def numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = batch["words"].flatten().to_numpy().view(np.uint64).reshape(-1, length)
-            slots = (_phrase_numbers(words) & np.uint64(FILTER_BITS - 1)).view(np.int64)
-            yield pa.record_batch([pa.array(slots)], ["slot"])
 
-    bits = frequent.select("words").mapInArrow(numbers, "slot long").groupBy(F.shiftright("slot", 6).alias("place")).agg(
+def _filter(numbers: DataFrame) -> np.ndarray:
+    """Bitmap of phrases' numbers; the driver gets at most ``FILTER_BITS`` bits, 64 in a row."""
+    slot = F.col("number").bitwiseAND(FILTER_BITS - 1)
+    bits = numbers.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("place")).agg(
         F.bit_or(F.expr("shiftleft(1L, int(slot & 63))")).alias("bits")).toPandas()
     out = np.zeros(FILTER_BITS // 64, dtype="<i8")
     out[bits["place"].to_numpy(dtype=np.int64)] = bits["bits"].to_numpy(dtype=np.int64)
@@ -164,26 +202,26 @@ def _filter(frequent: DataFrame, length: int) -> np.ndarray:
 
 
 def frequent_phrases(texts: DataFrame, at_least: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """From rows (lang, text): phrases (lang, words, n), spelling (word, spelt) of their words, and words per language."""
+    """From rows (lang, text): phrases (lang, words, n), spelling (lang, word, spelt) of their words, words per language."""
     single = written(texts.select("lang", F.col("text").cast("binary")).mapInArrow(
-        _single_words, f"{_OCCURRENCES}, distinct array<long>, counts array<long>, spelt array<binary>"), "words")
-    counts = single.select("lang", F.explode(F.arrays_zip("distinct", "counts", "spelt")).alias("w")).groupBy(
-        "lang", F.col("w.distinct").alias("word"), F.col("w.spelt").alias("spelt")).agg(F.sum("w.counts").alias("n"))
-    words = written(counts.where(F.col("n") >= at_least), "frequent-words")
+        _single_words, f"{_OCCURRENCES}, counts array<long>, spelt array<binary>"), "words")
     totals = single.select("lang", F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b).alias("n")).groupBy(
         "lang").agg(F.sum("n").alias("n"))
+    words = written(single.select("lang", F.explode(F.arrays_zip("distinct", "counts", "spelt")).alias("w")).groupBy(
+        "lang", F.col("w.distinct").alias("word"), F.col("w.spelt").alias("spelt")).agg(F.sum("w.counts").alias("n")).where(
+        F.col("n") >= at_least), "frequent-words")
 
-    phrases = [words.select("lang", F.array("word").alias("words"), "n")]
-    occurrences: DataFrame = single.select("lang", "steps", "words")
+    frequent = _filter(words.select("lang", "word").mapInArrow(_word_numbers, "number long"))
+    occurrences = written(single.drop("counts", "spelt").mapInArrow(_frequent_words(frequent), _OCCURRENCES), "occurrences")
+    phrases = words.select("lang", F.array("word").alias("words"), "n")
     for length in range(1, LONGEST):
-        extended = occurrences.mapInArrow(_extended(length, _filter(phrases[-1], length)), _OCCURRENCES)
-        occurrences = written(extended, "occurrences")
-        phrases.append(written(occurrences.mapInArrow(_counted(length + 1), _COUNTS).groupBy("lang", "words").agg(
-            F.sum("n").alias("n")).where(F.col("n") >= at_least), "frequent-phrases"))
-    every = phrases[0]
-    for longer in phrases[1:]:
-        every = every.union(longer)
-    return every, words.select("lang", "word", "spelt"), totals
+        counts = written(occurrences.mapInArrow(_counted(length), "number long, n long").groupBy("number").agg(
+            F.sum("n").alias("n")).where(F.col("n") >= at_least), "phrase-counts")
+        frequent = _filter(counts)
+        occurrences = written(occurrences.mapInArrow(_frequent_longer(length, frequent), _OCCURRENCES), "occurrences")
+        named = occurrences.mapInArrow(_named(length + 1), "number long, lang string, words array<long>").distinct()
+        phrases = phrases.union(written(named.join(counts, "number").select("lang", "words", "n"), "frequent-phrases"))
+    return phrases, words.select("lang", "word", "spelt"), totals
 
 
 def _parts(words: Column, shortest: int, longest: Column) -> Column:
