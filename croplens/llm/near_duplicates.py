@@ -5,7 +5,9 @@ reaches a percentage. No link is missed:
 
 1. Sets that similar share one of their first few shingles in any common order.
    Documents meet in a group for each such shingle. Shingles that occur in many
-   texts come last in the order, so groups stay small.
+   texts come last in the order, so groups stay small. The place of a shingle in
+   the order of both sets bounds what they can share from there on, and documents
+   for which no partner in a group is left by that bound leave it.
 2. Each group is searched with a signature tree
    (:mod:`croplens.llm.signature_tree`) over small bitmaps of the sets, which
    rules out nearly all pairs that are not similar. What it cannot rule out is
@@ -98,7 +100,7 @@ def _common_shingles(texts: DataFrame, size: int) -> np.ndarray:
 
 
 def _first_shingles(size: int, percent: int, common: np.ndarray):
-    """Rows (shingle, entry, n) for the shingles one of which any similar set shares."""
+    """Rows (shingle, entry, n, at) for the shingles one of which any similar set shares, with their place in the order."""
     marks = np.zeros(1 << 22, dtype=bool)
     marks[common >> np.uint64(42)] = True
 
@@ -120,16 +122,34 @@ def _first_shingles(size: int, percent: int, common: np.ndarray):
             if keys:
                 yield pa.record_batch([
                     _signed(np.concatenate(keys)), pa.array(np.repeat(np.array(entries, dtype=np.int64), counts)),
-                    pa.array(np.repeat(np.array(sizes, dtype=np.int32), counts))], ["shingle", "entry", "n"])
+                    pa.array(np.repeat(np.array(sizes, dtype=np.int32), counts)),
+                    pa.array(np.concatenate([np.arange(c, dtype=np.int32) for c in counts]))], ["shingle", "entry", "n", "at"])
 
     return first
 
 
+def _has_partner(percent: int, group: np.ndarray, n: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether another member of the group may be similar, if this is the first shingle both have.
+
+    Members are sorted by group number and size. Sets of sizes n and m share at most
+    what follows in either, so n may reach ``most`` of the other and m that of the first.
+    """
+    apart = np.int64(1) << 40
+    most = (100 + percent) * (n - at) // percent - n
+    lift = (group + 1) * apart
+    sizes, reach = n + lift, most + lift
+    best = np.maximum.accumulate(reach)
+    second = np.maximum.accumulate(np.minimum(reach, np.append(0, best[:-1])))
+    last = np.searchsorted(sizes, reach, side="right") - 1
+    found = np.where((n <= most) & (best[last] == reach), second[last], best[last])
+    return (last >= 0) & (found >= sizes)
+
+
 def _meetings(percent: int):
     """Groups of entries of similar size that share a shingle, from rows sorted by shingle, n and entry."""
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.empty((3, 0), dtype=np.int64)
+        held = np.empty((4, 0), dtype=np.int64)
         known: set[int] = set()
         for last, batch in _with_last(batches):
             rows = np.concatenate([held, np.stack([c.to_numpy().astype(np.int64) for c in batch.columns])], axis=1)
@@ -137,9 +157,12 @@ def _meetings(percent: int):
             held, rows = rows[:, end:], rows[:, :end]
             if not end:
                 continue
-            shingle, entry, n = rows
-            fresh = np.append(True, (shingle[1:] != shingle[:-1]) | (entry[1:] != entry[:-1]))
-            shingle, entry, n = shingle[fresh], entry[fresh], n[fresh]
+            shingle, entry = rows[:2]
+            rows = rows[:, np.append(True, (shingle[1:] != shingle[:-1]) | (entry[1:] != entry[:-1]))]
+            rows = rows[:, _has_partner(percent, np.cumsum(np.diff(rows[0], prepend=rows[0, 0]) != 0), rows[2], rows[3])]
+            if not rows.shape[1]:
+                continue
+            shingle, entry, n = rows[:3]
             # A gap in sizes that no similar pair can bridge divides a group.
             begins = np.append(True, (shingle[1:] != shingle[:-1]) | (percent * n[1:] > 100 * n[:-1]))
             first = np.flatnonzero(begins)
@@ -260,7 +283,7 @@ def find_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: in
 
     common = _common_shingles(texts, shingle_words)
     firsts = texts.select("text").mapInArrow(
-        _first_shingles(shingle_words, percent, common), "shingle long, entry long, n int")
+        _first_shingles(shingle_words, percent, common), "shingle long, entry long, n int, at int")
     groups = firsts.repartition("shingle").sortWithinPartitions("shingle", "n", "entry").mapInArrow(
         _meetings(percent), "group long, entry long").distinct()
     meetings = written(groups.join(entries, "entry").select("group", "member"), "groups")

@@ -255,3 +255,17 @@ def test_pipeline_keeps_clean_documents(spark, data_root):
         assert 0 < after.count() <= docs.count()
         assert stage(spark, docs.limit(0), source).count() == 0
     assert corpus_pipeline.run(spark, source).where("n_tokens > 0").count() > 0
+
+
+def test_partners_by_size_and_place():
+    chooser = random.Random(6)
+    for _ in range(300):
+        rows = sorted((chooser.randint(0, 3), n := chooser.randint(1, 12), chooser.randint(0, n - 1)) for _ in range(9))
+        group, n, at = np.array(rows, dtype=np.int64).T
+
+        def fits(a, b, rows=rows):
+            (g, n, i), (h, m, j) = rows[a], rows[b]
+            return a != b and g == h and 180 * min(n - i, m - j) >= 80 * (n + m)
+
+        assert near_duplicates._has_partner(80, group, n, at).tolist() == [
+            any(fits(a, b) for b in range(9)) for a in range(9)]
