@@ -24,9 +24,9 @@ class Clues:
     make_up: tuple[str, str]
 
     def in_question(self, span: Column) -> Column:
-        """Whether form or cue speak for a candidate; all others are ordinary text."""
+        """Whether form or cue speak for a candidate; all others, and any of over 200 characters, are ordinary text."""
         votes = self.votes(span)
-        return (votes[0] == 1) | (votes[1] == 1)
+        return (F.length(span["value"]) <= 200) & ((votes[0] == 1) | (votes[1] == 1))
 
     def votes(self, span: Column) -> Column:
         """Votes on a candidate: 1 for the kind, 0 against it, -1 to abstain."""

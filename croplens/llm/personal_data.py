@@ -28,11 +28,12 @@ from croplens.llm.votes import fit_votes
 _LOCAL = "[A-Za-z0-9._%+-]"
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 # Kinds in their fixed order. An address starts where its local part starts or the last address ended,
-# which finds the same matches as trying every position.
+# which finds the same matches as trying every position. Repeated groups never give back what they took, as
+# Java would otherwise go one call deeper for every repetition.
 PATTERNS = {
-    "email": rf"(?:(?<!{_LOCAL})|\G){_LOCAL}++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "ip": r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)",
-    "card": r"[0-9](?:[\x20-]?[0-9])+",
+    "email": rf"(?:(?<!{_LOCAL})|\G){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+    "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
+    "card": r"[0-9]++(?:[\x20-][0-9]++)*+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 SECRET = "secret"
@@ -51,21 +52,44 @@ EXPECTED_VOTES = ((0.6, 0.38, 0.02), (0.4, 0.02, 0.58))
 _SPAN = "struct<start: int, kind: int, end: int, value: string, before: string>"
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _blocks(values: Column) -> Column:
+    """A non-empty array in about as many parts as each of them has elements."""
+    size = F.ceil(F.sqrt(F.size(values))).cast("int")
+    return F.transform(F.sequence(F.lit(1), F.size(values), size), lambda at: F.slice(values, at, size))
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Totals of whole numbers up to every element, block by block, as appending copies what is there already."""
+
+    def totals(part: Column) -> Column:
+        return F.aggregate(part, F.array().cast("array<int>"), lambda done, v: F.array_append(
+            done, combine(F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit(0)), v)))
+
+    def joined(parts: Column) -> Column:
+        before = F.concat(F.array(F.lit(0)), totals(F.transform(parts, lambda p: F.try_element_at(p, F.lit(-1)))))
+        return F.flatten(F.zip_with(parts, F.slice(before, F.lit(1), F.size(parts)), lambda part, total: F.transform(
+            part, lambda v: combine(total, v))))
+
+    return _bound(values, lambda v: F.when(F.size(v) > 100, _bound(F.transform(_blocks(v), totals), joined)).otherwise(totals(v)))
+
+
 def _located(text: Column, found: Column, pattern: str, kind: int) -> Column:
     """Spans of all matches, from the lengths of the matches and of the text between them."""
     between = F.split(text, pattern, -1)
-    pairs = F.zip_with(F.slice(between, 1, F.size(found)), found, lambda b, v: F.struct(b.alias("b"), v.alias("v")))
+    pairs = F.zip_with(F.slice(between, 1, F.size(found)), found, lambda b, v: F.struct(
+        (F.length(b) + F.length(v)).alias("step"), v.alias("value"), F.lower(F.right(b, F.lit(40))).alias("before")))
 
-    def add(done: Column, pair: Column) -> Column:
-        start = done["at"] + F.length(pair["b"])
-        end = start + F.length(pair["v"])
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), pair["v"].alias("value"),
-                        F.lower(F.right(pair["b"], F.lit(40))).alias("before"))
-        return F.struct(end.alias("at"), F.array_append(done["spans"], span.cast(_SPAN)).alias("spans"))
+    def spans(pairs: Column) -> Column:
+        ends = _running(F.transform(pairs, lambda p: p["step"]), lambda a, b: a + b)
+        return F.zip_with(pairs, ends, lambda p, end: F.struct(
+            (end - F.length(p["value"])).alias("start"), F.lit(kind).alias("kind"), end.alias("end"), p["value"], p["before"]))
 
-    none = F.array().cast(f"array<{_SPAN}>")
-    return F.when(F.size(found) > 0, F.aggregate(
-        pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda done: done["spans"])).otherwise(none)
+    return F.when(F.size(found) > 0, _bound(pairs, spans)).otherwise(F.array()).cast(f"array<{_SPAN}>")
 
 
 def _luhn(digits: Column) -> Column:
@@ -175,16 +199,17 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
         for i, (kind, p) in enumerate(patterns.items())))
     weights = fit_guesses(spotted)
     none = F.array().cast(f"array<{_SPAN}>")
-    likely = F.concat(none, *(_likely(guess, w) for guess, w in weights.items()))
 
-    def add_apart(done: Column, span: Column) -> Column:
-        taken = F.exists(done, lambda d: (d["start"] < span["end"]) & (span["start"] < d["end"]))
-        return F.when(taken, done).otherwise(F.array_append(done, span))
+    def add_apart(done: Column, more: Column) -> Column:
+        """Spans of one kind, which never overlap each other, where nothing is found yet."""
+        return _bound(done, lambda d: F.concat(d, F.filter(more, lambda s: ~F.exists(
+            d, lambda other: (other["start"] < s["end"]) & (s["start"] < other["end"])))))
 
-    joined = spotted.select("row", F.concat(*PATTERNS).alias("exact"), likely.alias("likely"))
-    return joined.select("row.*", F.array_sort(F.transform(
-        F.aggregate("likely", F.col("exact"), add_apart),
-        lambda s: F.struct(s["start"], s["kind"], s["end"]))).alias("spans"))
+    spans = F.concat(none, *PATTERNS)
+    for guess, w in weights.items():
+        spans = add_apart(spans, _likely(guess, w))
+    return spotted.select("row.*", F.array_sort(F.transform(
+        spans, lambda s: F.struct(s["start"], s["kind"], s["end"]))).alias("spans"))
 
 
 def span_list(spans: Column) -> Column:
@@ -197,17 +222,21 @@ def mask(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in angle brackets; overlapping spans by the first one's."""
     kinds = F.array(*(F.lit(f"<{kind.upper()}>") for kind in KINDS))
 
-    def cover(done: Column, span: Column) -> Column:
-        fresh = span["start"] >= done["at"]
-        kept = F.substr(text, done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
-        return F.struct(
-            F.greatest(done["at"], span["end"]).alias("at"),
-            F.when(fresh, F.concat(done["parts"], F.array(kept, F.get(kinds, span["kind"])))).otherwise(
-                done["parts"]).alias("parts"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, cover, lambda done: F.concat(
-        F.array_join(done["parts"], ""), F.substr(text, done["at"] + 1)))).otherwise(text)
+    def covered(ends: Column) -> Column:
+        places = F.zip_with(spans, F.slice(F.concat(F.array(F.lit(0)), ends), F.lit(1), F.size(ends)), lambda s, at: F.struct(
+            s["start"], s["kind"], at.alias("at"), F.greatest(at, s["end"]).alias("end")))
+        return F.concat(F.array_join(_bound(places, lambda p: F.transform(_blocks(p), block)), ""),
+                        F.substr(text, F.try_element_at(ends, F.lit(-1)) + 1))
+
+    def block(places: Column) -> Column:
+        # Finding a place in a text takes as long as what is before it, so each block of spans has its own part.
+        first = F.get(places, F.lit(0))["at"]
+        part = F.substr(text, first + 1, F.try_element_at(places, F.lit(-1))["end"] - first)
+        return _bound(part, lambda own: F.array_join(F.transform(places, lambda p: F.when(p["start"] >= p["at"], F.concat(
+            F.substr(own, p["at"] - first + 1, p["start"] - p["at"]), F.get(kinds, p["kind"]))).otherwise("")), ""))
+
+    ends = F.transform(spans, lambda s: s["end"])
+    return F.when(F.size(spans) > 0, _bound(_running(ends, F.greatest), covered)).otherwise(text)
 
 
 def masked(docs: DataFrame, text: str = "text") -> DataFrame:
