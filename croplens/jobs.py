@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from croplens.config import checkpoint_root, publish_root, warehouse_root
-from croplens.plans import cleaning, precipitation, quality, reports, warehouse
+from croplens.plans import catalog_views, cleaning, effects, precipitation, quality, rainfall_places, reports, warehouse
 from croplens.plans.loading import load_staging, staging_builders
 from croplens.sources import tables as T
 from croplens.sources.sinks import create_view, folder_names, publish_datasets, register_table, write_table
@@ -76,19 +76,17 @@ def clean_climate_indicator(spark: SparkSession, source_dir: str) -> DataFrame:
     return write_table(df, warehouse.STAGING_SCHEMA, "climate_indicator")
 
 
-def _publish_folder(spark: SparkSession) -> str:
-    """A folder of its own for each run, so that runs at the same time do not mix."""
-    return f"{publish_root(spark)}/{uuid.uuid4().hex}"
-
-
 def publish_clean_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the four clean datasets as headed CSV under the publish folder; one status row each."""
-    return publish_datasets(spark, staging_builders(_staging(spark, source_dir)), _publish_folder(spark))
+    """Write the four clean datasets as headed CSV under the publish folder, replacing earlier ones; one status row each."""
+    return publish_datasets(spark, staging_builders(_staging(spark, source_dir)), publish_root(spark))
 
 
 def load_staging_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish the clean datasets, then load the CSV files by position into typed staging tables."""
-    base = _publish_folder(spark)
+    """Publish the clean datasets, then load the CSV files by position into typed staging tables.
+
+    The files get a folder of their own, so that a run never loads what another one publishes.
+    """
+    base = f"{publish_root(spark)}/loads/{uuid.uuid4().hex}"
     status = publish_datasets(spark, staging_builders(_staging(spark, source_dir)), base)
     failed = [r["dataset"] for r in status.where(F.col("status") != "ok").select("dataset").collect()]
     if failed:
@@ -131,6 +129,12 @@ def register_views(wh: warehouse.Warehouse) -> None:
         create_view(fn(panel), name)
 
 
+def publish_report_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the warehouse and its report views in the catalog; rows of each view as another session reads them."""
+    _build(spark, source_dir)
+    return catalog_views.publish_views(spark)
+
+
 def crop_gas_coefficients_end_to_end(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw inputs -> staging -> warehouse -> views -> the crop-by-gas correlation matrix."""
     wh, _ = _build(spark, source_dir)
@@ -289,6 +293,12 @@ def climate_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.climate_anomalies(cleaning.clean_climate_indicator(_read(spark, source_dir, T.CLIMATE_FILE_LINES)))
 
 
+def crop_climate_effects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Crop production of the focus countries explained by emissions, rainfall and temperature together."""
+    weather = cleaning.weather_wide(_read(spark, source_dir, T.CO2_ANNUAL), _read(spark, source_dir, T.CLIMATE_FILE_LINES))
+    return effects.crop_climate_effects(cleaning.clean_cereal(_read(spark, source_dir, T.CROP_RECORDS)), weather)
+
+
 def crop_production_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-country production trend of each crop."""
     return reports.crop_production_trend(reports.cereal_prod(_warehouse(spark, source_dir)))
@@ -399,6 +409,18 @@ def station_annual_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return precipitation.station_annual_totals(_stations(spark, source_dir))
 
 
+def station_grid_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Complete years of every station beside the nearest grid cell's annual total."""
+    return rainfall_places.station_grid_comparison(
+        _stations(spark, source_dir), precipitation.grid_cells(_read(spark, source_dir, T.GRID_LINES)))
+
+
+def country_rainfall_from_grid(spark: SparkSession, source_dir: str) -> DataFrame:
+    """National annual rainfall averaged over each country's grid cells."""
+    return rainfall_places.country_rainfall_from_grid(
+        precipitation.grid_cells(_read(spark, source_dir, T.GRID_LINES)), _read(spark, source_dir, T.CELL_COUNTRIES))
+
+
 def station_monthly_normals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per station and calendar month: years reported and rainfall statistics."""
     return precipitation.station_monthly_normals(_stations(spark, source_dir))

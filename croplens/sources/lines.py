@@ -205,13 +205,13 @@ def parse_station_lines(lines: DataFrame, station_name: str = "rtrim") -> DataFr
         if name in _STATION_DECIMALS or name in _STATION_INTEGERS:
             ok = ok & (raw.isNull() | cols[name].isNotNull())
     # A line with the wrong field count yields NULL fields.
-    guarded = {k: F.when(count_ok, v) for k, v in cols.items()}
-    return df.select(
-        "archive", "member", "line_no", "line",
-        *[guarded[n].alias(n) for n in STATION_FIELDS],
+    row = F.struct(
+        *[F.when(count_ok, cols[n]).alias(n) for n in STATION_FIELDS],
         F.when(count_ok, F.substring(F.ltrim(F.try_element_at(f, F.lit(6))), 1, 4).try_cast("int")).alias("year"),
-        F.coalesce(ok, F.lit(False)).alias("__ok"),
-    )
+        F.coalesce(ok, F.lit(False)).alias("__ok"))
+    # As generator output the row is computed once; a filter on it would otherwise be
+    # copied below the parse and split the line again for every field it reads.
+    return df.select("archive", "member", "line_no", "line", F.inline(F.array(row)))
 
 
 def station_member_lines(lines: DataFrame, prefixes: Sequence[str] | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ WB_SERIES_WIDE = "wb_series_wide"
 CO2_ANNUAL = "co2_annual"
 GRID_LINES = "grid_lines"
 STATION_LINES = "station_lines"
+CELL_COUNTRIES = "cell_countries"
 INDICATOR_META = "indicator_meta"
 
 
