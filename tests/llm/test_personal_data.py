@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 import re
 
-import pytest
 from pyspark.sql import functions as F
 
 from croplens.llm import personal_data
@@ -41,14 +40,11 @@ def test_exact_kinds_equal_plain_patterns(spark):
     assert _found(spark, texts) == dict(enumerate(map(_exact, texts)))
 
 
-@pytest.mark.parametrize(("text", "kind", "count"), [
-    ("12 " * 100_000, "card", 0), ("7" * 300_000, "ip", 0), ("Phone: " + "12-" * 50_000, "number", 0),
-    ("anna.b@example.org " * 30_000, "email", 30_000), ("a@b" + ".c" * 50_000, "email", 1), ("1.2.3.4." * 20_000, "ip", 20_000),
-    ("+1 (" * 50_000, "phone", 0), ("Maria Schmidt, " * 3_000, "name", 3_000), ("A1" * 100_000, "secret", 1)])
-def test_texts_with_very_many_matches(spark, text, kind, count):
-    table = spark.createDataFrame([(text,)], "text string")
-    found = personal_data.find_personal_data(table).select(
-        F.size(F.filter("spans", lambda s: s["kind"] == personal_data.KINDS.index(kind))))
-    assert found.first()[0] == count
-    if count:
-        assert personal_data.masked(table).select(F.regexp_count("text", F.lit(f"<{kind.upper()}>"))).first()[0] == count
+def test_texts_with_very_many_matches(spark):
+    texts = [("12 " * 100_000, "card", 0), ("7" * 300_000, "ip", 0), ("Phone: " + "12-" * 50_000, "number", 0),
+             ("anna.b@example.org " * 30_000, "email", 30_000), ("a@b" + ".c" * 50_000, "email", 1),
+             ("1.2.3.4." * 20_000, "ip", 20_000), ("+1 (" * 50_000, "phone", 0), ("Maria Schmidt, " * 3_000, "name", 3_000),
+             ("A1" * 100_000, "secret", 1)]
+    table = spark.createDataFrame(texts, "text string, kind string, n int").repartition(9)
+    masked = personal_data.masked(table).select("kind", "n", F.regexp_count("text", F.concat(F.lit("<"), F.upper("kind"), F.lit(">"))))
+    assert all(n == found for _, n, found in masked.collect())
