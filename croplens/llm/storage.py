@@ -6,14 +6,16 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from croplens.config import warehouse_root
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name below the session's shared checkpoint folder.
 
     ``spark.checkpoint.dir`` names it on a cluster; where it is unset, as in a
-    local session, the folder lies in the session's warehouse.
+    local session, the folder lies in the session's warehouse, which a cluster must share.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    root = spark.conf.get("spark.checkpoint.dir", None) or warehouse_root(spark)
     return f"{root.rstrip('/')}/croplens-{purpose}-{uuid.uuid4().hex}"
 
 
