@@ -242,5 +242,5 @@ def mask(text: Column, spans: Column) -> Column:
 def masked(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with personal data and secrets in the text replaced by their kind."""
     found = find_personal_data(docs.select(F.struct("*").alias("own"), F.col(text).alias("text")))
-    return found.select("own.*", mask(F.col("text"), F.col("spans")).alias("_masked")).withColumn(
-        text, F.col("_masked")).drop("_masked")
+    return found.select("own", mask(F.col("text"), F.col("spans")).alias("masked")).select(*(
+        F.col("masked").alias(c) if c == text else F.col(f"own.`{c}`") for c in docs.columns))
