@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from croplens.config import checkpoint_root, publish_root, warehouse_root
-from croplens.plans import catalog_views, cleaning, effects, precipitation, quality, rainfall_places, reports, warehouse
+from croplens.plans import catalog_views, cleaning, crop_panels, effects, precipitation, quality, rainfall_places, reports, warehouse
 from croplens.plans.loading import load_staging, staging_builders
 from croplens.sources import tables as T
 from croplens.sources.sinks import create_view, folder_names, publish_datasets, register_table, write_table
@@ -299,6 +299,18 @@ def crop_climate_effects(spark: SparkSession, source_dir: str) -> DataFrame:
     return effects.crop_climate_effects(cleaning.clean_cereal(_read(spark, source_dir, T.CROP_RECORDS)), weather)
 
 
+def crop_yield_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Harvested area, yield and production of every crop, country and year, a missing one computed."""
+    return crop_panels.crop_yield_panel(cleaning.clean_cereal(_read(spark, source_dir, T.CROP_RECORDS)))
+
+
+def dry_year_crop_production(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Crop production against its trend, beside the share of each country's land that was unusually dry."""
+    return crop_panels.dry_year_crop_production(
+        cleaning.clean_cereal(_read(spark, source_dir, T.CROP_RECORDS)),
+        precipitation.grid_cells(_read(spark, source_dir, T.GRID_LINES)), _read(spark, source_dir, T.CELL_COUNTRIES))
+
+
 def crop_production_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-country production trend of each crop."""
     return reports.crop_production_trend(reports.cereal_prod(_warehouse(spark, source_dir)))
@@ -415,6 +427,12 @@ def station_grid_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
         _stations(spark, source_dir), precipitation.grid_cells(_read(spark, source_dir, T.GRID_LINES)))
 
 
+def station_months_filled(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly rainfall of every station without gaps, missing months estimated from the nearest grid cell."""
+    return rainfall_places.station_months_filled(
+        _stations(spark, source_dir), precipitation.grid_cells(_read(spark, source_dir, T.GRID_LINES)))
+
+
 def country_rainfall_from_grid(spark: SparkSession, source_dir: str) -> DataFrame:
     """National annual rainfall averaged over each country's grid cells."""
     return rainfall_places.country_rainfall_from_grid(
@@ -478,10 +496,26 @@ def station_stream_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
         _stream_paths(spark, "station_stream_coverage", source_dir, "pairs"))
 
 
+def station_stream_coverage_updates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest counts of a stream that emits a station's distinct-year count whenever it changes."""
+    return streams.station_stream_coverage_updates(
+        spark, _station_stream_source(source_dir),
+        _stream_paths(spark, "station_stream_coverage_updates", source_dir, "changes"))
+
+
 # ---------------------------------------------------------------------------
 # Checks and profiles
 # ---------------------------------------------------------------------------
 
+def country_name_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Country names spelled differently within or between the raw tables."""
+    columns = {T.CITY_ROSTER: "country", T.EMISSION_HISTORY: "country", T.CELL_COUNTRIES: "country",
+               T.CROP_RECORDS: "area", T.WB_SERIES_WIDE: "country_name", T.CO2_ANNUAL: "entity"}
+    names = {table: _read(spark, source_dir, table).select(F.col(column).alias("country")) for table, column in columns.items()}
+    climate = cleaning.clean_climate_indicator(_read(spark, source_dir, T.CLIMATE_FILE_LINES))
+    return quality.country_name_audit(names | {T.CLIMATE_FILE_LINES: climate})
+
+
 def crop_records_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Checks of the raw crop statistics; flagged rows go to ``quality.crop_records_flagged``."""
     flagged = quality.crop_records_flagged(_read(spark, source_dir, T.CROP_RECORDS))

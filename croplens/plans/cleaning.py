@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from croplens.functions.numbers import DECIMAL_MEASURE
 from croplens.functions.text import replace_values
 from croplens.operators.joins import join_inner
-from croplens.operators.projection import filter_in_list, normalize_column_names, project_columns, project_rename
+from croplens.operators.projection import filter_in_list, normalize_column_names, project_rename
 from croplens.operators.reshape import pivot_strict, unpivot
 from croplens.operators.sets import sort_rows, union_by_name
 from croplens.sources.lines import CLIMATE_MEASURES, label_climate_measures, parse_annual_series
@@ -76,13 +76,12 @@ GROUP BY country
 def clean_cereal(crops: DataFrame, aliases: Mapping[str, str] = CEREAL_COUNTRY_ALIASES) -> DataFrame:
     """``cereal_data``: one row per raw crop row, repeats kept, nothing filtered.
 
-    Drops the domain, year code and flag columns, renames the FAO codes and
+    Leaves out the domain, year code and flag columns, renames the FAO codes and
     area, harmonizes the listed country spellings (exact text only) and keeps
     the value as ``decimal(24,6)``. Column names may be those of the exported
     files, such as ``Area Code (FAO)``.
     """
     df = project_rename(normalize_column_names(crops), CEREAL_CODE_COLUMNS)
-    df = project_columns(df, drop=["year_code", "flag", "flag_description", "domain_code", "domain"])
     return df.select(
         F.col("area_code_fao").cast("string").alias("country_id"),
         replace_values(F.col("area"), aliases).alias("country"),

@@ -8,13 +8,14 @@ rejected that way too, since its numeric columns hold names.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
-from croplens.sources.csv import parse_lines_by_position
+from croplens.plans.cleaning import clean_cereal
+from croplens.sources.csv import parse_lines_by_position, read_csv_by_name
 from croplens.sources.sinks import create_schemas, write_table
 from croplens.plans.warehouse import STAGING_SCHEMA, WAREHOUSE_CTES_SQL, Staging
 
@@ -36,6 +37,15 @@ STAGING_SCHEMAS: dict[str, StructType] = {
 REJECT_TABLE = "load_rejects"
 
 
+# Headers of exported crop statistics that the staging table needs, in snake case.
+EXPORTED_CROP_COLUMNS = ("area_code_(fao)", "area", "element_code", "element", "item_code_(fao)", "item", "year", "unit", "value")
+
+
+def clean_cereal_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``cereal_data`` rows straight from the CSV files that the statistics agency exports, one per record."""
+    return clean_cereal(read_csv_by_name(spark, paths, EXPORTED_CROP_COLUMNS))
+
+
 def staging_builders(st: Staging) -> dict[str, Callable[[], DataFrame]]:
     """The four clean datasets by published name, each built on demand."""
     return {

@@ -8,9 +8,14 @@ the shuffle instead of being sent whole to one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from functools import reduce
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from croplens.plans.cleaning import CLEAN_CLIMATE_INDICATOR_SQL
 from croplens.plans.precipitation import valid_station_records
 from croplens.plans.precipitation import STATION_RECORDS_SQL
 from croplens.sources.lines import GRID_MONTHS, parse_grid_lines
@@ -174,3 +179,47 @@ APPROX_CITY_ROWS_SQL = """
 SELECT country, CAST(count(DISTINCT city) AS DOUBLE) AS approx_cities, CAST(count(*) AS BIGINT) AS rows
 FROM city_roster WHERE country IS NOT NULL GROUP BY country
 """
+
+
+# Names that differ in more than letter case and outer spaces, folded.
+COUNTRY_SYNONYMS = {"united states of america": "united states"}
+
+
+def country_name_audit(names: Mapping[str, DataFrame], synonyms: Mapping[str, str] = COUNTRY_SYNONYMS) -> DataFrame:
+    """Country texts that joins on exact names would lose: those spelled in two or more ways within or between sources.
+
+    ``names`` gives each source's rows with a column ``country``; NULLs are
+    ignored. Texts are folded by lower-casing A-Z and removing outer spaces.
+    Rows are counted before they are brought together, so only distinct texts meet.
+    """
+    counted = reduce(DataFrame.unionByName, (
+        rows.where("country is not null").groupBy("country").agg(F.count(F.lit(1)).alias("rows")).withColumn("source", F.lit(source))
+        for source, rows in names.items()))
+    folded = F.translate(F.trim("country"), ascii_uppercase, ascii_lowercase)
+    for text, name in synonyms.items():
+        folded = F.when(folded == text, F.lit(name)).otherwise(folded)
+    alike = Window.partitionBy("folded_name")
+    return counted.withColumn("folded_name", folded).withColumn(
+        "spellings", F.size(F.collect_set("country").over(alike)).cast("bigint")).where("spellings > 1").select(
+        "folded_name", "source", "country", "rows", "spellings")
+
+
+COUNTRY_NAME_AUDIT_SQL = f"""
+WITH texts AS (
+  SELECT 'city_roster' AS source, country FROM city_roster
+  UNION ALL SELECT 'emission_history', country FROM emission_history
+  UNION ALL SELECT 'cell_countries', country FROM cell_countries
+  UNION ALL SELECT 'crop_records', area FROM crop_records
+  UNION ALL SELECT 'wb_series_wide', country_name FROM wb_series_wide
+  UNION ALL SELECT 'co2_annual', entity FROM co2_annual
+  UNION ALL SELECT 'climate_file_lines', country FROM ({CLEAN_CLIMATE_INDICATOR_SQL}) c
+), folded AS (
+  SELECT *, translate(trim(country, ' '), '{ascii_uppercase}', '{ascii_lowercase}') AS f FROM texts WHERE country IS NOT NULL
+), named AS (
+  SELECT source, country, CASE WHEN f = 'united states of america' THEN 'united states' ELSE f END AS folded_name FROM folded
+), variants AS (
+  SELECT folded_name, count(DISTINCT country) AS spellings FROM named GROUP BY folded_name
+)
+SELECT folded_name, source, country, count(*) AS "rows", spellings
+FROM named JOIN variants USING (folded_name) WHERE spellings > 1 GROUP BY ALL
+"""

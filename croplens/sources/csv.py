@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import csv
+import re
+from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from croplens.functions.text import csv_cells
+from croplens.operators.projection import snake_case
 
 
 def read_csv_header(spark: SparkSession, path: str, schema: StructType | None = None,
@@ -27,6 +34,43 @@ def read_csv_header(spark: SparkSession, path: str, schema: StructType | None =
     return reader.csv(path)
 
 
+def _layouts(spark: SparkSession, paths: Sequence[str]) -> dict[tuple[str, ...], list[str]]:
+    """Files by the column names in their first line. The driver holds one line for each file, as it does their listing."""
+    lines = spark.read.text(list(paths)).where(F.trim("value") != "").select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("n"), "value")
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for row in lines.where("start = 0").groupBy("file").agg(F.min_by("value", "n").alias("header")).collect():
+        names = tuple(snake_case(name.strip()) for name in next(csv.reader([row.header.lstrip("\ufeff")])))
+        layouts.setdefault(names, []).append(unquote(row.file))
+    return layouts
+
+
+def read_csv_by_name(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Read the named columns, as text, from CSV files that may each have another column order.
+
+    Headers are compared in snake case, so letter case does not matter. A file
+    without one of the columns, or with two of that name, raises ``ValueError``,
+    and a record with too few or too many fields fails the query. Fields may
+    hold line breaks, so each file is read by one task.
+    """
+    tables = []
+    for names, files in sorted(_layouts(spark, paths).items()):
+        wrong = [c for c in columns if names.count(c) != 1]
+        if wrong:
+            raise ValueError(f"{files[0]} does not have exactly one column for each of {wrong}")
+        schema = StructType([StructField(c if c in columns else f"unused_{i}", StringType()) for i, c in enumerate(names)])
+        reader = (spark.read.schema(schema).option("header", True).option("quote", '"').option("escape", '"')
+                  .option("multiLine", True).option("mode", "FAILFAST").option("columnPruning", False)
+                  # What an empty field is read as: a text no file holds, which keeps NULL apart from a quoted "".
+                  .option("nullValue", "\0"))
+        # Names are taken literally, not as patterns.
+        tables.append(reader.csv([re.sub(r"([\[\]{}*?\\])", r"\\\1", f) for f in files]).select(*(f"`{c}`" for c in columns)))
+    if not tables:
+        return spark.createDataFrame([], StructType([StructField(c, StringType()) for c in columns]))
+    return reduce(DataFrame.unionByName, tables)
+
+
 def parse_lines_by_position(lines: DataFrame, schema: StructType, line_col: str = "line") -> DataFrame:
     """Map CSV lines onto ``schema`` by position, flagging lines that do not fit.
 

@@ -74,6 +74,14 @@ def station_stream_ingest(spark: SparkSession, source: str, accepted: StreamPath
             spark.read.schema(bad.schema).parquet(quarantine.output).select("archive", "member", "line_no", "line"))
 
 
+def _new_station_years(spark: SparkSession, source: str, prefixes: Sequence[str], as_of_year: int, n_years: int) -> DataFrame:
+    """Stream of the recent (station, year) pairs, each when it first appears."""
+    lines = read_line_stream(spark, source)
+    parsed = parse_station_lines(station_member_lines(lines, prefixes), station_name="nospace")
+    recent = filter_recent_years(parsed.where("__ok"), "year", as_of_year, n_years)
+    return recent.select("gcn_identifier", "year").dropDuplicates(["gcn_identifier", "year"])
+
+
 def station_stream_coverage(spark: SparkSession, source: str, pairs: StreamPaths,
                             prefixes: Sequence[str] = STATION_PREFIXES, as_of_year: int = AS_OF_YEAR,
                             n_years: int = RECENT_YEARS) -> DataFrame:
@@ -84,10 +92,36 @@ def station_stream_coverage(spark: SparkSession, source: str, pairs: StreamPaths
     on arrival order or batching, and replays after a restart add nothing.
     The counts are a small aggregation over the pair table.
     """
-    lines = read_line_stream(spark, source)
-    parsed = parse_station_lines(station_member_lines(lines, prefixes), station_name="nospace")
-    recent = filter_recent_years(parsed.where("__ok"), "year", as_of_year, n_years)
-    new_pairs = recent.select("gcn_identifier", "year").dropDuplicates(["gcn_identifier", "year"])
+    new_pairs = _new_station_years(spark, source, prefixes, as_of_year, n_years)
     _run(new_pairs, pairs)
     seen = spark.read.schema(new_pairs.schema).parquet(pairs.output)
     return seen.groupBy("gcn_identifier").agg(F.count_distinct("year").cast("bigint").alias("counts"))
+
+
+COVERAGE_CHANGES = StructType([
+    StructField("gcn_identifier", StringType()), StructField("counts", LongType()), StructField("batch", LongType())])
+
+
+def station_stream_coverage_updates(spark: SparkSession, source: str, changes: StreamPaths,
+                                    prefixes: Sequence[str] = STATION_PREFIXES, as_of_year: int = AS_OF_YEAR,
+                                    n_years: int = RECENT_YEARS) -> DataFrame:
+    """Append each station's new distinct-year count to ``changes.output`` whenever lines change it.
+
+    Only (station, year) pairs never seen before reach the counts, so repeated
+    lines and further months emit nothing. Returns the latest count of every
+    station. A batch that is replayed after a stop writes the same rows under
+    the same number again, which leaves the latest counts as they are.
+    """
+    counts = _new_station_years(spark, source, prefixes, as_of_year, n_years).groupBy("gcn_identifier").agg(
+        F.count(F.lit(1)).alias("counts"))
+
+    def append(batch: DataFrame, number: int) -> None:
+        batch.select("gcn_identifier", "counts", F.lit(number).cast("bigint").alias("batch")).write.mode("append").parquet(changes.output)
+
+    # The folder must exist even if the source has no line yet.
+    spark.createDataFrame([], COVERAGE_CHANGES).write.mode("ignore").parquet(changes.output)
+    query = (counts.writeStream.outputMode("update").foreachBatch(append)
+             .option("checkpointLocation", changes.checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+    written = spark.read.schema(COVERAGE_CHANGES).parquet(changes.output)
+    return written.groupBy("gcn_identifier").agg(F.max_by("counts", "batch").alias("counts"))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 RAW_TABLES = ["city_roster", "crop_records", "emission_history", "climate_file_lines", "wb_series_wide",
-              "co2_annual", "grid_lines", "station_lines", "indicator_meta"]
+              "co2_annual", "grid_lines", "station_lines", "indicator_meta", "cell_countries"]
 
 
 @pytest.fixture(scope="session")

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from croplens import jobs
-from croplens.plans import cleaning, loading, precipitation, quality, reports, warehouse
+from croplens.plans import cleaning, crop_panels, loading, precipitation, quality, reports, warehouse
 
 from conftest import assert_same_rows
 
@@ -44,6 +44,7 @@ CASES = {
     "cereal_gas_totals_once": reports.CEREAL_GAS_TOTALS_ONCE_SQL,
     "gas_panel_by_sector": reports.GAS_PANEL_BY_SECTOR_SQL,
     "crop_climate_coefficients": reports.CROP_CLIMATE_COEFFICIENTS_SQL,
+    "crop_yield_panel": crop_panels.CROP_YIELD_PANEL_SQL,
     "crop_production_trend": reports.CROP_PRODUCTION_TREND_SQL,
     "climate_anomalies": reports.CLIMATE_ANOMALIES_SQL,
     "world_bank_long": cleaning.WORLD_BANK_LONG_SQL,
@@ -65,7 +66,9 @@ CASES = {
     "station_annual_totals": precipitation.STATION_ANNUAL_TOTALS_SQL,
     "station_monthly_normals": precipitation.STATION_MONTHLY_NORMALS_SQL,
     "station_stream_coverage": precipitation.STATION_STREAM_COVERAGE_SQL,
+    "station_stream_coverage_updates": precipitation.STATION_STREAM_COVERAGE_SQL,
     "station_stream_ingest": precipitation.INGEST_STATION_ARCHIVE_SQL,
+    "country_name_audit": quality.COUNTRY_NAME_AUDIT_SQL,
     "crop_records_checks": quality.CROP_RECORDS_CHECKS_SQL,
     "station_conflicting_months": quality.STATION_CONFLICTING_MONTHS_SQL,
 }
