@@ -1,11 +1,17 @@
 """Licence statements in texts, paragraph by paragraph.
 
-A logistic regression over word pairs and triples assigns each line of text to
-a licence family or to "unknown". It is trained on variations of the templates
-below, with their words shuffled and with look-alikes as unknown examples, and
+Lines that were wrapped are joined first: a line break is a wrap if the line
+ends no sentence and the next word would not have fitted the widest line between
+the blank lines around it. Other line breaks end a paragraph, so that notices
+listed one below the other are told apart.
+
+A logistic regression over word pairs and triples assigns each paragraph to
+a licence family or to none. It is trained on variations of the templates
+below, with their words shuffled and with look-alikes as examples of none, and
 its probabilities are calibrated on variations kept aside. A prediction counts
 as confirmed when the paragraph also shares most of its words' order with a
-template of the family.
+template of the family, and at least half of what only that family's templates
+say. If it is not confirmed but speaks of a licence, the family is "unknown".
 
 Null and blank texts have no paragraphs. Case and punctuation do not matter.
 """
@@ -48,11 +54,19 @@ TEMPLATES = {
     "CC0": (
         "To the extent possible under law, the author has waived all copyright and related rights to this work.",
         "This work has been dedicated to the public domain under CC0 1.0."),
+    "EPL": (
+        "Released under the Eclipse Public License 2.0.",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+        "License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/"),
     "GPL": (
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation.",
         "Released under the GPL version 2."),
+    "ISC": (
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     "LGPL": (
         "This library is licensed under the GNU Lesser General Public License, version 3.",
         "Released under the LGPL version 2.1."),
@@ -60,6 +74,11 @@ TEMPLATES = {
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         "associated documentation files, to deal in the Software without restriction.",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+        "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
+        "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
+        "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
+        "following conditions:",
         "This project is available under the terms of the MIT license."),
     "MPL": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
@@ -73,29 +92,63 @@ LOOK_ALIKES = (
     "The software is subject to change.", "Copyright belongs to the author.", "It was published by the foundation.",
 )
 UNKNOWN = "unknown"
-FAMILIES = (*TEMPLATES, UNKNOWN)
+NONE = "none"
+FAMILIES = (*TEMPLATES, NONE)
 
 VARIATIONS = 24
 MIN_SIMILARITY = 0.6
+MIN_OWN_SHARE = 0.5
 _TABLE_BITS = 18
 _FOUND = "array<struct<paragraph: int, family: string, probability: double, similarity: double, confirmed: boolean>>"
 _FOLD = bytes(32 if i < 48 and i != 10 or 57 < i < 65 or 90 < i < 97 or 122 < i < 128 else i + 32 * (64 < i < 91)
               for i in range(256))
 
 
-def _grams(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the word pairs and triples within lines, and the line of each."""
+_LICENCE_WORDS = segment_hashes(b"license licence licensed licenced", np.array([0, 8, 16, 25]), np.array([7, 15, 24, 33]))
+
+
+def _paragraphs(text: bytes, breaks: np.ndarray, first_lines: np.ndarray, starts: np.ndarray, lines: np.ndarray) -> np.ndarray:
+    """For each line that holds a word, the first line of its paragraph; ``lines`` tells each word's line.
+
+    Widths are counted in bytes. ``first_lines`` are those that begin a text.
+    """
+    used, first_words = np.unique(lines, return_index=True)
+    begins = np.append(0, breaks + 1)[used]
+    widths = np.append(breaks, len(text))[used] - begins
+    # A blank line or the start of a text ends a block.
+    new_block = np.diff(used, prepend=-2) > 1
+    new_block |= np.isin(used, first_lines)
+    blocks = np.cumsum(new_block) - 1
+    widest = np.maximum.reduceat(widths, np.flatnonzero(new_block))[blocks]
+    # Words as they stand in the text, with their punctuation.
+    all_starts, all_ends = word_bounds(text)
+    at = np.searchsorted(all_ends, starts[first_words], side="right")
+    next_word = all_ends[at] - all_starts[at]
+    data = np.frombuffer(text, dtype=np.uint8)
+    last = data[np.maximum(begins + widths - 1, 0)]
+    wrapped = (widths[:-1] + 1 + next_word[1:] > widest[:-1]) & ~np.isin(last[:-1], np.frombuffer(b".:;!?", dtype=np.uint8))
+    new = new_block.copy()
+    new[1:] |= ~wrapped
+    return np.repeat(used[new], np.diff(np.append(np.flatnonzero(new), len(used))))
+
+
+def _grams(text: bytes, first_lines: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the word pairs and triples within paragraphs, the first line of each one's paragraph, and paragraphs that name a licence."""
     folded = text.translate(_FOLD)
     starts, ends = word_bounds(folded)
-    lines = np.searchsorted(np.flatnonzero(np.frombuffer(folded, dtype=np.uint8) == 10), starts)
     words = segment_hashes(folded, starts, ends)
     if len(words) < 2:
-        return words[:0], lines[:0]
+        return words[:0], starts[:0], starts[:0]
+    breaks = np.flatnonzero(np.frombuffer(folded, dtype=np.uint8) == 10)
+    lines = np.searchsorted(breaks, starts)
+    used, places = np.unique(lines, return_inverse=True)
+    lines = _paragraphs(text, breaks, used[:1] if first_lines is None else first_lines, starts, lines)[places]
+    naming = np.unique(lines[np.isin(words, _LICENCE_WORDS)])
     pairs = mix(words[:-1] * np.uint64(3) + words[1:])
     triples = mix(pairs[:-1] * np.uint64(5) + words[2:])
     same_two, same_three = lines[:-1] == lines[1:], lines[:-2] == lines[2:]
     return np.concatenate([pairs[same_two], triples[same_three]]), np.concatenate(
-        [lines[:-1][same_two], lines[:-2][same_three]])
+        [lines[:-1][same_two], lines[:-2][same_three]]), naming
 
 
 @dataclass(frozen=True)
@@ -107,29 +160,43 @@ class LicenceModel:
     bias: np.ndarray
     templates: tuple[tuple[int, np.ndarray], ...]
 
+    def _similarity(self, own: np.ndarray, family: int) -> tuple[float, bool]:
+        """Largest share of word pairs and triples in common with a template, and whether that confirms the family."""
+        best = (0.0, False)
+        others = np.concatenate([t for label, t in self.templates if label != family])
+        for label, template in self.templates:
+            if label == family:
+                share = len(np.intersect1d(own, template)) / min(len(own), len(template))
+                only = np.setdiff1d(template, others)
+                sure = share >= MIN_SIMILARITY and len(np.intersect1d(own, only)) >= MIN_OWN_SHARE * min(len(only), len(own))
+                best = max(best, (share, sure), key=lambda found: (found[1], found[0]))
+        return best
+
     def scan(self, texts: list[bytes]) -> list[list[dict]]:
         """Per text, its paragraphs that state a licence."""
         firsts = np.cumsum([0] + [t.count(b"\n") + 1 for t in texts])
         out: list[list[dict]] = [[] for _ in texts]
-        grams, lines = _grams(b"\n".join(texts))
+        grams, lines, naming = _grams(b"\n".join(texts), firsts[:-1])
+        if not len(grams):
+            return out
         near = np.flatnonzero(self._marks[grams >> np.uint64(64 - _TABLE_BITS)])
         at = np.minimum(np.searchsorted(self.grams, grams[near]), len(self.grams) - 1)
         known = self.grams[at] == grams[near]
-        # Other paragraphs have the score of the bias, which says "unknown".
+        # Other paragraphs have the score of the bias, which says "none".
         for line in np.unique(lines[near[known]]).tolist():
             here = at[known & (lines[near] == line)]
             score = self.bias + self.weights[np.unique(here)].sum(axis=0)
             chance = np.exp(score - score.max())
             chance /= chance.sum()
             best = int(chance.argmax())
-            if FAMILIES[best] != UNKNOWN:
-                own = np.unique(grams[lines == line])
-                similarity = max(len(np.intersect1d(own, template)) / min(len(own), len(template))
-                                 for family, template in self.templates if family == best)
+            if FAMILIES[best] != NONE:
+                similarity, confirmed = self._similarity(np.unique(grams[lines == line]), best)
+                if not confirmed and line not in naming:
+                    continue
                 text = int(np.searchsorted(firsts, line, side="right")) - 1
                 out[text].append({
-                    "paragraph": line - int(firsts[text]), "family": FAMILIES[best], "probability": float(chance[best]),
-                    "similarity": similarity, "confirmed": similarity >= MIN_SIMILARITY})
+                    "paragraph": line - int(firsts[text]), "family": FAMILIES[best] if confirmed else UNKNOWN,
+                    "probability": float(chance[best]), "similarity": similarity, "confirmed": confirmed})
         return out
 
     @property
@@ -195,7 +262,7 @@ def fit_licences(seed: int = 11, steps: int = 150) -> LicenceModel:
 
 
 def licence_statements(text: Column, model: LicenceModel) -> Column:
-    """Array of licence statements in a text column; ``paragraph`` numbers the text's lines from 0."""
+    """Array of licence statements in a text column; ``paragraph`` is the line, from 0, where it begins."""
 
     @F.pandas_udf(_FOUND)
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

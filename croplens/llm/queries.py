@@ -58,10 +58,11 @@ def byte_pair_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def licence_scan(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Licence statements of every document, with the families they name."""
+    """Licence statements of every document, with the families that are confirmed."""
     found = licences.licence_statements(F.col("text"), licences.fit_licences())
     return _table(spark, source_dir, "documents").select("doc_id", found.alias("statements")).select(
-        "doc_id", F.array_join(F.array_sort(F.array_distinct("statements.family")), ",").alias("families"), "statements")
+        "doc_id", F.array_join(F.array_sort(F.array_distinct(F.filter("statements", lambda s: s["confirmed"])["family"])), ",").alias("families"),
+        "statements")
 
 
 def near_duplicate_components(spark: SparkSession, source_dir: str) -> DataFrame:

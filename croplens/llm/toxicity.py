@@ -5,8 +5,9 @@ classifier minimises the non-negative positive-unlabelled risk: the loss on
 unlabelled texts taken as harmless, less the share that the class prior says is
 due to toxic texts among them, never counted below zero.
 
-A text is described by which beginnings of its words (four to eight bytes, A-Z
-folded) occur in it, so inflected forms of a word count alike. Null and blank
+A text is described by which words, beginnings of words (four to eight bytes)
+and ends of words (eight bytes) occur in it, with A-Z folded, so inflected forms
+and compounds of a word count alike. Null and blank
 texts have no features and get the score of the bias alone.
 """
 
@@ -21,12 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
-from croplens.llm.words import chunks, mix, word_bounds
+from croplens.llm.words import chunks, mix, segment_hashes, word_bounds
 
 # At most this many rows of each kind are gathered to fit the classifier.
 SAMPLE_ROWS = 4000
 FEATURE_BITS = 20
 PREFIX_BYTES = (4, 5, 6, 8)
+# Shorter ends are mostly grammar.
+SUFFIX_BYTES = (8,)
 # A feature is used when it occurs in this many confirmed texts, is so many times as frequent there as in
 # others, and lies so many standard deviations above what chance would give.
 MIN_TEXTS = 3
@@ -35,18 +38,26 @@ MIN_DEVIATIONS = 4.0
 
 
 def _features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Feature numbers of all words, one row per prefix length, and the text that each word belongs to."""
+    """Feature numbers of all words, one row per kind of feature, and the text that each word belongs to.
+
+    A word that an end would hold whole has its beginning there instead, so that it does not count twice.
+    """
     joined = b"\n".join(texts).lower()
     starts, ends = word_bounds(joined)
     firsts = np.cumsum([0] + [len(t) + 1 for t in texts])
     owner = np.searchsorted(firsts, starts, side="right") - 1
-    eights = np.ndarray(len(joined) + 1, dtype="<u8", buffer=joined + bytes(8), strides=(1,))[starts]
+    eights = np.ndarray(len(joined) + 9, dtype="<u8", buffer=bytes(8) + joined + bytes(8), strides=(1,))
     lengths = ends - starts
-    rows = []
+    hashes = {}
     for size in PREFIX_BYTES:
         keep = np.array([(1 << 8 * min(n, size)) - 1 for n in range(9)], dtype=np.uint64)[np.minimum(lengths, 8)]
-        rows.append((mix((eights & keep) + np.uint64(size)) >> np.uint64(64 - FEATURE_BITS)).astype(np.int32))
-    return np.stack(rows), owner
+        hashes[size] = mix((eights[starts + 8] & keep) + np.uint64(size))
+    rows = list(hashes.values())
+    for size in SUFFIX_BYTES:
+        end = mix((eights[ends] >> np.uint64(64 - 8 * size)) + np.uint64(64 + size))
+        rows.append(np.where(lengths > size, end, hashes[size]))
+    rows.append(np.where(lengths > 8, mix(segment_hashes(joined, starts, ends)), hashes[8]))
+    return (np.stack(rows) >> np.uint64(64 - FEATURE_BITS)).astype(np.int32), owner
 
 
 @F.pandas_udf(ArrayType(IntegerType()))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import textwrap
 import re
 import zlib
 
@@ -227,6 +228,48 @@ def test_licences(spark, docs):
     assert docs.select(licences.licence_statements(F.col("text"), model)).count() == docs.count()
 
 
+NOTICES = {
+    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
+           "files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, "
+           "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software.",
+    "GPL": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+           "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+           "conditions are met:",
+    "LGPL": "This library is licensed under the GNU Lesser General Public License, version 3.",
+}
+
+
+@pytest.mark.parametrize("family", NOTICES)
+def test_wrapped_notices_are_found_at_every_width(family):
+    model = licences.fit_licences()
+    for width in range(40, 90):
+        for mark in ("", "# "):
+            lines = [mark + line for line in textwrap.wrap(NOTICES[family], width)]
+            text = "\n".join(["Some words before.", "", *lines, "", "And some after."]).encode()
+            found = model.scan([b"Other text", text])
+            assert found[0] == [] and [(f["paragraph"], f["family"]) for f in found[1] if f["confirmed"]] == [(2, family)], (width, found)
+
+
+def test_listed_and_unlisted_licences():
+    model = licences.fit_licences()
+    listed = b"- Released under the MIT License\n- Licensed under CC BY-SA 4.0\n- Licensed under the Apache License, Version 2.0"
+    unlisted = b"Released under the Artistic Public License 2.0."
+    found = model.scan([listed, unlisted, b"Released under the Eclipse Public License 2.0.", b"", b"\n\n", b"word"])
+    assert [[f["family"] for f in text] for text in found] == [["MIT", "CC BY-SA", "Apache"], ["unknown"], ["EPL"], [], [], []]
+
+
+def test_words_that_differ_at_the_end_only(spark):
+    chooser = random.Random(6)
+    # Made-up compounds: one ending stands for an insult.
+    rows = [(i, f"{_words(chooser, 30)} undercarriage{'zorgumhead' if i % 4 == 0 else 'assembling'} {_words(chooser, 9)}", int(i % 4 == 0))
+            for i in range(600)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(table.where("doc_id < 400"), table.where("doc_id < 400"))
+    scored = table.where("doc_id >= 400").select("toxic", toxicity.toxicity_score(F.col("text"), model).alias("score")).collect()
+    assert all((r.score >= 0.5) == bool(r.toxic) for r in scored)
+
+
 def test_toxicity_on_held_out_texts(spark):
     chooser = random.Random(4)
     # Made-up words stand for insults.
