@@ -30,7 +30,6 @@ from croplens.llm.words import chunks, distinct, shingle_hashes, shingle_lists,
 SHINGLE_WORDS = 5
 MIN_CONTAINED = 0.8
 FUNCTIONS = 48
-SMALLEST_CLASS = 8
 # Items are searched for in blocks of about this many bytes of text, each in its own column.
 BLOCK_BYTES = 16 << 20
 
@@ -66,7 +65,7 @@ class ItemIndex:
         members = defaultdict(list)
         for i, shingles in enumerate(sets):
             if len(shingles):
-                members[max(SMALLEST_CLASS, 1 << (len(shingles) - 1).bit_length())].append(i)
+                members[1 << (len(shingles) - 1).bit_length()].append(i)
         classes = {}
         for size, items in members.items():
             tables = []
@@ -130,8 +129,8 @@ def _search_column(text: Column, index: ItemIndex) -> Column:
 def contained_items(text: Column, items: DataFrame, item_id: str = "item_id", item_text: str = "text") -> Column:
     """Array of (item_id, shingles, shared, contained) for the items found in a text column.
 
-    Items are gathered by the driver one block at a time, so their number is not
-    limited by its memory. Rows of ``items`` that repeat are found once per row.
+    The items' shingles are held by the driver and by every Python worker, so all
+    items together must fit there; the documents may be of any number. Rows of ``items`` that repeat are found once per row.
     """
     named = items.select(F.col(item_id).cast("long").alias("item_id"), F.lower(F.col(item_text)).cast("binary").alias("text"))
     size = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -228,6 +228,18 @@ def test_licences(spark, docs):
     assert docs.select(licences.licence_statements(F.col("text"), model)).count() == docs.count()
 
 
+def test_the_shortest_items_are_all_found(spark):
+    chooser = random.Random(8)
+    items = [(i, _words(chooser, 5 + i % 4)) for i in range(400)]
+    rows = [(i, f"{_words(chooser, chooser.randrange(60))} {text.upper()} {_words(chooser, chooser.randrange(60))}") for i, text in items]
+    table = spark.createDataFrame([*items, (-1, "too few words"), (-2, ""), (-3, None)], "item_id long, text string")
+    docs = spark.createDataFrame([*rows, (-1, "too few words"), (-2, ""), (-3, None)], "doc_id long, text string")
+    found = docs.select("doc_id", F.explode(contamination.contained_items(F.col("text"), table)).alias("x")).select("doc_id", "x.item_id")
+    assert sorted(map(tuple, found.collect())) == [(i, i) for i in range(400)]
+    nothing = docs.select(F.size(contamination.contained_items(F.col("text"), table.where("false"))).alias("n"))
+    assert nothing.where("n = 0").count() == len(rows) + 3
+
+
 NOTICES = {
     "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
            "files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, "
