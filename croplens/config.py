@@ -4,7 +4,8 @@ All locations come from the Spark session so that a cluster's shared
 filesystem settings are honoured:
 
 * tables go under ``spark.sql.warehouse.dir`` (one ``<schema>.db`` folder per
-  schema, as Spark lays out managed tables);
+  schema, as Spark lays out managed tables), or on a cluster that leaves it
+  unset under ``spark.checkpoint.dir``;
 * streaming checkpoints and lineage cuts go under ``spark.checkpoint.dir``;
 * published CSV goes under ``croplens.publish.dir`` when set, else under the
   warehouse folder.
@@ -27,12 +28,13 @@ def warehouse_root(spark: SparkSession) -> str:
     """Root folder of warehouse tables, from ``spark.sql.warehouse.dir``.
 
     Where that is unset Spark names a folder of the driver's working directory,
-    which other machines do not see; only a local session may use it.
+    which other machines may not see. A cluster's tables then go below its shared
+    checkpoint folder.
     """
     root = _strip_slash(spark.conf.get("spark.sql.warehouse.dir"))
     default = f"{os.getcwd()}/spark-warehouse"
     if root.removeprefix("file://").removeprefix("file:") == default and not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("spark.sql.warehouse.dir is not set; point it at a folder that all machines share")
+        return f"{checkpoint_root(spark)}/warehouse"
     return root
 
 

@@ -39,9 +39,9 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def create_schemas(spark: SparkSession, schemas: Sequence[str]) -> None:
-    """Create catalog schemas if they do not exist yet."""
+    """Create catalog schemas, with their folders in the warehouse, if they do not exist yet."""
     for s in schemas:
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{s}`")
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{s}` LOCATION '{warehouse_root(spark)}/{s}.db'")
 
 
 def table_location(spark: SparkSession, schema: str, table: str, root: str | None = None) -> str:
