@@ -11,6 +11,8 @@ stretch of them in sorted order, so joins need no shuffle. Counts are added up w
 a stretch before they are shuffled. Which phrases are frequent reaches the tasks as a
 bitmap of fixed size; a phrase let through by chance costs some work and is dropped
 when the next length is counted, so results are exact however many phrases there are.
+A phrase is counted as its last word after the phrase before it, whose words are known
+by then, so words are put together once per frequent phrase.
 
 Words and phrases are told apart by 64-bit hashes. With a million frequent phrases
 among ten billion, the chance that any of them shares one is about 1 in 2,000.
@@ -26,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from croplens.llm.storage import written
+from croplens.llm.storage import LARGE_ROWS, written
 from croplens.llm.words import mix, segment_hashes
 
 LONGEST = 4
@@ -98,10 +100,15 @@ def _numbers(lang: str, words: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each row of words, for its language."""
     out = np.full(len(words), xxhash.xxh3_64_intdigest(lang.encode()), dtype=np.uint64)
     for column in words.T:
-        out = mix(out * np.uint64(0x9E3779B97F4A7C15) + column)
+        out = _extended(out, column)
     return out
 
 
+def _extended(heads: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Numbers of phrases from those without the last word, and that word."""
+    return mix(heads * np.uint64(0x9E3779B97F4A7C15) + last)
+
+
 def _occurrences(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
     """Language, places and words of each stretch."""
     for batch in batches:
@@ -150,17 +157,19 @@ def _selected(lang: str, places: np.ndarray, words: np.ndarray, frequent: np.nda
 
 
 def _counted(length: int):
-    """Phrases of ``length + 1`` words and their counts within a few stretches."""
+    """Phrases of ``length + 1`` words, as head and last word, and their counts within a few stretches."""
 
-    def counts(held: list[np.ndarray]) -> pa.RecordBatch:
-        numbers, n = np.unique(np.concatenate(held), return_counts=True)
-        return pa.record_batch([pa.array(numbers.view(np.int64)), pa.array(n)], ["number", "n"])
+    def counts(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        heads, last = map(np.concatenate, zip(*held, strict=True))
+        _, first, n = np.unique(_extended(heads, last), return_index=True, return_counts=True)
+        return pa.record_batch([pa.array(heads[first].view(np.int64)), pa.array(last[first].view(np.int64)), pa.array(n)],
+                               ["head", "last", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
+        held: list[tuple[np.ndarray, np.ndarray]] = []
         for lang, _, words in _longer(batches, length):
-            held.append(_numbers(lang, words))
-            if sum(map(len, held)) >= COUNTED_AT_ONCE:
+            held.append((_numbers(lang, words[:, :-1]), words[:, -1]))
+            if sum(len(last) for _, last in held) >= COUNTED_AT_ONCE:
                 yield counts(held)
                 held = []
         if held:
@@ -169,26 +178,21 @@ def _counted(length: int):
     return count
 
 
-def _named(length: int):
-    """The distinct phrases of each stretch: number, lang, words."""
-
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, _, words in _occurrences(batches, length):
-            numbers, first = np.unique(_numbers(lang, words), return_index=True)
-            offsets = pa.array(np.arange(len(first) + 1, dtype=np.int32) * length)
-            flat = pa.array(words[first].view(np.int64).ravel())
-            yield pa.record_batch([pa.array(numbers.view(np.int64)), pa.array([lang] * len(first)),
-                                   pa.ListArray.from_arrays(offsets, flat)], ["number", "lang", "words"])
-
-    return name
+def _phrase_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (head, last, n) with the number of the phrase."""
+    for batch in batches:
+        heads, last = (column.to_numpy().view(np.uint64) for column in batch.columns[:2])
+        yield pa.record_batch([pa.array(_extended(heads, last).view(np.int64)), *batch.columns], ["number", "head", "last", "n"])
 
 
 def _word_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The numbers of single words, from rows (lang, word)."""
+    """Rows (lang, word, n) with the number of the single word."""
     for batch in batches:
         langs, words = np.array(batch[0].to_pylist(), dtype=object), batch[1].to_numpy().view(np.uint64)
-        for lang in sorted(set(langs)):
-            yield pa.record_batch([pa.array(_numbers(lang, words[langs == lang][:, None]).view(np.int64))], ["number"])
+        numbers = np.empty(len(words), dtype=np.uint64)
+        for lang in set(langs):
+            numbers[langs == lang] = _numbers(lang, words[langs == lang][:, None])
+        yield pa.record_batch([pa.array(numbers.view(np.int64)), *batch.columns], ["number", "lang", "word", "n"])
 
 
 def _filter(numbers: DataFrame) -> np.ndarray:
@@ -204,23 +208,30 @@ def _filter(numbers: DataFrame) -> np.ndarray:
 def frequent_phrases(texts: DataFrame, at_least: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """From rows (lang, text): phrases (lang, words, n), spelling (lang, word, spelt) of their words, words per language."""
     single = written(texts.select("lang", F.col("text").cast("binary")).mapInArrow(
-        _single_words, f"{_OCCURRENCES}, counts array<long>, spelt array<binary>"), "words")
+        _single_words, f"{_OCCURRENCES}, counts array<long>, spelt array<binary>"), "words", options=LARGE_ROWS)
     totals = single.select("lang", F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b).alias("n")).groupBy(
         "lang").agg(F.sum("n").alias("n"))
     words = written(single.select("lang", F.explode(F.arrays_zip("distinct", "counts", "spelt")).alias("w")).groupBy(
         "lang", F.col("w.distinct").alias("word"), F.col("w.spelt").alias("spelt")).agg(F.sum("w.counts").alias("n")).where(
         F.col("n") >= at_least), "frequent-words")
 
-    frequent = _filter(words.select("lang", "word").mapInArrow(_word_numbers, "number long"))
-    occurrences = written(single.drop("counts", "spelt").mapInArrow(_frequent_words(frequent), _OCCURRENCES), "occurrences")
-    phrases = words.select("lang", F.array("word").alias("words"), "n")
+    named = words.select("lang", "word", "n").mapInArrow(_word_numbers, "number long, lang string, word long, n long").select(
+        "number", "lang", F.array("word").alias("words"), "n")
+    frequent = _filter(named)
+    occurrences = written(single.drop("counts", "spelt").mapInArrow(_frequent_words(frequent), _OCCURRENCES),
+                          "occurrences", options=LARGE_ROWS)
+    phrases = named.drop("number")
     for length in range(1, LONGEST):
-        counts = written(occurrences.mapInArrow(_counted(length), "number long, n long").groupBy("number").agg(
-            F.sum("n").alias("n")).where(F.col("n") >= at_least), "phrase-counts")
-        frequent = _filter(counts)
-        occurrences = written(occurrences.mapInArrow(_frequent_longer(length, frequent), _OCCURRENCES), "occurrences")
-        named = occurrences.mapInArrow(_named(length + 1), "number long, lang string, words array<long>").distinct()
-        phrases = phrases.union(written(named.join(counts, "number").select("lang", "words", "n"), "frequent-phrases"))
+        counts = written(occurrences.mapInArrow(_counted(length), "head long, last long, n long").groupBy("head", "last").agg(
+            F.sum("n").alias("n")).where(F.col("n") >= at_least).mapInArrow(
+            _phrase_numbers, "number long, head long, last long, n long"), "phrase-counts")
+        heads = named.select(F.col("number").alias("head"), "lang", "words")
+        named = written(counts.join(heads, "head").select(
+            "number", "lang", F.concat("words", F.array("last")).alias("words"), "n"), "frequent-phrases")
+        phrases = phrases.union(named.drop("number"))
+        if length + 1 < LONGEST:
+            occurrences = written(occurrences.mapInArrow(_frequent_longer(length, _filter(counts)), _OCCURRENCES),
+                                  "occurrences", options=LARGE_ROWS)
     return phrases, words.select("lang", "word", "spelt"), totals
 
 

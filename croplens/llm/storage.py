@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,8 +20,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/croplens-{purpose}-{uuid.uuid4().hex}"
 
 
-def written(df: DataFrame, purpose: str, compression: str = "zstd") -> DataFrame:
+# For rows of megabytes: Parquet's writer looks at its size after every row, not after 100, and
+# holds little, as does whoever reads a whole group of rows.
+LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(16 << 20)}
+
+
+def written(df: DataFrame, purpose: str, compression: str = "zstd", options: Mapping[str, str] | None = None) -> DataFrame:
     """``df`` written as Parquet to a fresh shared folder and read back, which cuts its lineage."""
     folder = new_folder(df.sparkSession, purpose)
-    df.write.parquet(folder, compression=compression)
+    df.write.options(**(options or {})).parquet(folder, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(folder)

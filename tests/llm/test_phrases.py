@@ -6,9 +6,11 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from croplens.llm import phrases
+from croplens.llm.storage import LARGE_ROWS, written
 
 SCHEMA = "doc_id long, lang string, text string, n long, words string, score int"
 
@@ -60,3 +62,22 @@ def test_collocations_equal_all_counts(spark, monkeypatch, stretch, bits):
 
 def test_no_texts_have_no_collocations(spark):
     assert phrases.collocations(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_words_of_a_frequent_phrase_are_put_together_once(spark, monkeypatch):
+    """However many stretches of text hold a phrase, it is one row."""
+    monkeypatch.setattr(phrases, "STRETCH_BYTES", 50)
+    texts = spark.createDataFrame([("en", "we met again at noon")] * 400, "lang string, text string").repartition(4)
+    found, _, _ = phrases.frequent_phrases(texts, 30)
+    rows = [(len(r.words), r.n) for r in found.collect()]
+    assert sorted(rows) == sorted((size, 400) for size in range(1, 5) for _ in range(6 - size))
+
+
+def test_large_rows_are_written_in_small_groups(spark):
+    """A task's memory must not grow with the rows that it writes."""
+    rows = spark.range(0, 60, 1, 1).selectExpr(
+        "id", "array_join(transform(sequence(1, 30000), x -> sha2(string(id * 100000 + x), 256)), '') as data")
+    table = written(rows, "large-rows", options=LARGE_ROWS)
+    groups = pq.ParquetFile(table.inputFiles()[0].removeprefix("file://")).metadata
+    assert max(groups.row_group(i).num_rows for i in range(groups.num_row_groups)) < 30
+    assert table.count() == 60
