@@ -13,7 +13,7 @@ filesystem settings are honoured:
 
 from __future__ import annotations
 
-import os
+import re
 
 from pyspark.sql import SparkSession
 
@@ -27,13 +27,14 @@ def _strip_slash(path: str) -> str:
 def warehouse_root(spark: SparkSession) -> str:
     """Root folder of warehouse tables, from ``spark.sql.warehouse.dir``.
 
-    Where that is unset Spark names a folder of the driver's working directory,
-    which other machines may not see. A cluster's tables then go below its shared
-    checkpoint folder.
+    Where that is unset Spark names a folder of the directory in which the driver
+    started, which executors may not see. Tables then go below the shared checkpoint
+    folder, unless the session has no executors besides the driver.
     """
     root = _strip_slash(spark.conf.get("spark.sql.warehouse.dir"))
-    default = f"{os.getcwd()}/spark-warehouse"
-    if root.removeprefix("file://").removeprefix("file:") == default and not spark.sparkContext.master.startswith("local"):
+    default = f"{spark._jvm.java.lang.System.getProperty('user.dir')}/spark-warehouse"
+    alone = re.match(r"local(\[|$)", spark.sparkContext.master)
+    if re.sub("^file:(//)?", "", root) == default and not alone:
         return f"{checkpoint_root(spark)}/warehouse"
     return root
 

@@ -8,13 +8,13 @@ from croplens.config import checkpoint_root, warehouse_root
 from croplens.sources.sinks import write_table
 
 
-@pytest.fixture
-def cluster(spark, monkeypatch):
+@pytest.fixture(params=["yarn", "local-cluster[2,1,1024]"])
+def cluster(request, spark, monkeypatch):
     """The session as a cluster without ``spark.sql.warehouse.dir`` shows it."""
     get, unset = type(spark.conf).get, f"file:{os.getcwd()}/spark-warehouse"
     monkeypatch.setattr(type(spark.conf), "get", lambda conf, key, *default: (
         unset if key == "spark.sql.warehouse.dir" else get(conf, key, *default)))
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(spark.sparkContext, "master", request.param)
     return spark
 
 
@@ -25,6 +25,11 @@ def test_tables_go_below_the_shared_checkpoint_folder(cluster):
     assert all(f"{checkpoint_root(cluster)}/warehouse/" in name for name in rows.inputFiles())
 
 
+def test_the_unset_folder_is_known_after_a_change_of_directory(cluster, monkeypatch, tmp_path):
+    monkeypatch.chdir(tmp_path)
+    assert warehouse_root(cluster) == f"{checkpoint_root(cluster)}/warehouse"
+
+
 def test_no_shared_folder_is_an_error(cluster, monkeypatch):
     monkeypatch.setattr("croplens.config.checkpoint_root", _unset)
     with pytest.raises(RuntimeError, match="made up"):
