@@ -79,18 +79,22 @@ def station_conflicting_months(stations: DataFrame) -> DataFrame:
 
     One pass over the records: they are first combined per (station, month,
     value, source), map-side, so a hot station's repeats collapse before the
-    shuffle; the per-month figures then come from that small table.
+    shuffle. Distinct values and sources are counted only for months whose
+    smallest and largest value differ.
     """
     valid = valid_station_records(stations)
     per_source = valid.groupBy("gcn_identifier", "year_month", "precipitation_value", "source_index").agg(
         F.count(F.lit(1)).alias("__n"))
-    months = per_source.groupBy("gcn_identifier", "year_month").agg(
+    month = Window.partitionBy("gcn_identifier", "year_month")
+    differing = per_source.withColumns({
+        "min_value": F.min("precipitation_value").over(month),
+        "max_value": F.max("precipitation_value").over(month)}).where("min_value < max_value")
+    return differing.groupBy("gcn_identifier", "year_month").agg(
         F.sum("__n").cast("bigint").alias("n_records"),
         F.count_distinct("precipitation_value").cast("bigint").alias("n_values"),
-        F.min("precipitation_value").alias("min_value"),
-        F.max("precipitation_value").alias("max_value"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
         F.count_distinct("source_index").cast("bigint").alias("n_sources"))
-    return months.where(F.col("n_values") >= 2)
 
 
 def approx_station_precip_quantiles(stations: DataFrame, accuracy: int = 10_000) -> DataFrame:
