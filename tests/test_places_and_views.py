@@ -48,6 +48,21 @@ def test_nearest_cells_equal_a_search_of_all(spark):
     assert {k for k in want if got.get(k) != want[k]} == set() and len(got) == len(want)
 
 
+def test_nearest_of_dense_cells(spark):
+    chooser = random.Random(3)
+    cells = sorted({(2000, west + i / 20, south + j / 20) for west, south in ((179.0, 0.0), (-180.0, 0.0), (10.0, 88.0))
+                    for i in range(20) for j in range(20)})
+    places = [(f"S{i}", 2000, *chooser.choice([(chooser.uniform(179, 180), chooser.uniform(0, 1)), (chooser.uniform(-180, 180), chooser.uniform(86, 90)),
+                                               (chooser.uniform(-180, 180), chooser.uniform(-90, 90))]), float(i)) for i in range(60)]
+    # Two cells are equally near.
+    places.append(("middle", 2000, 179.525, 0.0, 1.5))
+    found = nearest_cells(spark.createDataFrame(places, "station string, year int, longitude double, latitude double, total double"),
+                          spark.createDataFrame([(*c, c[1] - c[2]) for c in cells], "year int, cell_longitude double, cell_latitude double, value double"))
+    got = {r.station: (round(r.distance_km, 6), r.cell_longitude, r.cell_latitude, r.value, r.total) for r in found.collect()}
+    nearest = {name: min((round(_distance((lon, lat), cell), 6), *cell) for _, *cell in cells) for name, _, lon, lat, _ in places}
+    assert got == {name: (*nearest[name], nearest[name][1] - nearest[name][2], total) for name, *_, total in places}
+
+
 def test_border_cells_count_in_each_country(spark):
     grid = spark.createDataFrame([(0.25, 0.25, 2000, 10.0), (0.25, 60.25, 2000, 40.0), (0.25, 60.25, 2001, 7.0), (9.25, 0.25, 2000, 1.0)],
                                  "longitude double, latitude double, year int, overall double")

@@ -46,6 +46,11 @@ def test_station_aggregates_combine_before_the_shuffle(spark, data_root):
     assert "SortAggregate" not in plan
 
 
+def test_grid_comparison_reads_the_stations_once(spark, data_root):
+    plan = _plan(jobs.station_grid_comparison(spark, os.path.join(data_root, "sf0.001")))
+    assert plan.count("station_lines.parquet") == 1
+
+
 def test_crop_fact_is_deduplicated_before_the_shuffle(spark, data_root):
     plan = _plan(jobs.int_fact_cereal_agg(spark, os.path.join(data_root, "sf0.001")))
     assert "Join" not in plan and plan.count("Exchange hashpartitioning") == 1
