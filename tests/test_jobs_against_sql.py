@@ -7,7 +7,7 @@ import pytest
 from croplens import jobs
 from croplens.plans import cleaning, crop_panels, loading, precipitation, quality, reports, warehouse
 
-from conftest import assert_same_rows
+from sql_rows import assert_same_rows
 
 CASES = {
     "clean_country_info": cleaning.CLEAN_COUNTRY_INFO_SQL,
