station_annual_totals: shuffle the station records once

Symptom: The query wrote 277 MB of shuffle for 0.04 GB of station lines (4.6 million lines).
Evidence: Three shuffles followed each other, by all fields to drop repeats, by month for the means and by year for the totals: 136, 86 and 55 MB. Combining rows before them hardly helped, as most months have one record.
Fix: Records are shuffled once, by station and year, and sorted. Repeats, monthly means and annual totals are then taken in that order. Monthly normals keep their hash aggregates.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 915 -> 747 s, shuffle 3.99 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 38 -> 29 s, peak JVM execution memory of a task 772 -> 554 MB; at 6 GB of input CPU 5232 -> 3016 s, shuffle 24.58 -> 7.03 GB, spill 5.02 -> 0.00 GB, read 2.18 -> 2.18 GB, longest task 77 -> 40 s, peak JVM execution memory of a task 1141 -> 711 MB; with hot keys, at 1 GB of input CPU 927 -> 798 s, shuffle 3.99 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 51 -> 31 s, peak JVM execution memory of a task 772 -> 554 MB.

@@ -4,9 +4,8 @@ Both archives arrive as member lines ``(archive, member, line_no, line)``.
 Parsing is a narrow map (see :mod:`croplens.sources.lines`); member and year
 filters are applied before parsing so unused members are never split.
 The station archive has one very hot station (about a tenth of all lines);
-every aggregation here is a hash aggregation with map-side partial results,
-and grouping keys include the month or year, so the hot station is spread
-over many groups instead of landing in one task.
+rows are grouped and shuffled by keys that include the month or year, so the
+hot station is spread over many groups instead of landing in one task.
 """
 
 from __future__ import annotations
@@ -41,6 +40,8 @@ RECENT_YEARS = 13
 INDIAN_STATION = r"IN[0-9]{9}"
 # Missing precipitation marker of the station archive.
 MISSING_PRECIP = -9999
+# What a monthly value belongs to.
+STATION_MONTH = ("gcn_identifier", "year", "year_month")
 
 
 # ---------------------------------------------------------------------------
@@ -134,12 +135,30 @@ def valid_station_records(stations: DataFrame) -> DataFrame:
     return stations.where((F.col("precipitation_value") != MISSING_PRECIP) & F.col("qc_flag").isNull())
 
 
-def _distinct_station_records(stations: DataFrame) -> DataFrame:
-    return valid_station_records(stations).select(*STATION_FIELDS, "year").distinct()
+def _distinct_station_records(stations: DataFrame, by_year: bool = False) -> DataFrame:
+    """Valid records without exact repeats.
+
+    With ``by_year`` each station's year is in one partition and sorted by month and name, so that monthly and
+    annual values need no other shuffle or sort. Repeats are then dropped as sorted neighbours, since a hash
+    aggregation by all fields would hold a partition's records twice.
+    """
+    records = valid_station_records(stations).select(*STATION_FIELDS, "year")
+    if not by_year:
+        return records.distinct()
+    repeats = Window.partitionBy(*STATION_MONTH, *(c for c in records.columns if c not in STATION_MONTH)).orderBy("year_month")
+    return records.repartition("gcn_identifier", "year").withColumn("__copy", F.row_number().over(repeats)).where(
+        "__copy = 1").drop("__copy")
 
 
-def _monthly_values(records: DataFrame, *more: Column) -> DataFrame:
-    return records.groupBy("gcn_identifier", "year", "year_month").agg(F.avg("precipitation_value").alias("monthly_value"), *more)
+def _monthly_values(records: DataFrame, *more: Column, by_year: bool = False) -> DataFrame:
+    """One row per station and month; records that lie ``by_year`` are read in their order, without ``more`` aggregates."""
+    value = F.avg("precipitation_value")
+    if not by_year:
+        return records.groupBy(*STATION_MONTH).agg(value.alias("monthly_value"), *more)
+    month = Window.partitionBy(*STATION_MONTH).orderBy("station_name")
+    whole = month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return records.select(*STATION_MONTH, value.over(whole).alias("monthly_value"), F.row_number().over(month).alias("__record")).where(
+        "__record = 1").drop("__record")
 
 
 def _annual_totals(monthly: DataFrame, *more: Column) -> DataFrame:
@@ -148,13 +167,14 @@ def _annual_totals(monthly: DataFrame, *more: Column) -> DataFrame:
         (F.sum("monthly_value") / F.lit(10.0)).alias("total_mm"), *more)
 
 
-def station_monthly_values(stations: DataFrame) -> DataFrame:
+def station_monthly_values(stations: DataFrame, by_year: bool = False) -> DataFrame:
     """One value per station and month (tenths of mm): the mean of its valid, de-duplicated records.
 
     Exact repeats (all parsed fields equal, wherever they were archived) count
     once; a month reported by several sources takes the mean of their values.
+    With ``by_year`` all months of a station's year are in one partition.
     """
-    return _monthly_values(_distinct_station_records(stations))
+    return _monthly_values(_distinct_station_records(stations, by_year), by_year=by_year)
 
 
 def station_monthly_normals(stations: DataFrame) -> DataFrame:
@@ -179,7 +199,7 @@ def station_annual_totals(stations: DataFrame) -> DataFrame:
     Exact repeats (all parsed fields equal, wherever they were archived) count
     once; a month reported by several sources takes the mean of their values.
     """
-    return _annual_totals(station_monthly_values(stations))
+    return _annual_totals(station_monthly_values(stations, by_year=True))
 
 
 def station_annual_totals_by_place(stations: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ def test_station_aggregates_combine_before_the_shuffle(spark, data_root):
     source = os.path.join(data_root, "sf0.001")
     stations = precipitation.split_station_lines(read_raw(spark, source, "station_lines"))[0]
     plan = _plan(precipitation.station_annual_totals(stations))
-    # every exchange is fed by a partial aggregate, so a hot station is combined map-side
+    # totals come from hash aggregates with partial results
     assert "partial_avg" in plan or "partial_sum" in plan
     assert "SortAggregate" not in plan
 

@@ -1,6 +1,6 @@
 """Plans of the station jobs: what keeps their time in proportion to the archive."""
 
-from croplens.plans.precipitation import split_station_lines, valid_station_records
+from croplens.plans.precipitation import split_station_lines, station_annual_totals, valid_station_records
 
 LINES = "archive string, member string, line_no long, line string"
 
@@ -10,3 +10,26 @@ def test_parsing_is_short_enough_to_be_compiled(spark):
     stages = valid_station_records(split_station_lines(spark.createDataFrame([], LINES))[0])._jdf.queryExecution().debug().codegenToSeq()
     assert stages.size() > 0
     assert max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())) <= 8000
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def _stations(spark, *lines):
+    return split_station_lines(spark.createDataFrame([(f"a{i}", "prcp/US000000001.csv", i, line) for i, line in enumerate(lines)], LINES))[0]
+
+
+def test_annual_totals_shuffle_and_sort_the_records_once(spark):
+    plan = _plan(station_annual_totals(_stations(spark)))
+    assert (plan.count("Exchange"), plan.count("Sort [")) == (1, 1)
+
+
+def test_annual_totals_of_odd_records(spark):
+    """Made-up lines: repeats, equal values that are no repeats, no station, no name, a 13th month."""
+    stations = _stations(
+        spark, "A,N, 0.0,1,2,200001,10,,,S,1", "A,N,-0.0,1,2,200001,10,,,S,1", "A,N  ,0,1,2,200001, 10,,,S,1",  # one record
+        "A,N,0,1,2,200001,10,,,S,2", "A,,0,1,2,200001,40,,,S,1", "A,,0,1,2,200001,40,,,S,1",                   # two others
+        "A,N,,,,200013,7,,,,", "A,N,,,,200013,7,,,,", "A,N,,,,200101,-9999,,,,", "A,N,,,,200101,5,,X,,",
+        ",N,0,1,2,200001,3,,,S,1", ",N,0,1,2,200001,3,,,S,1", ",M,0,1,2,200002,5,,,S,1")
+    assert {tuple(r) for r in station_annual_totals(stations).collect()} == {("A", 2000, 2, 2.7), (None, 2000, 2, 0.8)}
