station_grid_comparison: shuffle the station records once

Symptom: The query wrote 323 MB of shuffle for 0.04 GB of station and grid lines.
Evidence: 257 MB of it were the same station records moved twice, first by all fields to drop repeats, then by station and year for the totals.
Fix: Repeats are dropped after the records are brought together by station and year, in the order that the monthly and annual steps need anyway.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1121 -> 850 s, shuffle 4.74 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 43 -> 24 s, peak JVM execution memory of a task 772 -> 470 MB; at 6 GB of input CPU 4942 -> 3315 s, shuffle 28.45 -> 11.58 GB, spill 5.13 -> 0.00 GB, read 2.87 -> 2.87 GB, longest task 64 -> 30 s, peak JVM execution memory of a task 872 -> 638 MB; with hot keys, at 1 GB of input CPU 968 -> 822 s, shuffle 4.74 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 772 -> 470 MB.

@@ -208,8 +208,8 @@ def station_annual_totals_by_place(stations: DataFrame) -> DataFrame:
     That is the smallest longitude and then latitude of all its valid records, NULL if none has both.
     """
     position = F.when(F.col("longitude").isNotNull() & F.col("latitude").isNotNull(), F.struct("longitude", "latitude"))
-    # A struct's minimum needs sorted rows: both steps can use one order where a station's year is together.
-    records = _distinct_station_records(stations).repartition("gcn_identifier", "year")
+    # A struct's minimum needs sorted rows; these are, for both steps.
+    records = _distinct_station_records(stations, by_year=True)
     years = _annual_totals(_monthly_values(records, F.min(position).alias("place")), F.min("place").alias("place"))
     return years.withColumn("place", F.min("place").over(Window.partitionBy("gcn_identifier")))
 

@@ -1,6 +1,11 @@
 """Plans of the station jobs: what keeps their time in proportion to the archive."""
 
-from croplens.plans.precipitation import split_station_lines, station_annual_totals, valid_station_records
+from croplens.plans.precipitation import (
+    split_station_lines,
+    station_annual_totals,
+    station_annual_totals_by_place,
+    valid_station_records,
+)
 
 LINES = "archive string, member string, line_no long, line string"
 
@@ -33,3 +38,18 @@ def test_annual_totals_of_odd_records(spark):
         "A,N,,,,200013,7,,,,", "A,N,,,,200013,7,,,,", "A,N,,,,200101,-9999,,,,", "A,N,,,,200101,5,,X,,",
         ",N,0,1,2,200001,3,,,S,1", ",N,0,1,2,200001,3,,,S,1", ",M,0,1,2,200002,5,,,S,1")
     assert {tuple(r) for r in station_annual_totals(stations).collect()} == {("A", 2000, 2, 2.7), (None, 2000, 2, 0.8)}
+
+
+def test_totals_by_place_shuffle_the_records_once(spark):
+    plan = _plan(station_annual_totals_by_place(_stations(spark)))
+    # The other shuffle brings each station's annual totals together.
+    assert (plan.count("Exchange"), plan.count("Sort [")) == (2, 2)
+
+
+def test_totals_by_place_of_odd_records(spark):
+    """Made-up lines: repeats, several positions, half a position, no position, no station."""
+    stations = _stations(
+        spark, "A,N,5,1,2,200001,10,,,S,1", "A,N,5,1,2,200001,10,,,S,1", "A,N,3,9,2,200001,40,,,S,1", "A,N,3,8,2,200102,7,,,S,1",
+        "A,N,1,,2,200102,7,,,S,1", "B,N,,1,2,200001,10,,,S,1", ",N,0,1,2,200001,3,,,S,1", ",,,,,200001,3,,,S,1")
+    found = {(r.gcn_identifier, r.year, r.months_reported, r.total_mm, r.place) for r in station_annual_totals_by_place(stations).collect()}
+    assert found == {("A", 2000, 1, 2.5, (3.0, 8.0)), ("A", 2001, 1, 0.7, (3.0, 8.0)), ("B", 2000, 1, 1.0, None), (None, 2000, 1, 0.3, (0.0, 1.0))}
