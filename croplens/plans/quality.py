station_conflicting_months: shuffle the station records once

Symptom: The query wrote 154 MB of shuffle for 0.04 GB of station lines (4.6 million lines).
Evidence: Records were first combined by station, month, value and source, which took 4.35 million rows to 4.34 million, and then shuffled again by month: 61 and 90 MB.
Fix: Records go straight to their station and month, where the smallest and largest value are compared. Only months that differ are counted further.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 666 -> 486 s, shuffle 2.03 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 33 -> 24 s, peak JVM execution memory of a task 503 -> 407 MB; at 6 GB of input CPU 2538 -> 1572 s, shuffle 12.08 -> 5.34 GB, spill 0.00 -> 0.00 GB, read 2.18 -> 2.18 GB, longest task 42 -> 29 s, peak JVM execution memory of a task 772 -> 405 MB; with hot keys, at 1 GB of input CPU 596 -> 401 s, shuffle 2.03 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 503 -> 407 MB.

@@ -1,9 +1,10 @@
 """Data checks and profiles run before or beside the warehouse load.
 
-Every check is a grouped aggregation with map-side partial results. Flagged
+Checks are grouped aggregations with map-side partial results. Flagged
 rows are reported from the aggregated groups (one row per distinct flagged row
 with its count), so a key holding a large share of the data is combined before
-the shuffle instead of being sent whole to one task.
+the shuffle instead of being sent whole to one task. Only station months are
+compared as they are, since few of them have more than one record.
 """
 
 from __future__ import annotations
@@ -77,20 +78,16 @@ def crop_records_check_counts(flagged: DataFrame) -> DataFrame:
 def station_conflicting_months(stations: DataFrame) -> DataFrame:
     """Station months reported with two or more different valid values.
 
-    One pass over the records: they are first combined per (station, month,
-    value, source), map-side, so a hot station's repeats collapse before the
-    shuffle. Distinct values and sources are counted only for months whose
-    smallest and largest value differ.
+    One pass over the records, which are shuffled once, by station and month,
+    so a hot station is spread over its months. Distinct values and sources
+    are counted only for months whose smallest and largest value differ.
     """
-    valid = valid_station_records(stations)
-    per_source = valid.groupBy("gcn_identifier", "year_month", "precipitation_value", "source_index").agg(
-        F.count(F.lit(1)).alias("__n"))
     month = Window.partitionBy("gcn_identifier", "year_month")
-    differing = per_source.withColumns({
+    differing = valid_station_records(stations).withColumns({
         "min_value": F.min("precipitation_value").over(month),
         "max_value": F.max("precipitation_value").over(month)}).where("min_value < max_value")
     return differing.groupBy("gcn_identifier", "year_month").agg(
-        F.sum("__n").cast("bigint").alias("n_records"),
+        F.count(F.lit(1)).cast("bigint").alias("n_records"),
         F.count_distinct("precipitation_value").cast("bigint").alias("n_values"),
         F.min("min_value").alias("min_value"),
         F.max("max_value").alias("max_value"),

@@ -6,6 +6,7 @@ from croplens.plans.precipitation import (
     station_annual_totals_by_place,
     valid_station_records,
 )
+from croplens.plans.quality import station_conflicting_months
 
 LINES = "archive string, member string, line_no long, line string"
 
@@ -53,3 +54,17 @@ def test_totals_by_place_of_odd_records(spark):
         "A,N,1,,2,200102,7,,,S,1", "B,N,,1,2,200001,10,,,S,1", ",N,0,1,2,200001,3,,,S,1", ",,,,,200001,3,,,S,1")
     found = {(r.gcn_identifier, r.year, r.months_reported, r.total_mm, r.place) for r in station_annual_totals_by_place(stations).collect()}
     assert found == {("A", 2000, 1, 2.5, (3.0, 8.0)), ("A", 2001, 1, 0.7, (3.0, 8.0)), ("B", 2000, 1, 1.0, None), (None, 2000, 1, 0.3, (0.0, 1.0))}
+
+
+def test_conflicting_months_shuffle_all_records_once(spark):
+    # A plan is printed from its result down: below the window are the steps before months are compared.
+    assert _plan(station_conflicting_months(_stations(spark))).split("Window [")[1].count("Exchange") == 1
+
+
+def test_conflicting_months_of_odd_records(spark):
+    """Made-up lines: repeats, one value from several sources, no source, no station, missing and failed values."""
+    stations = _stations(
+        spark, "A,N,5,1,2,200001,10,,,S,1", "A,N,5,1,2,200001,10,,,S,1", "A,N,5,1,2,200001,10,,,S,", "A,N,5,1,2,200001,-3,,,S,2",
+        "A,N,5,1,2,200001,40,,,S,2", "A,N,5,1,2,200002,10,,,S,1", "A,N,5,1,2,200002,10,,,S,2", "A,N,5,1,2,200002,-9999,,,S,3",
+        "A,N,5,1,2,200002,11,,X,S,3", ",N,5,1,2,200001,1,,,S,", ",N,5,1,2,200001,2,,,S,", "B,N,5,1,2,200001,2,,,S,1")
+    assert {tuple(r) for r in station_conflicting_months(stations).collect()} == {("A", "200001", 5, 3, -3, 40, 2), (None, "200001", 2, 2, 1, 2, 0)}
